@@ -333,3 +333,23 @@ def run_append_catalog_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     lh.replace(PRODUCTS, ShopTables(spark, source_dir).product_catalog)
     append_literal_rows(lh, PRODUCTS, NEW_PRODUCTS, times=2)
     return lh.read(PRODUCTS)
+
+
+# ---------------------------------------------------------------- chain outputs, computed lazily
+
+
+def orders_after_load(tables: ShopTables) -> DataFrame:
+    """The orders table after the history load and the new-order load: every row, no dedupe."""
+    return tables.order_history.unionByName(tables.recent_orders)
+
+
+def users_after_update(tables: ShopTables, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The users table after the history load and the merge of user updates."""
+    users = users_with_load_time(tables.shop_users, loaded_at)
+    return update_users(users, tables.user_updates).drop(ACTION)
+
+
+def events_after_promotion(tables: ShopTables) -> DataFrame:
+    """The clean events table after the history load and the promotion of raw events."""
+    history = tables.site_events
+    return history.unionByName(promote_events(history, tables.kafka_feed))
