@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 MILLIS_PER_DAY = 86_400_000
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def micros_to_timestamp(micros: Column) -> Column:
@@ -24,7 +23,8 @@ def micros_to_timestamp(micros: Column) -> Column:
 
 def micros_to_utc_wall_clock(micros: Column) -> Column:
     """Epoch microseconds to the UTC wall-clock time as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
 def micros_to_date(micros: Column) -> Column:

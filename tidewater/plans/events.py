@@ -10,7 +10,10 @@ from tidewater.functions.text import words
 from tidewater.schemas import MOBILE_DEVICES
 from tidewater.session import ShopTables
 
-REVENUE = F.col("ecommerce.purchase_revenue_in_usd")
+
+
+def _revenue():
+    return F.col("ecommerce.purchase_revenue_in_usd")
 
 
 # ---------------------------------------------------------------- builders
@@ -34,13 +37,13 @@ def event_predicate_flags(events: DataFrame) -> DataFrame:
     return events.select(
         "event_name",
         F.col("device").isin(MOBILE_DEVICES).alias("mobile_user"),
-        REVENUE.isNotNull().alias("purchase_event"),
+        _revenue().isNotNull().alias("purchase_event"),
     )
 
 
 def mobile_purchases(events: DataFrame) -> DataFrame:
     """Purchase events (revenue present) made on Android or iOS, repeats kept."""
-    return events.where(F.col("device").isin(MOBILE_DEVICES) & REVENUE.isNotNull())
+    return events.where(F.col("device").isin(MOBILE_DEVICES) & _revenue().isNotNull())
 
 
 def mobile_purchase_events(events: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def top_mobile_purchases(events: DataFrame, k: int = 10) -> DataFrame:
     """The k mobile purchases with the highest revenue (a top-k: each task keeps only k rows)."""
     return (
         mobile_purchases(events)
-        .select("user_id", "event_timestamp", "device", REVENUE.alias("purchase_revenue_in_usd"))
+        .select("user_id", "event_timestamp", "device", _revenue().alias("purchase_revenue_in_usd"))
         .orderBy(F.col("purchase_revenue_in_usd").desc())
         .limit(k)
     )
@@ -73,7 +76,7 @@ def mobile_traffic_revenue(events: DataFrame, relative_sd: float = 0.02) -> Data
         .groupBy("traffic_source")
         .agg(
             F.approx_count_distinct("user_id", relative_sd).alias("distinct_users"),
-            F.round(F.avg(REVENUE), 2).alias("avg_revenue"),
+            F.round(F.avg(_revenue()), 2).alias("avg_revenue"),
         )
     )
 
@@ -82,9 +85,9 @@ def purchase_summary_stats(events: DataFrame) -> DataFrame:
     """Whole-table minimum, maximum and mean of purchase revenue and item quantity."""
     quantity = F.col("ecommerce.total_item_quantity")
     return events.agg(
-        F.min(REVENUE).alias("min_revenue"),
-        F.max(REVENUE).alias("max_revenue"),
-        F.round(F.avg(REVENUE), 2).alias("avg_purchase_revenue"),
+        F.min(_revenue()).alias("min_revenue"),
+        F.max(_revenue()).alias("max_revenue"),
+        F.round(F.avg(_revenue()), 2).alias("avg_purchase_revenue"),
         F.min(quantity).alias("min_quantity"),
         F.max(quantity).alias("max_quantity"),
         F.round(F.avg(quantity), 2).alias("avg_item_quantity"),
