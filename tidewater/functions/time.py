@@ -39,7 +39,8 @@ def millis_to_date(millis: Column) -> Column:
 
 def epoch_text_to_date(text: Column) -> Column:
     """UTC date of epoch microseconds given as text; NULL when the text is not an integer."""
-    return micros_to_date(text.try_cast("bigint"))
+    integer = text.rlike(r"^[+-]?[0-9]+$")
+    return F.when(integer, micros_to_date(text.try_cast("bigint")))
 
 
 def date_of_timestamp(ts: Column) -> Column:
