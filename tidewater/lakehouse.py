@@ -102,11 +102,12 @@ class Lakehouse:
         parts = self.segments(table)
         if not parts:
             raise KeyError(f"table {table!r} has not been written under {self.root}")
-        frames = [self.spark.read.parquet(p) for p in parts]
-        columns = frames[0].columns
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f.select(*columns))
+        first = self.spark.read.parquet(parts[0])
+        columns = first.columns
+        out = first
+        for p in parts[1:]:
+            # Later segments may be empty stream sinks: read them with the table's schema.
+            out = out.unionByName(self.spark.read.schema(first.schema).parquet(p).select(*columns))
         return out
 
     def snapshot(self, table: str, versions_back: int = 1) -> DataFrame:

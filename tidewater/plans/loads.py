@@ -353,3 +353,36 @@ def events_after_promotion(tables: ShopTables) -> DataFrame:
     """The clean events table after the history load and the promotion of raw events."""
     history = tables.site_events
     return history.unionByName(promote_events(history, tables.kafka_feed))
+
+
+# ---------------------------------------------------------------- scoped insert
+
+
+def event_date(events: DataFrame) -> DataFrame:
+    """Events with the UTC date of their event time, the partition column of the scoped table."""
+    return events.withColumn("event_date", micros_to_date(F.col("event_timestamp")))
+
+
+def insert_scoped(lh: Lakehouse, table: str, raw: DataFrame, day: date, days: int) -> int:
+    """Insert deduplicated unseen events, matching only against recent days of the table.
+
+    The table is partitioned by ``event_date``; only partitions on or after
+    ``day - days`` are read for matching and only those receive new files, so
+    the cost follows the window, not the table. Source events outside the
+    window are never inserted, so an old event cannot come in twice.
+    """
+    cutoff = F.lit(day - timedelta(days=days))
+    recent = lh.read(table).where(F.col("event_date") >= cutoff).select(*EVENT_COLUMNS)
+    candidates = in_scope(promotable_events(raw), day, days)
+    fresh = event_date(new_events(recent, candidates))
+    return lh.append(table, fresh, operation="merge", partition_by=["event_date"])
+
+
+def run_insert_new_events_scoped(
+    spark: SparkSession, source_dir: str, day: date = DEFAULT_SCOPE_DAY, days: int = DEFAULT_SCOPE_DAYS
+) -> DataFrame:
+    tables = ShopTables(spark, source_dir)
+    lh = _lakehouse(spark, "insert-scoped")
+    lh.replace("events_by_date", event_date(tables.site_events), partition_by=["event_date"])
+    insert_scoped(lh, "events_by_date", tables.kafka_feed, day, days)
+    return lh.read("events_by_date").select(*EVENT_COLUMNS)
