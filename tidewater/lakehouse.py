@@ -67,6 +67,12 @@ class Lakehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def make_folder(self, path: str) -> None:
+        """Create an empty folder (and its parents) on the table's file system."""
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
     def _next_version(self, table: str) -> int:
         return sum(1 for r in self._log if r["table_name"] == table and r["kind"] == VERSION) + 1
 

@@ -68,3 +68,51 @@ def validate_export(lines: DataFrame) -> DataFrame:
 def text_rows(lines: DataFrame) -> DataFrame:
     """Data lines with every field as text."""
     return data_lines(lines).select(text_fields(F.col("value")).alias("r")).select("r.*")
+
+
+def export_table_schema():
+    from pyspark.sql import types as T
+
+    return T._parse_datatype_string(EXPORT_DDL)
+
+
+def register_export_table(spark, table: str, folder: str):
+    """A catalog table over a folder of export text files, read with the export layout."""
+    spark.catalog.createTable(
+        table, path=folder, source="csv", schema=export_table_schema(), sep="|", header="true",
+        quote='"', escape="\\",
+    )
+    return spark.table(table)
+
+
+def orders_as_export_rows(orders: DataFrame) -> DataFrame:
+    """Orders in export layout: the time as ``transactions_timestamp`` and items as JSON text."""
+    return orders.select(
+        "order_id",
+        "email",
+        F.col("transaction_timestamp").alias("transactions_timestamp"),
+        "total_item_quantity",
+        "purchase_revenue_in_usd",
+        "unique_items",
+        F.to_json("items").alias("items"),
+    )
+
+
+def append_export_files(orders: DataFrame, folder: str) -> None:
+    """Append orders as new pipe-delimited files, with the same header, delimiter and quoting."""
+    (
+        orders_as_export_rows(orders)
+        .write.mode("append")
+        .option("sep", "|")
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", "\\")
+        .csv(folder)
+    )
+
+
+def append_and_refresh(spark, table: str, orders: DataFrame, folder: str):
+    """Append orders to an export table's folder, then refresh the table's cached file listing."""
+    append_export_files(orders, folder)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -76,6 +76,7 @@ def stream_promote_events(lh: Lakehouse, records: DataFrame, name: str = "promot
     inserts = lh.segment_path(EVENTS_CLEAN, f"stream-{name}")
     aside = lh.segment_path(EVENTS_CLEAN, f"set-aside-{name}")
     insert_schema = T.StructType(base.schema.fields + [T.StructField("batch_id", T.LongType())])
+    lh.make_folder(inserts)
 
     def promote_batch(batch: DataFrame, batch_id: int) -> None:
         payloads = event_payloads(batch)
