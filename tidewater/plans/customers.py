@@ -114,3 +114,15 @@ def run_cart_details(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = ShopTables(spark, source_dir)
     carts = cart_history(events_after_promotion(tables))
     return cart_details(carts, item_lookup(tables.product_catalog))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+CONVERTED_EMAILS_SQL = """
+SELECT DISTINCT email, true AS converted
+FROM (SELECT email FROM order_history UNION ALL SELECT email FROM recent_orders)
+"""
+
+ITEM_LOOKUP_SQL = """
+SELECT item_id, struct_pack(item_id := item_id, name := name, price := price) AS item FROM product_catalog
+"""

@@ -185,3 +185,62 @@ def run_purchase_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_cart_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return cart_history(ShopTables(spark, source_dir).site_events)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+EVENT_FIELD_PROJECTION_SQL = """
+SELECT event_name AS event, device, geo.city AS city, geo.state AS state,
+       ecommerce.purchase_revenue_in_usd AS purchase_revenue_in_usd,
+       ecommerce.total_item_quantity AS total_item_quantity,
+       ecommerce.unique_items AS unique_items
+FROM site_events
+"""
+
+EVENT_PREDICATE_FLAGS_SQL = """
+SELECT event_name, device IN ('Android', 'iOS') AS mobile_user,
+       ecommerce.purchase_revenue_in_usd IS NOT NULL AS purchase_event
+FROM site_events
+"""
+
+MOBILE_PURCHASE_EVENTS_SQL = """
+SELECT DISTINCT * FROM site_events
+WHERE device IN ('Android', 'iOS') AND ecommerce.purchase_revenue_in_usd IS NOT NULL
+"""
+
+DISTINCT_DEVICES_SQL = "SELECT DISTINCT device FROM site_events"
+
+PURCHASE_SUMMARY_STATS_SQL = """
+SELECT min(ecommerce.purchase_revenue_in_usd) AS min_revenue,
+       max(ecommerce.purchase_revenue_in_usd) AS max_revenue,
+       round(avg(ecommerce.purchase_revenue_in_usd), 2) AS avg_purchase_revenue,
+       min(ecommerce.total_item_quantity) AS min_quantity,
+       max(ecommerce.total_item_quantity) AS max_quantity,
+       round(avg(ecommerce.total_item_quantity), 2) AS avg_item_quantity
+FROM site_events
+"""
+
+PURCHASE_EVENTS_SQL = """
+SELECT device, user_id, event_timestamp, traffic_source, item.item_id AS item_id,
+       item.item_revenue_in_usd AS revenue, item.price_in_usd AS price, item.quantity AS quantity
+FROM (SELECT device, user_id, event_timestamp, traffic_source, unnest(items) AS item FROM site_events)
+WHERE item IS NOT NULL AND item.item_revenue_in_usd IS NOT NULL
+"""
+
+CART_HISTORY_SQL = """
+SELECT user_id, flatten(list(cart)) AS cart_items
+FROM (SELECT DISTINCT user_id, list_transform(items, lambda x: x.item_id) AS cart
+      FROM site_events WHERE len(items) > 0)
+GROUP BY user_id
+"""
+
+PRODUCT_SIZE_OPTIONS_SQL = """
+WITH words AS (
+  SELECT string_split(item.item_name, ' ') AS w
+  FROM (SELECT unnest(items) AS item FROM site_events)
+  WHERE item IS NOT NULL AND item.item_name IS NOT NULL
+)
+SELECT w[3] AS product, list_sort(list(DISTINCT w[2]) FILTER (WHERE w[2] IS NOT NULL)) AS size_options
+FROM words WHERE list_contains(w, 'Standard')
+GROUP BY w[3]
+"""

@@ -386,3 +386,38 @@ def run_insert_new_events_scoped(
     lh.replace("events_by_date", event_date(tables.site_events), partition_by=["event_date"])
     insert_scoped(lh, "events_by_date", tables.kafka_feed, day, days)
     return lh.read("events_by_date").select(*EVENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+LOAD_ORDER_HISTORY_SQL = "SELECT * FROM order_history"
+
+LOAD_USER_HISTORY_SQL = """
+SELECT TIMESTAMPTZ '2026-06-01 00:00:00+00' AS updated, user_id, user_first_touch_timestamp, email FROM shop_users
+"""
+
+LOAD_EVENT_HISTORY_SQL = "SELECT * FROM site_events"
+
+INGEST_RAW_EVENTS_SQL = """
+SELECT key, "offset", "partition", "timestamp", topic, value, CAST(epoch_ms("timestamp") AS DATE) AS date
+FROM kafka_feed
+"""
+
+INGEST_RAW_EVENTS_AFTER_SQL = INGEST_RAW_EVENTS_SQL + " WHERE CAST(epoch_ms(\"timestamp\") AS DATE) > DATE '2026-05-30'"
+
+DEDUPE_USER_EMAILS_SQL = "SELECT user_id, max(email) AS email FROM user_updates GROUP BY user_id"
+
+DEDUPE_USER_UPDATES_SQL = """
+SELECT user_id, user_first_touch_timestamp, max(email) AS email, max(updated) AS updated
+FROM user_updates GROUP BY user_id, user_first_touch_timestamp
+"""
+
+APPEND_CATALOG_ROWS_SQL = """
+SELECT item_id, name, price FROM product_catalog
+UNION ALL SELECT 'M_HYBR_K', 'Hybrid King Mattress', 1699.99
+UNION ALL SELECT 'P_DOWN_Q', 'Down Queen Pillow', 129.95
+UNION ALL SELECT 'M_HYBR_K', 'Hybrid King Mattress', 1699.99
+UNION ALL SELECT 'P_DOWN_Q', 'Down Queen Pillow', 129.95
+"""
+
+INGEST_NEW_ORDERS_SQL = "SELECT * FROM order_history UNION ALL SELECT * FROM recent_orders"

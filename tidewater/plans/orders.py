@@ -136,3 +136,53 @@ def run_masked_sales_rows(
     return masked_sales_rows(tables.order_history, member)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+SALE_TIME_PARTS_SQL = """
+SELECT order_id, transaction_timestamp, make_timestamp(transaction_timestamp) AS ts,
+       strftime(make_timestamp(transaction_timestamp), '%B %d, %Y') AS date_string,
+       strftime(make_timestamp(transaction_timestamp), '%H:%M:%S.%f') AS time_string,
+       CAST(year(make_timestamp(transaction_timestamp)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(transaction_timestamp)) AS INTEGER) AS month,
+       CAST(dayofweek(make_timestamp(transaction_timestamp)) + 1 AS INTEGER) AS dayofweek,
+       CAST(minute(make_timestamp(transaction_timestamp)) AS INTEGER) AS minute,
+       CAST(second(make_timestamp(transaction_timestamp)) AS INTEGER) AS second,
+       CAST(make_timestamp(transaction_timestamp) AS DATE) AS dt,
+       CAST(make_timestamp(transaction_timestamp) AS DATE) + 2 AS plus_two_days
+FROM order_history
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = r"""
+SELECT CASE WHEN email IS NULL THEN NULL ELSE regexp_extract(email, '@([^.]+)\.', 1) END AS domain,
+       count(*) AS count
+FROM order_history GROUP BY 1
+"""
+
+KING_SIZE_REVENUE_SQL = """
+WITH k AS (
+  SELECT order_id, list_filter(items, lambda x: x IS NOT NULL AND x.item_id LIKE '%K') AS king_items
+  FROM order_history
+)
+SELECT order_id, king_items,
+       CASE WHEN list_bool_or(list_transform(king_items, lambda x: x.item_revenue_in_usd IS NULL)) THEN NULL
+            ELSE round(list_sum(list_transform(king_items,
+                   lambda x: CAST(trunc(x.item_revenue_in_usd * 100) AS BIGINT))) / 100.0, 2) END AS total_king_revenue
+FROM k WHERE len(king_items) > 0
+"""
+
+ORDER_ITEM_FLAGS_SQL = """
+SELECT order_id,
+  CASE WHEN items IS NULL THEN NULL
+       WHEN len(items) = 0 THEN false
+       WHEN list_bool_or(list_transform(items, lambda x: coalesce(x.item_name LIKE '%Mattress', false))) THEN true
+       WHEN list_bool_or(list_transform(items, lambda x: x IS NULL OR x.item_name IS NULL)) THEN NULL
+       ELSE false END AS mattress,
+  CASE WHEN items IS NULL THEN NULL
+       WHEN len(items) = 0 THEN false
+       WHEN list_bool_or(list_transform(items, lambda x: coalesce(x.item_name LIKE '%Pillow', false))) THEN true
+       WHEN list_bool_or(list_transform(items, lambda x: x IS NULL OR x.item_name IS NULL)) THEN NULL
+       ELSE false END AS pillow
+FROM order_history
+"""

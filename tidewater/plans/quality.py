@@ -122,3 +122,45 @@ def run_validate_one_user_per_email(spark: SparkSession, source_dir: str) -> Dat
 
 def run_reconcile_user_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_user_dedupe(ShopTables(spark, source_dir).user_updates)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+PROFILE_USER_UPDATES_SQL = """
+SELECT count(*) AS total_rows, count(user_id) AS user_ids, count(user_first_touch_timestamp) AS user_timestamps,
+       count(email) AS emails, count(*) - count(user_id) AS null_user_ids,
+       count(*) - count(user_first_touch_timestamp) AS null_user_timestamps, count(*) - count(email) AS null_emails
+FROM user_updates
+"""
+
+USER_UPDATE_DISTINCT_COUNTS_SQL = """
+WITH r AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM user_updates
+           WHERE user_id IS NOT NULL AND user_first_touch_timestamp IS NOT NULL
+             AND email IS NOT NULL AND updated IS NOT NULL)),
+     u AS (SELECT count(DISTINCT user_id) AS n FROM user_updates)
+SELECT r.n AS distinct_rows, u.n AS distinct_users, r.n - u.n AS duplicate_users FROM r, u
+"""
+
+DUPLICATE_USER_IDS_SQL = """
+SELECT user_id, count(user_id) AS user_count FROM user_updates
+GROUP BY user_id HAVING count(user_id) > 1
+"""
+
+VALIDATE_ONE_USER_PER_EMAIL_SQL = """
+WITH d AS (SELECT user_id, user_first_touch_timestamp, max(email) AS email
+           FROM user_updates GROUP BY user_id, user_first_touch_timestamp),
+     g AS (SELECT email, count(user_id) AS n FROM d WHERE email IS NOT NULL GROUP BY email)
+SELECT max(n) <= 1 AS at_most_one FROM g
+"""
+
+RECONCILE_USER_DEDUPE_SQL = """
+WITH d AS (SELECT user_id, user_first_touch_timestamp, max(email) AS email
+           FROM user_updates GROUP BY user_id, user_first_touch_timestamp),
+     b AS (SELECT count(*) - count(email) AS nb, count(email) AS vb FROM user_updates),
+     a AS (SELECT count(*) - count(email) AS na, count(email) AS va FROM d),
+     r AS (SELECT count(*) AS n FROM (SELECT user_id FROM user_updates WHERE user_id IS NOT NULL
+                                      GROUP BY user_id HAVING count(*) > 1))
+SELECT b.nb AS null_emails_before, b.vb AS non_null_emails_before, a.na AS null_emails_after,
+       a.va AS non_null_emails_after, b.nb - a.na AS removed_null_rows, r.n AS duplicate_users
+FROM b, a, r
+"""

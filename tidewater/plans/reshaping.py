@@ -120,3 +120,51 @@ def run_clickpaths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_clickpaths_single_login(spark: SparkSession, source_dir: str) -> DataFrame:
     return clickpaths_single_login(run_clickpaths(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_PURCHASES = """
+purchases AS (
+  SELECT device, user_id, traffic_source, item.item_id AS item_id,
+         item.item_revenue_in_usd AS revenue, item.quantity AS quantity
+  FROM (SELECT device, user_id, traffic_source, unnest(items) AS item FROM site_events)
+  WHERE item IS NOT NULL AND item.item_revenue_in_usd IS NOT NULL
+)"""
+
+REVENUE_BY_DEVICE_SOURCE_SQL = "WITH " + _PURCHASES + """
+SELECT device,
+  round(sum(revenue) FILTER (WHERE traffic_source = 'google'), 2) AS google,
+  round(sum(revenue) FILTER (WHERE traffic_source = 'email'), 2) AS email,
+  round(sum(revenue) FILTER (WHERE traffic_source = 'instagram'), 2) AS instagram,
+  round(sum(revenue) FILTER (WHERE traffic_source = 'direct'), 2) AS direct,
+  round(sum(revenue) FILTER (WHERE traffic_source = 'youtube'), 2) AS youtube,
+  round(sum(revenue) FILTER (WHERE traffic_source = 'facebook'), 2) AS facebook
+FROM purchases GROUP BY device
+"""
+
+QUANTITY_BY_USER_ITEM_SQL = "WITH " + _PURCHASES + """
+SELECT user_id,
+""" + ",\n".join(
+    f"  CAST(sum(quantity) FILTER (WHERE item_id = '{i}') AS BIGINT) AS {i}" for i in USER_QUANTITY_ITEM_IDS
+) + """
+FROM purchases GROUP BY user_id
+"""
+
+QUANTITY_ROLLUP_SQL = "WITH " + _PURCHASES + """
+SELECT device, traffic_source, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(grouping(device, traffic_source) AS INTEGER) AS level
+FROM purchases GROUP BY ROLLUP (device, traffic_source)
+"""
+
+QUANTITY_ROLLUP_LABELLED_SQL = "WITH " + _PURCHASES + """
+SELECT coalesce(device, 'All devices') AS device, coalesce(traffic_source, 'All traffic sources') AS traffic_source,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(grouping(device, traffic_source) AS INTEGER) AS level
+FROM purchases GROUP BY ROLLUP (device, traffic_source)
+"""
+
+QUANTITY_CUBE_SQL = "WITH " + _PURCHASES + """
+SELECT coalesce(device, 'All devices') AS device, coalesce(traffic_source, 'All traffic sources') AS traffic_source,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(grouping(device, traffic_source) AS INTEGER) AS level
+FROM purchases GROUP BY CUBE (device, traffic_source)
+"""
