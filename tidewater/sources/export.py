@@ -21,8 +21,6 @@ EXPORT_FIELDS = [
 ]
 NUMERIC_FIELDS = ["order_id", "transactions_timestamp", "total_item_quantity", "purchase_revenue_in_usd", "unique_items"]
 TEXT_DDL = ", ".join(f"{name} STRING" for name in EXPORT_FIELDS)
-# Never present in the export: lets an empty field read as '' rather than NULL.
-_NO_NULL_MARKER = "\u0000"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -45,11 +43,15 @@ def parse_order_export(lines: DataFrame) -> DataFrame:
     return data_lines(lines).select(typed_fields(F.col("value")).alias("r")).select("r.*")
 
 
+def field_count(value: Column) -> Column:
+    """Number of '|'-separated fields, a quoted field counting once whatever it holds."""
+    unquoted = F.regexp_replace(value, r'(^|\|)"[^"]*"', "$1")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit("|"), F.lit(""))) + 1
+
+
 def field_count_ok(value: Column) -> Column:
-    """True when the line has exactly seven fields (an eighth probe field must be absent)."""
-    probe_ddl = ", ".join(f"f{i} STRING" for i in range(8))
-    probe = F.from_csv(value, probe_ddl, {**CSV_OPTIONS, "nullValue": _NO_NULL_MARKER})
-    return probe["f6"].isNotNull() & probe["f7"].isNull()
+    """True when the line has exactly the seven export fields."""
+    return field_count(value) == len(EXPORT_FIELDS)
 
 
 def validate_export(lines: DataFrame) -> DataFrame:
