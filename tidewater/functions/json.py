@@ -14,3 +14,13 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE"}
 def parse_payload(value: Column, schema: T.StructType) -> Column:
     """Parse UTF-8 JSON bytes (or text) into a struct of the given schema."""
     return F.from_json(value.cast("string"), schema, _PARSE_OPTIONS)
+
+
+def parsed_columns(value: Column, schema: T.StructType) -> Column:
+    """The parsed payload's fields as columns, via a generator (use in ``select``).
+
+    ``inline`` of a one-element array is a Generate node in the plan, so a
+    later filter on a parsed field stays above it instead of being pushed
+    below, where the optimizer would inline and repeat the JSON parse.
+    """
+    return F.inline(F.array(parse_payload(value, schema)))

@@ -52,6 +52,12 @@ def keys_present_in(
 def anti_join_large(
     small: DataFrame, large: DataFrame, keys: Sequence[str], max_broadcast_rows: int | None = None
 ) -> DataFrame:
-    """Rows of ``small`` whose key matches no row of ``large`` (NULL keys never match)."""
+    """Rows of ``small`` whose key matches no row of ``large`` (NULL keys never match).
+
+    ``small`` is used twice (its key set, then its rows), so it is first
+    materialised with a reliable checkpoint in the shared checkpoint folder:
+    computed once, and a lost executor's part is re-read rather than recomputed.
+    """
+    small = small.checkpoint(eager=True)
     present = keys_present_in(large, small, keys, max_broadcast_rows)
     return small.join(present, list(keys), "left_anti").select(*small.columns)

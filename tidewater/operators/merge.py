@@ -25,12 +25,31 @@ class MergeError(ValueError):
     """A merge whose source would change one target row more than once."""
 
 
-def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "merge source") -> None:
-    """Fail when some key occurs in more than one row (checked with one aggregate job)."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        shown = ", ".join(f"{k}={dup[0][k]!r}" for k in keys)
-        raise MergeError(f"{what} holds {dup[0]['count']} rows for {shown}")
+def key_stats(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """(distinct non-NULL keys, largest number of rows sharing one key), in one aggregate job."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    row = (
+        df.groupBy(*keys)
+        .count()
+        .agg(
+            F.count(F.when(cond, F.lit(1))).alias("keys"),
+            F.coalesce(F.max("count"), F.lit(0)).alias("widest"),
+        )
+        .head()
+    )
+    return int(row["keys"]), int(row["widest"])
+
+
+def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "merge source") -> int:
+    """Fail when some key (NULL equal to NULL) occurs in more than one row; returns the distinct non-NULL keys."""
+    distinct, widest = key_stats(df, keys)
+    if widest > 1:
+        dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()[0]
+        shown = ", ".join(f"{k}={dup[k]!r}" for k in keys)
+        raise MergeError(f"{what} holds {dup['count']} rows for {shown}")
+    return distinct
 
 
 def t(name: str) -> Column:
@@ -54,6 +73,7 @@ def merge_rows(
     insert: bool = True,
     insert_when: Column | None = None,
     max_broadcast_rows: int | None = None,
+    source_keys: int | None = None,
 ) -> DataFrame:
     """New target contents after a merge, with the action of each row in ``_merge_action``.
 
@@ -63,14 +83,17 @@ def merge_rows(
     true or absent), else the row is kept. Unmatched source rows are inserted,
     bound by column name, when ``insert`` and ``insert_when`` allow. A NULL
     condition counts as false. The source must hold at most one row per key
-    when it can update or delete; call ``assert_unique_keys`` first.
+    when it can update or delete; call ``assert_unique_keys`` first and pass
+    the key count it returns as ``source_keys`` to save a job.
     """
     spark = source.sparkSession
     keys = list(keys)
     columns = target.columns
     limit = broadcast_row_limit(spark) if max_broadcast_rows is None else max_broadcast_rows
     src_keys = non_null_keys(source, keys).distinct()
-    small = limit > 0 and src_keys.limit(limit + 1).count() <= limit
+    if source_keys is None:
+        source_keys = src_keys.limit(limit + 1).count() if limit > 0 else limit + 1
+    small = limit > 0 and source_keys <= limit
     lookup = F.broadcast(src_keys) if small else src_keys
 
     untouched = target.join(lookup, keys, "left_anti").select(*columns).withColumn(ACTION, F.lit(KEEP))

@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import parse_payload
+from tidewater.functions.json import parsed_columns
 from tidewater.functions.time import micros_to_date, millis_to_date
 from tidewater.lakehouse import Lakehouse
 from tidewater.operators.dedupe import greatest_record_per_key, max_per_key
@@ -54,16 +54,12 @@ def raw_events(raw: DataFrame) -> DataFrame:
 
 def parse_event_payloads(raw: DataFrame) -> DataFrame:
     """Partition, offset and the ten event fields parsed from each record's JSON value."""
-    return raw.select("partition", "offset", parse_payload(F.col("value"), EVENT).alias("e")).select(
-        "partition", "offset", *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS]
-    )
+    return raw.select("partition", "offset", parsed_columns(F.col("value"), EVENT))
 
 
 def event_payloads(raw: DataFrame) -> DataFrame:
-    """The ten event fields of every record, replays included."""
-    return raw.select(parse_payload(F.col("value"), EVENT).alias("e")).select(
-        *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS]
-    )
+    """The ten event fields of every record, replays included (each value parsed once)."""
+    return raw.select(parsed_columns(F.col("value"), EVENT))
 
 
 def keyed(events: DataFrame) -> DataFrame:
@@ -123,13 +119,14 @@ def update_users(users: DataFrame, updates: DataFrame) -> DataFrame:
     Fails, before anything is written, when one user_id has several source rows.
     """
     source = dedupe_user_updates(updates)
-    assert_unique_keys(source, ["user_id"], "deduplicated user updates")
+    keys = assert_unique_keys(source, ["user_id"], "deduplicated user updates")
     return merge_rows(
         users,
         source,
         ["user_id"],
         update={"email": s("email"), "updated": s("updated")},
         update_when=t("email").isNull() & s("email").isNotNull(),
+        source_keys=keys,
     )
 
 
