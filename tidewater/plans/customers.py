@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.events import cart_history
-from tidewater.plans.loads import events_after_promotion, orders_after_load, users_after_update
+from tidewater.plans.loads import (
+    USERS_AFTER_UPDATE_CTE,
+    events_after_promotion,
+    orders_after_load,
+    users_after_update,
+)
 from tidewater.session import ShopTables, new_workspace
 
 
@@ -126,3 +131,21 @@ FROM (SELECT email FROM order_history UNION ALL SELECT email FROM recent_orders)
 ITEM_LOOKUP_SQL = """
 SELECT item_id, struct_pack(item_id := item_id, name := name, price := price) AS item FROM product_catalog
 """
+
+
+USER_CONVERSION_FLAGS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + """
+SELECT user_id, email, email IN (SELECT email FROM orders WHERE email IS NOT NULL) AS converted
+FROM users WHERE email IS NOT NULL
+"""
+
+USER_CONVERSIONS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + """
+SELECT converted, count(*) AS num_users FROM (
+  SELECT email IN (SELECT email FROM orders WHERE email IS NOT NULL) AS converted
+  FROM users WHERE email IS NOT NULL)
+GROUP BY converted
+"""
+
+UNCONVERTED_USERS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + """
+SELECT user_id, email FROM users
+WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM orders WHERE email IS NOT NULL)
+"""

@@ -418,3 +418,25 @@ UNION ALL SELECT 'P_DOWN_Q', 'Down Queen Pillow', 129.95
 """
 
 INGEST_NEW_ORDERS_SQL = "SELECT * FROM order_history UNION ALL SELECT * FROM recent_orders"
+
+# The users table after the history load (load time 2026-06-01 UTC) and the merge of updates.
+USERS_AFTER_UPDATE_CTE = """
+src AS (
+  SELECT user_id, user_first_touch_timestamp, max(email) AS email, max(updated) AS updated
+  FROM user_updates GROUP BY user_id, user_first_touch_timestamp
+),
+tgt AS (
+  SELECT TIMESTAMPTZ '2026-06-01 00:00:00+00' AS updated, user_id, user_first_touch_timestamp, email FROM shop_users
+),
+users AS (
+  SELECT CASE WHEN t.email IS NULL AND s.email IS NOT NULL THEN s.updated ELSE t.updated END AS updated,
+         t.user_id, t.user_first_touch_timestamp,
+         CASE WHEN t.email IS NULL AND s.email IS NOT NULL THEN s.email ELSE t.email END AS email
+  FROM tgt t LEFT JOIN src s ON t.user_id = s.user_id
+  UNION ALL
+  SELECT s.updated, s.user_id, s.user_first_touch_timestamp, s.email FROM src s
+  WHERE s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM tgt WHERE user_id IS NOT NULL)
+),
+orders AS (SELECT * FROM order_history UNION ALL SELECT * FROM recent_orders)"""
+
+UPDATE_USERS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + "\nSELECT * FROM users"

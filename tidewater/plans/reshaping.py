@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.reshape import grouping_sets_total, label_subtotals, pivot
 from tidewater.plans.events import purchase_events
-from tidewater.plans.loads import events_after_promotion, orders_after_load, users_after_update
+from tidewater.plans.loads import USERS_AFTER_UPDATE_CTE, events_after_promotion, orders_after_load, users_after_update
 from tidewater.schemas import EVENT_NAMES, TRAFFIC_SOURCES, TRANSACTION_ITEM_IDS, USER_QUANTITY_ITEM_IDS
 from tidewater.session import ShopTables
 
@@ -168,3 +168,17 @@ SELECT coalesce(device, 'All devices') AS device, coalesce(traffic_source, 'All
        CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(grouping(device, traffic_source) AS INTEGER) AS level
 FROM purchases GROUP BY CUBE (device, traffic_source)
 """
+
+TRANSACTIONS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + """,
+lines AS (
+  SELECT email, order_id, transaction_timestamp, total_item_quantity, purchase_revenue_in_usd, unique_items,
+         unnest(items) AS item
+  FROM orders WHERE email IS NOT NULL
+)
+SELECT u.user_id, l.order_id, l.transaction_timestamp, l.total_item_quantity, l.purchase_revenue_in_usd, l.unique_items,
+""" + ",\n".join(
+    f"  CAST(sum(l.item.quantity) FILTER (WHERE l.item.item_id = '{i}') AS BIGINT) AS {i}" for i in TRANSACTION_ITEM_IDS
+) + """
+FROM lines l JOIN users u ON u.email = l.email
+GROUP BY u.user_id, l.order_id, l.transaction_timestamp, l.total_item_quantity, l.purchase_revenue_in_usd, l.unique_items
+"""
