@@ -146,6 +146,9 @@ class Lakehouse:
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *measures)
         if drop:
             observed = observed.drop(*drop)
+        if partition_by:
+            # Let adaptive execution split hot partition values and merge small ones before writing.
+            observed = observed.hint("rebalance", *partition_by)
         writer = observed.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

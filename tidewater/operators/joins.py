@@ -38,19 +38,42 @@ def non_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def keys_present_in(
-    large: DataFrame, small: DataFrame, keys: Sequence[str], max_broadcast_rows: int | None = None
+    large: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_rows: int | None = None,
+    range_key: str | None = None,
 ) -> DataFrame:
-    """Distinct keys of ``small`` that also occur in ``large`` (plain equality; NULL never matches)."""
+    """Distinct keys of ``small`` that also occur in ``large`` (plain equality; NULL never matches).
+
+    With ``range_key`` (one of ``keys``), the large side is first limited to
+    the small side's [min, max] of that column, a filter Parquet pushes down
+    to skip row groups by their statistics: a recent increment then reads only
+    the recent part of a large history.
+    """
     spark = small.sparkSession
     limit = broadcast_row_limit(spark) if max_broadcast_rows is None else max_broadcast_rows
     wanted = non_null_keys(small, keys).distinct()
-    if limit > 0 and wanted.limit(limit + 1).count() <= limit:
-        return non_null_keys(large, keys).join(F.broadcast(wanted), list(keys), "left_semi").distinct()
-    return non_null_keys(large, keys).distinct().join(wanted, list(keys), "left_semi")
+    measures = [F.count(F.lit(1)).alias("n")]
+    if range_key is not None:
+        measures += [F.min(range_key).alias("lo"), F.max(range_key).alias("hi")]
+    stats = wanted.agg(*measures).head()
+    candidates = non_null_keys(large, keys)
+    if range_key is not None:
+        if stats["lo"] is None:
+            return wanted.limit(0)
+        candidates = candidates.where(F.col(range_key).between(stats["lo"], stats["hi"]))
+    if limit > 0 and stats["n"] <= limit:
+        return candidates.join(F.broadcast(wanted), list(keys), "left_semi").distinct()
+    return candidates.distinct().join(wanted, list(keys), "left_semi")
 
 
 def anti_join_large(
-    small: DataFrame, large: DataFrame, keys: Sequence[str], max_broadcast_rows: int | None = None
+    small: DataFrame,
+    large: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_rows: int | None = None,
+    range_key: str | None = None,
 ) -> DataFrame:
     """Rows of ``small`` whose key matches no row of ``large`` (NULL keys never match).
 
@@ -59,5 +82,5 @@ def anti_join_large(
     computed once, and a lost executor's part is re-read rather than recomputed.
     """
     small = small.checkpoint(eager=True)
-    present = keys_present_in(large, small, keys, max_broadcast_rows)
+    present = keys_present_in(large, small, keys, max_broadcast_rows, range_key)
     return small.join(present, list(keys), "left_anti").select(*small.columns)

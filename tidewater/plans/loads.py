@@ -82,8 +82,11 @@ def promotable_events(raw: DataFrame) -> DataFrame:
 
 
 def new_events(target: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Candidates whose (user_id, event_timestamp) no target row has; NULLs never match."""
-    return anti_join_large(candidates, target, EVENT_KEY)
+    """Candidates whose (user_id, event_timestamp) no target row has; NULLs never match.
+
+    Only target rows inside the candidates' event-time range are read for matching.
+    """
+    return anti_join_large(candidates, target, EVENT_KEY, range_key="event_timestamp")
 
 
 def promote_events(target: DataFrame, raw: DataFrame) -> DataFrame:
