@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pivot(df: DataFrame, keys: Sequence[str], column: str, values: Sequence[str], agg: Column) -> DataFrame:
+def pivot(
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    values: Sequence[str],
+    aggregate: Callable[[Column], Column],
+) -> DataFrame:
     """Group by ``keys`` with one output column per listed value of ``column``.
 
-    The values are passed in, so Spark needs no extra job to discover them, and
-    values outside the list add to no column.
+    ``aggregate(match)`` builds one column's aggregate from the condition
+    ``column == value``, for example ``lambda m: F.sum(F.when(m, F.col("qty")))``,
+    which is NULL when no row matches. With the values known up front this is a
+    single aggregation (one shuffle, combined map-side), where ``groupBy().pivot()``
+    on numeric aggregates plans two. Values outside the list add to no column,
+    but their rows still give their key a row.
     """
-    return df.groupBy(*keys).pivot(column, list(values)).agg(agg)
+    target = F.col(column)
+    return df.groupBy(*keys).agg(*[aggregate(target == F.lit(v)).alias(v) for v in values])
 
 
 def grouping_sets_total(

@@ -16,11 +16,16 @@ SUBTOTAL_LABELS = {"device": "All devices", "traffic_source": "All traffic sourc
 
 
 def revenue_by_device_source(purchases: DataFrame) -> DataFrame:
-    return pivot(purchases, ["device"], "traffic_source", TRAFFIC_SOURCES, F.round(F.sum("revenue"), 2))
+    return pivot(
+        purchases, ["device"], "traffic_source", TRAFFIC_SOURCES,
+        lambda match: F.round(F.sum(F.when(match, F.col("revenue"))), 2),
+    )
 
 
 def quantity_by_user_item(purchases: DataFrame) -> DataFrame:
-    return pivot(purchases, ["user_id"], "item_id", USER_QUANTITY_ITEM_IDS, F.sum("quantity"))
+    return pivot(
+        purchases, ["user_id"], "item_id", USER_QUANTITY_ITEM_IDS, lambda match: F.sum(F.when(match, F.col("quantity")))
+    )
 
 
 def quantity_rollup(purchases: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def transactions(orders: DataFrame, users: DataFrame) -> DataFrame:
         ["email", *ORDER_COLUMNS],
         "item_id",
         TRANSACTION_ITEM_IDS,
-        F.sum("quantity"),
+        lambda match: F.sum(F.when(match, F.col("quantity"))),
     )
     paired = users.where(F.col("email").isNotNull()).select("user_id", "email").join(per_order, "email", "inner")
     return paired.groupBy("user_id", *ORDER_COLUMNS).agg(
@@ -63,9 +68,7 @@ def transactions(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def event_counts(events: DataFrame) -> DataFrame:
     """Events per user across the known event names (NULL when zero)."""
-    counts = pivot(events, ["user_id"], "event_name", EVENT_NAMES, F.count(F.lit(1)))
-    zero_to_null = [F.when(F.col(n) > 0, F.col(n)).alias(n) for n in EVENT_NAMES]
-    return counts.select("user_id", *zero_to_null)
+    return pivot(events, ["user_id"], "event_name", EVENT_NAMES, lambda match: F.sum(F.when(match, F.lit(1).cast("bigint"))))
 
 
 def clickpaths(events: DataFrame, transactions_df: DataFrame) -> DataFrame:
