@@ -38,3 +38,20 @@ def test_reopened_lakehouse_sees_tables(spark, scratch):
     lh.replace("t", spark.range(4))
     again = Lakehouse(spark, scratch)
     assert again.read("t").count() == 4
+
+
+def test_published_views_follow_segments(spark, scratch):
+    from tidewater.sources.catalog import create_database
+
+    lh = Lakehouse(spark, f"{scratch}/tables")
+    lh.replace("t", spark.range(3))
+    empty_sink = f"{scratch}/tables/t/stream-empty"
+    lh.make_folder(empty_sink)
+    lh.attach_segment("t", empty_sink, "append", 0)
+    extra = f"{scratch}/extra"
+    spark.range(100, 102).write.parquet(extra)
+    lh.attach_segment("t", extra, "append", 2)
+    db = create_database(spark, f"{scratch}/db")
+    assert lh.publish_views(db) == [f"{db}.t"]
+    assert sorted(r.id for r in spark.table(f"{db}.t").collect()) == [0, 1, 2, 100, 101]
+    assert sorted(r.id for r in spark.sql(f"SELECT id FROM {db}.t WHERE id > 1").collect()) == [2, 100, 101]

@@ -56,3 +56,14 @@ def test_merge_falls_back_to_shuffle_above_limit(spark):
     source = spark.range(50).selectExpr("cast(id as string) k", "'w' v")
     merged = merge_rows(target, source, ["k"], update={"v": s("v")}, max_broadcast_rows=10)
     assert merged.where("v = 'w'").count() == 50
+
+
+@pytest.mark.parametrize("strategy,marker", [("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin")])
+def test_lookup_join_strategies(spark, strategy, marker):
+    from tidewater.operators.joins import lookup_join
+
+    facts = spark.range(100).selectExpr("cast(id % 7 as string) k", "id")
+    lookup = spark.range(7).selectExpr("cast(id as string) k", "id * 10 as v")
+    joined = lookup_join(facts, lookup, "k", "inner", strategy)
+    assert marker in plan_text(joined)
+    assert joined.count() == 100

@@ -116,6 +116,32 @@ class Lakehouse:
             out = out.unionByName(self.spark.read.schema(first.schema).parquet(p).select(*columns))
         return out
 
+    def publish_views(self, database: str) -> list[str]:
+        """Expose every table as a persistent view ``<database>.<table>`` for SQL users.
+
+        Each segment folder is registered as a catalog table with the table's
+        schema (an empty stream sink then reads as no rows), and the view is the
+        UNION ALL of those, so SQL sees exactly what :meth:`read` returns.
+        Re-publishing after later writes points the views at the new segments.
+        """
+        published = []
+        tables = sorted({r["table_name"] for r in self._log})
+        for table in tables:
+            parts = self.segments(table)
+            if not parts:
+                continue
+            schema = self.spark.read.parquet(parts[0]).schema
+            columns = ", ".join(f"`{c}`" for c in schema.names)
+            selects = []
+            for i, path in enumerate(parts):
+                segment = f"{database}.`_{table}_segment_{i}`"
+                self.spark.sql(f"DROP TABLE IF EXISTS {segment}")
+                self.spark.catalog.createTable(segment.replace("`", ""), path=path, source="parquet", schema=schema)
+                selects.append(f"SELECT {columns} FROM {segment}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table}` AS " + " UNION ALL ".join(selects))
+            published.append(f"{database}.{table}")
+        return published
+
     def snapshot(self, table: str, versions_back: int = 1) -> DataFrame:
         """A full version from before the latest rewrites (1 = the one before the current)."""
         paths = self.versions(table)

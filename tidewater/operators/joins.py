@@ -84,3 +84,31 @@ def anti_join_large(
     small = small.checkpoint(eager=True)
     present = keys_present_in(large, small, keys, max_broadcast_rows, range_key)
     return small.join(present, list(keys), "left_anti").select(*small.columns)
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    strategy: str = "auto",
+    row_bytes: int = 256,
+) -> DataFrame:
+    """Join a lookup table, choosing the join strategy.
+
+    ``auto`` broadcasts the lookup only after counting that it fits under the
+    session's broadcast threshold, else leaves the choice to Spark;
+    ``broadcast`` always broadcasts (for lookups bounded by design);
+    ``merge`` forces a sort-merge join, for lookups that grow with the data.
+    """
+    if strategy == "broadcast":
+        side = F.broadcast(lookup)
+    elif strategy == "merge":
+        side = lookup.hint("merge")
+    elif strategy == "auto":
+        limit = broadcast_row_limit(lookup.sparkSession, row_bytes)
+        small = limit > 0 and lookup.limit(limit + 1).count() <= limit
+        side = F.broadcast(lookup) if small else lookup
+    else:
+        raise ValueError(f"unknown join strategy {strategy!r}")
+    return df.join(side, on, how)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import lookup_join
 from tidewater.plans.events import cart_history
 from tidewater.plans.loads import (
     USERS_AFTER_UPDATE_CTE,
@@ -62,21 +63,15 @@ def item_lookup(products: DataFrame) -> DataFrame:
     return products.select("item_id", F.struct("item_id", "name", "price").alias("item"))
 
 
-def cart_details(carts: DataFrame, lookup: DataFrame) -> DataFrame:
+def cart_details(carts: DataFrame, lookup: DataFrame, strategy: str = "auto") -> DataFrame:
     """Each cart with item ids replaced by product structs; unknown ids are dropped.
 
     The lookup is the product catalog, a list that does not grow with the
-    traffic; it is broadcast only after its size is measured.
+    traffic; by default it is broadcast once its size is measured.
     """
-    from tidewater.operators.joins import broadcast_row_limit
-
-    spark = carts.sparkSession
-    limit = broadcast_row_limit(spark, row_bytes=256)
-    small = limit > 0 and lookup.limit(limit + 1).count() <= limit
-    side = F.broadcast(lookup) if small else lookup
     exploded = carts.select("user_id", F.explode("cart_items").alias("item_id"))
     return (
-        exploded.join(side, "item_id", "inner")
+        lookup_join(exploded, lookup, "item_id", "inner", strategy)
         .groupBy("user_id")
         .agg(F.collect_list("item").alias("cart_items"))
     )

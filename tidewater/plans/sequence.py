@@ -30,6 +30,7 @@ from tidewater.plans.loads import (
 )
 from tidewater.plans.reshaping import clickpaths, transactions
 from tidewater.session import ShopTables, new_workspace
+from tidewater.sources.catalog import create_database
 from tidewater.streaming.loads import ingest_new_orders
 
 NEW_ORDER_FILES = "recent_orders*.parquet"
@@ -70,13 +71,25 @@ def run_ingest_new_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return lh.read(ORDERS)
 
 
-def run_raw_to_clickpaths(spark: SparkSession, source_dir: str) -> DataFrame:
-    lh = Lakehouse(spark, new_workspace(spark, "raw-to-clickpaths"))
+def _published(spark: SparkSession, purpose: str, source_dir: str) -> str:
+    """Run the load sequence in a new workspace and publish its tables as views; returns the database."""
+    root = new_workspace(spark, purpose)
+    lh = Lakehouse(spark, f"{root}/tables")
     load_sequence(lh, ShopTables(spark, source_dir))
-    return clickpaths(lh.read(EVENTS_CLEAN), transactions(lh.read(ORDERS), lh.read(USERS)))
+    database = create_database(spark, f"{root}/db")
+    lh.publish_views(database)
+    return database
+
+
+def run_raw_to_clickpaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    db = _published(spark, "raw-to-clickpaths", source_dir)
+    return clickpaths(
+        spark.table(f"{db}.{EVENTS_CLEAN}"), transactions(spark.table(f"{db}.{ORDERS}"), spark.table(f"{db}.{USERS}"))
+    )
 
 
 def run_raw_to_abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
-    lh = Lakehouse(spark, new_workspace(spark, "raw-to-carts"))
-    load_sequence(lh, ShopTables(spark, source_dir))
-    return abandoned_carts(lh.read(USERS), lh.read(ORDERS), lh.read(EVENTS_CLEAN))
+    db = _published(spark, "raw-to-carts", source_dir)
+    return abandoned_carts(
+        spark.table(f"{db}.{USERS}"), spark.table(f"{db}.{ORDERS}"), spark.table(f"{db}.{EVENTS_CLEAN}")
+    )

@@ -58,3 +58,22 @@ def file_listing(spark: SparkSession, path: str) -> DataFrame:
         "path", "folder", "size_bytes", "modified_at", "files_in_folder", "folder_bytes",
         (F.col("folder").contains("=")).alias("is_partition_folder"),
     )
+
+
+def read_json_declared(spark: SparkSession, path: str, schema) -> DataFrame:
+    """JSON-lines files read with declared types; a BINARY field decodes its base64 text to bytes."""
+    return spark.read.schema(schema).json(path)
+
+
+def file_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Every data file under ``path`` with its size and the SHA-256 of its bytes.
+
+    Reads the files' contents on the executors (``binaryFile``), one row per
+    file, so each file's bytes are held by one task at a time.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
+    )
