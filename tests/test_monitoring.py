@@ -1,4 +1,4 @@
-"""Operational reports against brute-force computations and reference SQL."""
+"""Operational reports against brute-force computations and expected-result SQL."""
 
 import json
 

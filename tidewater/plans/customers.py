@@ -116,7 +116,7 @@ def run_cart_details(spark: SparkSession, source_dir: str) -> DataFrame:
     return cart_details(carts, item_lookup(tables.product_catalog))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
 
 CONVERTED_EMAILS_SQL = """
 SELECT DISTINCT email, true AS converted

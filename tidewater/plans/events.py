@@ -187,7 +187,7 @@ def run_cart_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return cart_history(ShopTables(spark, source_dir).site_events)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
 
 EVENT_FIELD_PROJECTION_SQL = """
 SELECT event_name AS event, device, geo.city AS city, geo.state AS state,

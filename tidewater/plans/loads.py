@@ -388,7 +388,7 @@ def run_insert_new_events_scoped(
     return lh.read("events_by_date").select(*EVENT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
 
 LOAD_ORDER_HISTORY_SQL = "SELECT * FROM order_history"
 

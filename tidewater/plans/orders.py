@@ -138,7 +138,7 @@ def run_masked_sales_rows(
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
 
 SALE_TIME_PARTS_SQL = """
 SELECT order_id, transaction_timestamp, make_timestamp(transaction_timestamp) AS ts,

@@ -124,7 +124,7 @@ def run_reconcile_user_dedupe(spark: SparkSession, source_dir: str) -> DataFrame
     return reconcile_user_dedupe(ShopTables(spark, source_dir).user_updates)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
 
 PROFILE_USER_UPDATES_SQL = """
 SELECT count(*) AS total_rows, count(user_id) AS user_ids, count(user_first_touch_timestamp) AS user_timestamps,

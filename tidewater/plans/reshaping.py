@@ -125,7 +125,7 @@ def run_clickpaths_single_login(spark: SparkSession, source_dir: str) -> DataFra
     return clickpaths_single_login(run_clickpaths(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
 
 _PURCHASES = """
 purchases AS (
