@@ -119,3 +119,12 @@ def test_update_users_fails_on_two_source_rows(spark):
     updates = _updates(spark, [("u1", 1, "a@x", day), ("u1", 9, "b@x", day)])
     with pytest.raises(MergeError):
         update_users(users_with_load_time(known), updates)
+
+
+def test_updating_merge_refuses_duplicate_source_keys(spark):
+    target = spark.createDataFrame([("a", "x")], SCHEMA)
+    source = spark.createDataFrame([("a", "y"), ("a", "z")], SCHEMA)
+    with pytest.raises(MergeError):
+        merge_rows(target, source, ["k"], update={"v": s("v")})
+    inserted = merge_rows(target, source, ["k"], insert=True).drop(ACTION)
+    assert sorted(tuple(r) for r in inserted.collect()) == [("a", "x")]

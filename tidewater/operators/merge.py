@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_row_limit, non_null_keys
+from tidewater.operators.joins import anti_join_large, broadcast_row_limit, non_null_keys
 
 ACTION = "_merge_action"
 KEEP, UPDATE, INSERT, DELETE, SKIP = "keep", "update", "insert", "delete", "skip"
@@ -82,17 +82,23 @@ def merge_rows(
     ``delete_when``), update (when ``update`` is given and ``update_when`` is
     true or absent), else the row is kept. Unmatched source rows are inserted,
     bound by column name, when ``insert`` and ``insert_when`` allow. A NULL
-    condition counts as false. The source must hold at most one row per key
-    when it can update or delete; call ``assert_unique_keys`` first and pass
-    the key count it returns as ``source_keys`` to save a job.
+    condition counts as false. When it can update or delete, the source must
+    hold at most one row per key, or :class:`MergeError` is raised before
+    anything is computed; a caller that has already checked passes the key
+    count from ``assert_unique_keys`` as ``source_keys``.
     """
     spark = source.sparkSession
     keys = list(keys)
     columns = target.columns
+    if not update and delete_when is None:
+        return _insert_only(target, source, keys, insert, insert_when, max_broadcast_rows)
     limit = broadcast_row_limit(spark) if max_broadcast_rows is None else max_broadcast_rows
     src_keys = non_null_keys(source, keys).distinct()
     if source_keys is None:
-        source_keys = src_keys.limit(limit + 1).count() if limit > 0 else limit + 1
+        if update or delete_when is not None:
+            source_keys = assert_unique_keys(source, keys)
+        else:
+            source_keys = src_keys.limit(limit + 1).count() if limit > 0 else limit + 1
     small = limit > 0 and source_keys <= limit
     lookup = F.broadcast(src_keys) if small else src_keys
 
@@ -137,6 +143,23 @@ def merge_rows(
     return untouched.unionByName(changed)
 
 
+def _insert_only(target, source, keys, insert, insert_when, max_broadcast_rows) -> DataFrame:
+    """A merge without update or delete: the target unchanged plus unmatched source rows.
+
+    No outer join is needed, so a key repeated in the source can never repeat
+    a target row; every unmatched source row is inserted, repeats included.
+    """
+    kept = target.withColumn(ACTION, F.lit(KEEP))
+    if not insert:
+        return kept
+    candidates = source if insert_when is None else source.where(F.coalesce(insert_when, F.lit(False)))
+    candidates = candidates.select(
+        *[(F.col(c) if c in source.columns else F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in target.columns]
+    )
+    new = anti_join_large(candidates, target, keys, max_broadcast_rows).withColumn(ACTION, F.lit(INSERT))
+    return kept.unionByName(new)
+
+
 def merge_counts(merged: DataFrame) -> list[Column]:
     """Aggregates counting inserted and updated rows of a ``merge_rows`` result."""
     return [
