@@ -16,6 +16,12 @@ MILLIS_PER_DAY = 86_400_000
 
 
 
+def _whole_days(value: Column, per_day: int) -> Column:
+    """Days since the epoch, rounded down, in exact integer arithmetic."""
+    day = F.lit(per_day).cast("bigint")
+    return ((value - F.pmod(value, day)) / day).cast("int")
+
+
 def micros_to_timestamp(micros: Column) -> Column:
     """Epoch microseconds to a TIMESTAMP, exact to the microsecond."""
     return F.timestamp_micros(micros)
@@ -29,12 +35,12 @@ def micros_to_utc_wall_clock(micros: Column) -> Column:
 
 def micros_to_date(micros: Column) -> Column:
     """UTC calendar date of epoch microseconds."""
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_whole_days(micros, MICROS_PER_DAY))
 
 
 def millis_to_date(millis: Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(MILLIS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_whole_days(millis, MILLIS_PER_DAY))
 
 
 def epoch_text_to_date(text: Column) -> Column:
