@@ -1,7 +1,6 @@
 """Catalog features: table comment and properties, column comments, registering a location."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.lakehouse import Lakehouse
 from tidewater.plans import exports

@@ -5,7 +5,6 @@ from datetime import datetime, timezone
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidewater.operators.merge import ACTION, MergeError, assert_unique_keys, merge_rows, s, t
 from tidewater.plans.loads import update_users, users_with_load_time

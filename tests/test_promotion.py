@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from tidewater.plans.loads import (
     dedupe_event_payloads,
@@ -10,7 +9,7 @@ from tidewater.plans.loads import (
     insert_new_events,
     promote_events,
 )
-from tidewater.schemas import EVENT, EVENT_COLUMNS, RAW_RECORD
+from tidewater.schemas import EVENT, RAW_RECORD
 
 
 def _payload(user, ts, name="cart", device="iOS"):

@@ -1,6 +1,5 @@
 """Reports on small hand-built rows, including NULLs, empty arrays and repeats."""
 
-from pyspark.sql import functions as F
 
 from tidewater.operators.dedupe import greatest_record_per_key
 from tidewater.plans.events import cart_history, product_size_options

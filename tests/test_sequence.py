@@ -1,7 +1,7 @@
 """The full load sequence: audit rows, and reports over written tables equal the lazy reports."""
 
 from tidewater.lakehouse import Lakehouse
-from tidewater.operators.merge import ACTION, merge_counts
+from tidewater.operators.merge import merge_counts
 from tidewater.plans.loads import promote_events, update_users, users_with_load_time
 from tidewater.plans.reshaping import clickpaths, run_clickpaths, transactions
 from tidewater.plans.sequence import audit_rows, load_sequence

@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.lakehouse import Lakehouse
 from tidewater.plans.customers import abandoned_carts
