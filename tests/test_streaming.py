@@ -66,3 +66,21 @@ def test_stream_promote_matches_batch_and_restarts(spark, sf0001, scratch):
     assert got.count() == want.count()
     keys = ["user_id", "event_timestamp"]
     assert _rows(got.select(*keys)) == _rows(want.select(*keys))
+
+
+def test_stream_promote_over_several_batches(spark, sf0001, scratch):
+    from tidewater.schemas import RAW_RECORD
+    from tidewater.streaming.loads import file_stream
+
+    history = read_table(spark, sf0001, "site_events")
+    raw = read_table(spark, sf0001, "kafka_feed")
+    landing = f"{scratch}/landing"
+    raw.repartition(4).write.parquet(landing)
+    lh = Lakehouse(spark, f"{scratch}/lake")
+    lh.replace(EVENTS_CLEAN, history)
+    inserted = stream_promote_events(lh, file_stream(spark, landing, RAW_RECORD, max_files_per_trigger=1))
+    want = promote_events(history, raw)
+    assert inserted == want.count()
+    keys = ["user_id", "event_timestamp"]
+    got = lh.read(EVENTS_CLEAN).select(*keys)
+    assert _rows(got) == _rows(history.select(*keys).unionByName(want.select(*keys)))

@@ -28,7 +28,6 @@ DEFAULT_SCOPE_DAYS = 7
 
 # Table names of the load sequence.
 ORDERS, USERS, EVENTS_CLEAN, EVENTS_RAW, PRODUCTS = "sales", "users", "events_clean", "events_raw", "products"
-RAW_COLUMNS = [f.name for f in RAW_RECORD.fields]
 
 
 # ---------------------------------------------------------------- builders
