@@ -138,3 +138,11 @@ def run_register_sales_location(spark: SparkSession, source_dir: str) -> DataFra
     rows = with_generated_date(loose_sales(ShopTables(spark, source_dir).order_export))
     create_table_as(spark, f"{db}.sales_at_location", rows, path)
     return register_location(spark, f"{db}.sales_alias", path)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
+
+USERS_WITH_LOAD_METADATA_SQL = """
+SELECT TIMESTAMPTZ '2026-06-01 00:00:00+00' AS updated, 'users' AS dataset, user_id, user_first_touch_timestamp, email
+FROM shop_users
+"""

@@ -447,3 +447,28 @@ users AS (
 orders AS (SELECT * FROM order_history UNION ALL SELECT * FROM recent_orders)"""
 
 UPDATE_USERS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + "\nSELECT * FROM users"
+
+_LATEST_UPDATE = """
+latest AS (
+  SELECT user_id, user_first_touch_timestamp, email FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated DESC NULLS LAST, email DESC NULLS LAST,
+                                 user_first_touch_timestamp DESC NULLS LAST) AS rn
+    FROM user_updates) WHERE rn = 1
+)"""
+
+MERGE_USER_EMAILS_SQL = "WITH " + _LATEST_UPDATE + """
+SELECT t.user_id, t.user_first_touch_timestamp, CASE WHEN s.user_id IS NULL THEN t.email ELSE s.email END AS email
+FROM shop_users t LEFT JOIN latest s ON t.user_id = s.user_id
+UNION ALL
+SELECT s.user_id, s.user_first_touch_timestamp, s.email FROM latest s
+WHERE s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)
+"""
+
+MERGE_DELETE_MATCHED_SQL = "WITH " + _LATEST_UPDATE + """
+SELECT t.user_id, t.user_first_touch_timestamp, CASE WHEN s.user_id IS NULL THEN t.email ELSE s.email END AS email
+FROM shop_users t LEFT JOIN latest s ON t.user_id = s.user_id
+WHERE s.user_id IS NULL OR s.email IS NOT NULL
+UNION ALL
+SELECT s.user_id, s.user_first_touch_timestamp, s.email FROM latest s
+WHERE s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)
+"""

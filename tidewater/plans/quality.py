@@ -164,3 +164,17 @@ SELECT b.nb AS null_emails_before, b.vb AS non_null_emails_before, a.na AS null_
        a.va AS non_null_emails_after, b.nb - a.na AS removed_null_rows, r.n AS duplicate_users
 FROM b, a, r
 """
+
+DUPLICATE_EVENT_KEYS_SQL = """
+WITH payloads AS (SELECT decode(value) AS v FROM kafka_feed),
+keys AS (
+  SELECT CASE WHEN json_valid(v) THEN
+              CASE WHEN json_type(v, '$.user_id') = 'VARCHAR' THEN json_extract_string(v, '$.user_id') END END AS user_id,
+         CASE WHEN json_valid(v) THEN
+              CASE WHEN json_type(v, '$.event_timestamp') IN ('UBIGINT', 'BIGINT')
+                   THEN CAST(json_extract(v, '$.event_timestamp') AS BIGINT) END END AS event_timestamp
+  FROM payloads
+)
+SELECT user_id, event_timestamp, count(*) AS num_rows FROM keys
+GROUP BY user_id, event_timestamp HAVING count(*) > 1
+"""
