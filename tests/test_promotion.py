@@ -27,6 +27,7 @@ PAYLOADS = [
     _payload(None, 40),             # no user: set aside
     '{"device":"iOS","event_timestamp":"50","user_id":"u5"}',   # time as text: NULL key
     '{"device":"iOS","event_timestamp":60,"user_id":"u6"',      # truncated
+    '{"device":"iOS","event_name":"cart","event_timestamp":70,"geo":{"city":"X","state":"Y"},"items":[{"coupon":null,"item_id"',
     "{}",
 ]
 
@@ -51,7 +52,7 @@ def test_insert_without_dedupe_keeps_repeats_and_null_keys(spark):
     inserted = insert_new_events(_target(spark), _raw(spark)).collect()
     keys = sorted(((r.user_id, r.event_timestamp) for r in inserted), key=repr)
     assert keys == sorted(
-        [("u2", 20)] * 3 + [("u3", 30)] * 2 + [(None, 40), ("u5", None), (None, None), (None, None)], key=repr
+        [("u2", 20)] * 3 + [("u3", 30)] * 2 + [(None, 40), ("u5", None)] + [(None, None)] * 3, key=repr
     )
 
 
@@ -60,6 +61,7 @@ def test_parse_keeps_other_fields_of_bad_values(spark):
     text_time = [r for r in rows if r.user_id == "u5"][0]
     assert text_time.event_timestamp is None and text_time.device == "iOS"
     truncated = [r for r in rows if r.user_id is None and r.event_timestamp is None]
+    assert len(truncated) == 3
     assert all(all(v is None for v in r) for r in truncated)
 
 

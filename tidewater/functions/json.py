@@ -6,14 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Permissive parsing: a malformed record gives a struct of NULLs, a field that
-# does not fit its type is NULL while the others keep their values.
-_PARSE_OPTIONS = {"mode": "PERMISSIVE"}
-
 
 def parse_payload(value: Column, schema: T.StructType) -> Column:
-    """Parse UTF-8 JSON bytes (or text) into a struct of the given schema."""
-    return F.from_json(value.cast("string"), schema, _PARSE_OPTIONS)
+    """Parse UTF-8 JSON bytes (or text) into a struct of the given schema.
+
+    Only a complete JSON object is parsed: anything else (truncated text,
+    ``[...]``, a bare value) gives a struct of NULLs, since Spark's parser
+    would otherwise keep the fields it read before the point of failure.
+    Inside a valid object, a field that is absent, JSON null or of the wrong
+    type (an event time given as text) is NULL while the others keep their values.
+    """
+    text = value.cast("string")
+    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema)).otherwise(nulls)
 
 
 def parsed_columns(value: Column, schema: T.StructType) -> Column:

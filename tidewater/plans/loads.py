@@ -472,3 +472,92 @@ UNION ALL
 SELECT s.user_id, s.user_first_touch_timestamp, s.email FROM latest s
 WHERE s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)
 """
+
+# Raw payloads parsed as JSON: absent, null, ill-typed or unparsable values are NULL.
+PARSED_PAYLOADS_CTE = """
+payload_text AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS v
+  FROM kafka_feed
+),
+parsed AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_type(v, '$.device') = 'VARCHAR' THEN json_extract_string(v, '$.device') END AS device,
+    json_transform(json_extract(v, '$.ecommerce'),
+      '{"purchase_revenue_in_usd":"DOUBLE","total_item_quantity":"BIGINT","unique_items":"BIGINT"}') AS ecommerce,
+    CASE WHEN json_type(v, '$.event_name') = 'VARCHAR' THEN json_extract_string(v, '$.event_name') END AS event_name,
+    CASE WHEN json_type(v, '$.event_previous_timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(v, '$.event_previous_timestamp') AS BIGINT) END AS event_previous_timestamp,
+    CASE WHEN json_type(v, '$.event_timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(v, '$.event_timestamp') AS BIGINT) END AS event_timestamp,
+    json_transform(json_extract(v, '$.geo'), '{"city":"VARCHAR","state":"VARCHAR"}') AS geo,
+    json_transform(json_extract(v, '$.items'),
+      '[{"coupon":"VARCHAR","item_id":"VARCHAR","item_name":"VARCHAR","item_revenue_in_usd":"DOUBLE","price_in_usd":"DOUBLE","quantity":"BIGINT"}]') AS items,
+    CASE WHEN json_type(v, '$.traffic_source') = 'VARCHAR' THEN json_extract_string(v, '$.traffic_source') END AS traffic_source,
+    CASE WHEN json_type(v, '$.user_first_touch_timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(v, '$.user_first_touch_timestamp') AS BIGINT) END AS user_first_touch_timestamp,
+    CASE WHEN json_type(v, '$.user_id') = 'VARCHAR' THEN json_extract_string(v, '$.user_id') END AS user_id
+  FROM payload_text
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id, event_timestamp ORDER BY
+      device DESC NULLS LAST,
+      ecommerce IS NULL, ecommerce.purchase_revenue_in_usd DESC NULLS LAST,
+      ecommerce.total_item_quantity DESC NULLS LAST, ecommerce.unique_items DESC NULLS LAST,
+      event_name DESC NULLS LAST, event_previous_timestamp DESC NULLS LAST, event_timestamp DESC NULLS LAST,
+      geo IS NULL, geo.city DESC NULLS LAST, geo.state DESC NULLS LAST,
+      items DESC NULLS LAST, traffic_source DESC NULLS LAST, user_first_touch_timestamp DESC NULLS LAST,
+      user_id DESC NULLS LAST) AS rn
+  FROM parsed
+),
+greatest AS (
+  SELECT device, ecommerce, event_name, event_previous_timestamp, event_timestamp, geo, items, traffic_source,
+         user_first_touch_timestamp, user_id
+  FROM ranked WHERE rn = 1
+),
+promoted AS (
+  SELECT * FROM site_events
+  UNION ALL
+  SELECT * FROM greatest g
+  WHERE g.user_id IS NOT NULL AND g.event_timestamp IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM site_events e WHERE e.user_id = g.user_id AND e.event_timestamp = g.event_timestamp)
+)"""
+
+_EVENT_FIELDS = (
+    "device, ecommerce, event_name, event_previous_timestamp, event_timestamp, geo, items, traffic_source, "
+    "user_first_touch_timestamp, user_id"
+)
+
+PARSE_EVENT_PAYLOADS_SQL = "WITH " + PARSED_PAYLOADS_CTE + f"""
+SELECT "partition", "offset", {_EVENT_FIELDS} FROM parsed
+"""
+
+DEDUPE_EVENT_PAYLOADS_SQL = "WITH " + PARSED_PAYLOADS_CTE + "\nSELECT * FROM greatest"
+
+PROMOTE_EVENTS_SQL = "WITH " + PARSED_PAYLOADS_CTE + "\nSELECT * FROM promoted"
+
+INSERT_NEW_EVENTS_SQL = "WITH " + PARSED_PAYLOADS_CTE + f"""
+SELECT * FROM site_events
+UNION ALL
+SELECT {_EVENT_FIELDS} FROM parsed p
+WHERE NOT EXISTS (SELECT 1 FROM site_events e WHERE e.user_id = p.user_id AND e.event_timestamp = p.event_timestamp)
+"""
+
+INSERT_NEW_EMAIL_EVENTS_SQL = "WITH " + PARSED_PAYLOADS_CTE + f"""
+SELECT * FROM site_events
+UNION ALL
+SELECT {_EVENT_FIELDS} FROM parsed p
+WHERE p.traffic_source = 'email'
+  AND NOT EXISTS (SELECT 1 FROM site_events e WHERE e.user_id = p.user_id AND e.event_timestamp = p.event_timestamp)
+"""
+
+INSERT_NEW_EVENTS_SCOPED_SQL = "WITH " + PARSED_PAYLOADS_CTE + """
+SELECT * FROM site_events
+UNION ALL
+SELECT * FROM greatest g
+WHERE g.user_id IS NOT NULL AND g.event_timestamp IS NOT NULL
+  AND CAST(make_timestamp(g.event_timestamp) AS DATE) >= DATE '2026-05-25'
+  AND NOT EXISTS (SELECT 1 FROM site_events e WHERE e.user_id = g.user_id AND e.event_timestamp = g.event_timestamp
+                  AND CAST(make_timestamp(e.event_timestamp) AS DATE) >= DATE '2026-05-25')
+"""
