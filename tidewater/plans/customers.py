@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.joins import lookup_join
 from tidewater.plans.events import cart_history
 from tidewater.plans.loads import (
+    PARSED_PAYLOADS_CTE,
     USERS_AFTER_UPDATE_CTE,
     events_after_promotion,
     orders_after_load,
@@ -144,3 +145,23 @@ UNCONVERTED_USERS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + """
 SELECT user_id, email FROM users
 WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM orders WHERE email IS NOT NULL)
 """
+
+CARTS_AFTER_PROMOTION_CTE = """
+carts AS (
+  SELECT user_id, flatten(list(cart)) AS cart_items
+  FROM (SELECT DISTINCT user_id, list_transform(items, lambda x: x.item_id) AS cart
+        FROM promoted WHERE len(items) > 0)
+  GROUP BY user_id
+)"""
+
+ABANDONED_CARTS_SQL = "WITH " + PARSED_PAYLOADS_CTE + "," + USERS_AFTER_UPDATE_CTE + "," + CARTS_AFTER_PROMOTION_CTE + """
+SELECT u.user_id, u.email, c.cart_items
+FROM users u JOIN carts c ON u.user_id = c.user_id
+WHERE u.email IS NOT NULL AND u.email NOT IN (SELECT email FROM orders WHERE email IS NOT NULL)
+"""
+
+CART_DETAILS_SQL = "WITH " + PARSED_PAYLOADS_CTE + "," + CARTS_AFTER_PROMOTION_CTE + """
+SELECT c.user_id, list(struct_pack(item_id := p.item_id, name := p.name, price := p.price)) AS cart_items
+FROM (SELECT user_id, unnest(cart_items) AS item_id FROM carts) c JOIN product_catalog p ON p.item_id = c.item_id
+GROUP BY c.user_id
+"""

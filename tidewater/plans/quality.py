@@ -12,7 +12,7 @@ from tidewater.operators.quality import (
     null_profile,
     repeated_keys,
 )
-from tidewater.plans.loads import dedupe_event_payloads, dedupe_user_updates, event_payloads
+from tidewater.plans.loads import PARSED_PAYLOADS_CTE, dedupe_event_payloads, dedupe_user_updates, event_payloads
 from tidewater.schemas import EVENT_KEY
 from tidewater.session import ShopTables
 
@@ -178,3 +178,14 @@ keys AS (
 SELECT user_id, event_timestamp, count(*) AS num_rows FROM keys
 GROUP BY user_id, event_timestamp HAVING count(*) > 1
 """
+
+VALIDATE_UNIQUE_KEYS_SQL = "WITH " + PARSED_PAYLOADS_CTE + """,
+d AS (SELECT user_id, user_first_touch_timestamp, max(email) AS email, max(updated) AS updated
+      FROM user_updates GROUP BY user_id, user_first_touch_timestamp)
+SELECT 'shop_users' AS subject, (SELECT max(n) <= 1 FROM (SELECT count(*) AS n FROM shop_users GROUP BY user_id)) AS is_unique
+UNION ALL SELECT 'user_updates', (SELECT max(n) <= 1 FROM (SELECT count(*) AS n FROM user_updates GROUP BY user_id))
+UNION ALL SELECT 'site_events', (SELECT max(n) <= 1 FROM (SELECT count(*) AS n FROM site_events GROUP BY user_id, event_timestamp))
+UNION ALL SELECT 'dedupe_user_updates', (SELECT max(n) <= 1 FROM (SELECT count(*) AS n FROM d GROUP BY user_id))
+UNION ALL SELECT 'dedupe_event_payloads',
+  (SELECT max(n) <= 1 FROM (SELECT count(*) AS n FROM greatest GROUP BY user_id, event_timestamp))
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.reshape import grouping_sets_total, label_subtotals, pivot
 from tidewater.plans.events import purchase_events
-from tidewater.plans.loads import USERS_AFTER_UPDATE_CTE, events_after_promotion, orders_after_load, users_after_update
+from tidewater.plans.loads import PARSED_PAYLOADS_CTE, USERS_AFTER_UPDATE_CTE, events_after_promotion, orders_after_load, users_after_update
 from tidewater.schemas import EVENT_NAMES, TRAFFIC_SOURCES, TRANSACTION_ITEM_IDS, USER_QUANTITY_ITEM_IDS
 from tidewater.session import ShopTables
 
@@ -172,16 +172,36 @@ SELECT coalesce(device, 'All devices') AS device, coalesce(traffic_source, 'All
 FROM purchases GROUP BY CUBE (device, traffic_source)
 """
 
-TRANSACTIONS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + """,
+# Order lines of orders with an email, then one row per user and order with item quantities.
+TRANSACTIONS_CTE = """
 lines AS (
   SELECT email, order_id, transaction_timestamp, total_item_quantity, purchase_revenue_in_usd, unique_items,
          unnest(items) AS item
   FROM orders WHERE email IS NOT NULL
-)
-SELECT u.user_id, l.order_id, l.transaction_timestamp, l.total_item_quantity, l.purchase_revenue_in_usd, l.unique_items,
+),
+tx AS (
+  SELECT u.user_id, l.order_id, l.transaction_timestamp, l.total_item_quantity, l.purchase_revenue_in_usd,
+         l.unique_items,
+""" + ",\n".join(
+    f"    CAST(sum(l.item.quantity) FILTER (WHERE l.item.item_id = '{i}') AS BIGINT) AS {i}" for i in TRANSACTION_ITEM_IDS
+) + """
+  FROM lines l JOIN users u ON u.email = l.email
+  GROUP BY u.user_id, l.order_id, l.transaction_timestamp, l.total_item_quantity, l.purchase_revenue_in_usd,
+           l.unique_items
+)"""
+
+TRANSACTIONS_SQL = "WITH " + USERS_AFTER_UPDATE_CTE + "," + TRANSACTIONS_CTE + "\nSELECT * FROM tx"
+
+CLICKPATHS_SQL = "WITH " + PARSED_PAYLOADS_CTE + "," + USERS_AFTER_UPDATE_CTE + "," + TRANSACTIONS_CTE + """,
+counts AS (
+  SELECT user_id,
 """ + ",\n".join(
-    f"  CAST(sum(l.item.quantity) FILTER (WHERE l.item.item_id = '{i}') AS BIGINT) AS {i}" for i in TRANSACTION_ITEM_IDS
+    f'    CAST(sum(CASE WHEN event_name = \'{n}\' THEN 1 END) AS BIGINT) AS "{n}"' for n in EVENT_NAMES
 ) + """
-FROM lines l JOIN users u ON u.email = l.email
-GROUP BY u.user_id, l.order_id, l.transaction_timestamp, l.total_item_quantity, l.purchase_revenue_in_usd, l.unique_items
+  FROM promoted WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT c.user_id AS "user", """ + ", ".join(f'c."{n}"' for n in EVENT_NAMES) + """, t.*
+FROM counts c JOIN tx t ON c.user_id = t.user_id
 """
+
+CLICKPATHS_SINGLE_LOGIN_SQL = "SELECT * FROM (" + CLICKPATHS_SQL + ") WHERE login = 1"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.lakehouse import Lakehouse
 from tidewater.plans.customers import abandoned_carts
 from tidewater.plans.loads import (
+    PARSED_PAYLOADS_CTE,
+    USERS_AFTER_UPDATE_CTE,
     DEFAULT_LOAD_TIME,
     EVENTS_CLEAN,
     EVENTS_RAW,
@@ -92,3 +94,17 @@ def run_raw_to_abandoned_carts(spark: SparkSession, source_dir: str) -> DataFram
     return abandoned_carts(
         spark.table(f"{db}.{USERS}"), spark.table(f"{db}.{ORDERS}"), spark.table(f"{db}.{EVENTS_CLEAN}")
     )
+
+
+# Expected audit rows of the load sequence, as DuckDB SQL used by the tests.
+LOAD_AUDIT_LOG_SQL = "WITH " + PARSED_PAYLOADS_CTE + "," + USERS_AFTER_UPDATE_CTE + """
+SELECT 1 AS seq, 'sales' AS table_name, 'replace' AS operation, (SELECT count(*) FROM order_history) AS rows_written
+UNION ALL SELECT 2, 'users', 'replace', (SELECT count(*) FROM shop_users)
+UNION ALL SELECT 3, 'events_clean', 'replace', (SELECT count(*) FROM site_events)
+UNION ALL SELECT 4, 'events_raw', 'append', (SELECT count(*) FROM kafka_feed)
+UNION ALL SELECT 5, 'users', 'merge',
+  (SELECT count(*) FROM src s WHERE s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM tgt WHERE user_id IS NOT NULL))
+  + (SELECT count(*) FROM tgt t JOIN src s ON t.user_id = s.user_id WHERE t.email IS NULL AND s.email IS NOT NULL)
+UNION ALL SELECT 6, 'events_clean', 'merge', (SELECT count(*) FROM promoted) - (SELECT count(*) FROM site_events)
+UNION ALL SELECT 7, 'sales', 'append', (SELECT count(*) FROM recent_orders)
+"""
