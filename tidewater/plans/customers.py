@@ -74,7 +74,7 @@ def cart_details(carts: DataFrame, lookup: DataFrame, strategy: str = "auto") ->
     return (
         lookup_join(exploded, lookup, "item_id", "inner", strategy)
         .groupBy("user_id")
-        .agg(F.collect_list("item").alias("cart_items"))
+        .agg(F.array_sort(F.collect_list("item")).alias("cart_items"))
     )
 
 
@@ -148,7 +148,7 @@ WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM orders WHERE email I
 
 CARTS_AFTER_PROMOTION_CTE = """
 carts AS (
-  SELECT user_id, flatten(list(cart)) AS cart_items
+  SELECT user_id, list_sort(flatten(list(cart)), 'ASC', 'NULLS LAST') AS cart_items
   FROM (SELECT DISTINCT user_id, list_transform(items, lambda x: x.item_id) AS cart
         FROM promoted WHERE len(items) > 0)
   GROUP BY user_id
@@ -161,7 +161,9 @@ WHERE u.email IS NOT NULL AND u.email NOT IN (SELECT email FROM orders WHERE ema
 """
 
 CART_DETAILS_SQL = "WITH " + PARSED_PAYLOADS_CTE + "," + CARTS_AFTER_PROMOTION_CTE + """
-SELECT c.user_id, list(struct_pack(item_id := p.item_id, name := p.name, price := p.price)) AS cart_items
+SELECT c.user_id,
+       list_sort(list(struct_pack(item_id := p.item_id, name := p.name, price := p.price)), 'ASC', 'NULLS LAST')
+         AS cart_items
 FROM (SELECT user_id, unnest(cart_items) AS item_id FROM carts) c JOIN product_catalog p ON p.item_id = c.item_id
 GROUP BY c.user_id
 """

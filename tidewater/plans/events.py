@@ -141,7 +141,8 @@ def cart_history(events: DataFrame) -> DataFrame:
         .select("user_id", item_ids(F.col("items")).alias("cart"))
         .distinct()
     )
-    return carts.groupBy("user_id").agg(F.flatten(F.collect_list("cart")).alias("cart_items"))
+    # Item order within the concatenation is not meaningful; sorting makes the output repeatable.
+    return carts.groupBy("user_id").agg(F.array_sort(F.flatten(F.collect_list("cart"))).alias("cart_items"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -228,7 +229,7 @@ WHERE item IS NOT NULL AND item.item_revenue_in_usd IS NOT NULL
 """
 
 CART_HISTORY_SQL = """
-SELECT user_id, flatten(list(cart)) AS cart_items
+SELECT user_id, list_sort(flatten(list(cart)), 'ASC', 'NULLS LAST') AS cart_items
 FROM (SELECT DISTINCT user_id, list_transform(items, lambda x: x.item_id) AS cart
       FROM site_events WHERE len(items) > 0)
 GROUP BY user_id
@@ -240,7 +241,8 @@ WITH words AS (
   FROM (SELECT unnest(items) AS item FROM site_events)
   WHERE item IS NOT NULL AND item.item_name IS NOT NULL
 )
-SELECT w[3] AS product, list_sort(list(DISTINCT w[2]) FILTER (WHERE w[2] IS NOT NULL)) AS size_options
+SELECT w[3] AS product,
+       list_sort(list(DISTINCT w[2]) FILTER (WHERE w[2] IS NOT NULL), 'ASC', 'NULLS LAST') AS size_options
 FROM words WHERE list_contains(w, 'Standard')
 GROUP BY w[3]
 """
