@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,12 +24,23 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.load(folder)
 
 
+def _committed_rows(spark: SparkSession, sink: str, schema: T.StructType) -> int:
+    """Rows the sink's metadata log has committed (counted from Parquet footers)."""
+    try:
+        return spark.read.schema(schema).parquet(sink).count()
+    except AnalysisException:
+        return 0
+
+
 def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> int:
     """Append a stream to a Parquet folder until the available input is processed.
 
     The file sink commits each micro-batch in its own metadata log, so a batch
-    replayed after a crash is never visible twice. Returns rows added by this run.
+    replayed after a crash is never visible twice. Returns rows added by this
+    run, as the difference of committed rows before and after.
     """
+    spark = stream.sparkSession
+    before = _committed_rows(spark, sink, stream.schema)
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -36,7 +48,7 @@ def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> int:
         .start(sink)
     )
     query.awaitTermination()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    return _committed_rows(spark, sink, stream.schema) - before
 
 
 def ingest_new_files(lh: Lakehouse, table: str, stream: DataFrame, name: str = "incoming") -> int:
