@@ -96,7 +96,7 @@ def orders_as_export_rows(orders: DataFrame) -> DataFrame:
         "total_item_quantity",
         "purchase_revenue_in_usd",
         "unique_items",
-        F.to_json("items").alias("items"),
+        F.to_json("items", {"ignoreNullFields": "false"}).alias("items"),
     )
 
 
