@@ -22,6 +22,9 @@ def test_failed_overwrite_leaves_old_contents(spark, scratch):
         lh.replace("t", broken)
     assert sorted(r.id for r in lh.read("t").collect()) == [0, 1, 2]
     assert [r.operation for r in lh.audit_log().orderBy("seq").collect()] == ["replace"]
+    lh.replace("t", spark.range(7))
+    assert lh.read("t").count() == 7
+    assert sorted(r.id for r in lh.snapshot("t").collect()) == [0, 1, 2]
 
 
 def test_append_and_audit_rows(spark, scratch):
@@ -55,3 +58,25 @@ def test_published_views_follow_segments(spark, scratch):
     assert lh.publish_views(db) == [f"{db}.t"]
     assert sorted(r.id for r in spark.table(f"{db}.t").collect()) == [0, 1, 2, 100, 101]
     assert sorted(r.id for r in spark.sql(f"SELECT id FROM {db}.t WHERE id > 1").collect()) == [2, 100, 101]
+
+
+def test_failed_append_leaves_no_rows_and_rerun_adds_once(spark, scratch):
+    lh = Lakehouse(spark, scratch)
+    lh.replace("t", spark.range(3))
+    broken = spark.range(10, 20, numPartitions=4).select(
+        F.when(F.col("id") == 19, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id")
+    )
+    with pytest.raises(Exception):
+        lh.append("t", broken)
+    assert lh.read("t").count() == 3
+    lh.append("t", spark.range(10, 19))
+    assert sorted(r.id for r in lh.read("t").collect()) == [0, 1, 2, *range(10, 19)]
+
+
+def test_snapshot_includes_appends_before_the_rewrite(spark, scratch):
+    lh = Lakehouse(spark, scratch)
+    lh.replace("t", spark.range(2))
+    lh.append("t", spark.range(5, 6))
+    lh.replace("t", spark.range(100, 101))
+    assert sorted(r.id for r in lh.snapshot("t").collect()) == [0, 1, 5]
+    assert [r.id for r in lh.read("t").collect()] == [100]

@@ -4,11 +4,11 @@ Plain Parquet has no transaction log, so a table here is a list of folders
 ("segments") under one root folder:
 
 * a full rewrite (replace, or a merge that changes rows) writes a new version
-  folder ``<root>/<table>/v<N>`` and only then makes it current, so a failed
+  folder ``<root>/<table>/v<N>-<id>`` and only then makes it current, so a failed
   write leaves readers on the previous version, and earlier versions stay
   readable as snapshots;
-* an append adds files to the current version folder, or, for a streaming
-  load, adds its sink folder as a further segment;
+* an append writes a new segment folder, and a streaming load adds its sink
+  folder as a segment; a segment belongs to the table once its audit row exists;
 * every write appends one row to the audit log ``<root>/_audit_log``
   (seq, table_name, operation, rows_written, path, written_at), which is also
   where the current segments of each table are read from, so a restarted job
@@ -20,6 +20,7 @@ format.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,7 +41,6 @@ AUDIT_SCHEMA = T.StructType(
 
 # Segment kinds recorded in the audit log.
 VERSION = "version"  # a full copy of the table; starts a new list of segments
-FILES = "files"  # files appended to the current version folder
 SEGMENT = "segment"  # an extra folder that belongs to the table from now on
 
 
@@ -77,7 +77,8 @@ class Lakehouse:
         return sum(1 for r in self._log if r["table_name"] == table and r["kind"] == VERSION) + 1
 
     def version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:04d}"
+        """A new folder for a version; the suffix keeps a retry clear of a failed attempt's leftovers."""
+        return f"{self.root}/{table}/v{version:04d}-{uuid.uuid4().hex[:8]}"
 
     def segment_path(self, table: str, name: str) -> str:
         return f"{self.root}/{table}/{name}"
@@ -88,10 +89,10 @@ class Lakehouse:
         """Folders of the table's full versions, oldest first."""
         return [r["path"] for r in self._log if r["table_name"] == table and r["kind"] == VERSION]
 
-    def segments(self, table: str) -> list[str]:
-        """Folders that make up the table's current contents."""
+    def segments(self, table: str, log: list[dict] | None = None) -> list[str]:
+        """Folders that make up the table's contents (as of the given log prefix)."""
         found: list[str] = []
-        for r in self._log:
+        for r in self._log if log is None else log:
             if r["table_name"] != table:
                 continue
             if r["kind"] == VERSION:
@@ -108,6 +109,9 @@ class Lakehouse:
         parts = self.segments(table)
         if not parts:
             raise KeyError(f"table {table!r} has not been written under {self.root}")
+        return self._union(parts)
+
+    def _union(self, parts: list[str]) -> DataFrame:
         first = self.spark.read.parquet(parts[0])
         columns = first.columns
         out = first
@@ -143,11 +147,12 @@ class Lakehouse:
         return published
 
     def snapshot(self, table: str, versions_back: int = 1) -> DataFrame:
-        """A full version from before the latest rewrites (1 = the one before the current)."""
-        paths = self.versions(table)
-        if len(paths) <= versions_back:
+        """The table as it was before its latest rewrites (1 = just before the current version)."""
+        marks = [i for i, r in enumerate(self._log) if r["table_name"] == table and r["kind"] == VERSION]
+        if len(marks) <= versions_back:
             raise KeyError(f"table {table!r} keeps no version {versions_back} back")
-        return self.spark.read.parquet(paths[-1 - versions_back])
+        parts = self.segments(table, self._log[: marks[-versions_back]])
+        return self._union(parts)
 
     def audit_log(self) -> DataFrame:
         return self.spark.read.parquet(self.audit_path)
@@ -190,15 +195,20 @@ class Lakehouse:
         return rows
 
     def append(self, table: str, df: DataFrame, operation: str = "append", partition_by=None) -> int:
-        """Append ``df`` to the current version folder (creating the table if absent)."""
+        """Append ``df`` to ``table`` (creating the table if absent). Returns rows written.
+
+        The rows go to a new segment folder that becomes part of the table only
+        when its audit row is recorded, so an append that fails at any point,
+        and is run again, never leaves its rows in the table twice.
+        """
         if not self.exists(table):
             path = self.version_path(table, self._next_version(table))
             rows, _ = self._write(df, path, "errorifexists", partition_by)
             self._record(table, operation, rows, path, VERSION)
             return rows
-        path = self.versions(table)[-1]
-        rows, _ = self._write(df, path, "append", partition_by)
-        self._record(table, operation, rows, path, FILES)
+        path = self.segment_path(table, f"a{len(self._log) + 1:05d}-{uuid.uuid4().hex[:8]}")
+        rows, _ = self._write(df, path, "errorifexists", partition_by)
+        self._record(table, operation, rows, path, SEGMENT)
         return rows
 
     def rewrite_merged(self, table: str, merged: DataFrame, action_column: str, counts) -> int:

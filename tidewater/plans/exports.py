@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def quarantine_export(lh: Lakehouse, lines: DataFrame) -> tuple[int, int]:
     Both tables come from one validated, materialised pass over the lines.
     """
     checked = validate_export(lines)
-    staged_path = f"{lh.root}/_staging/export_checked"
+    staged_path = f"{lh.root}/_staging/export_checked-{uuid.uuid4().hex[:8]}"
     checked.write.mode("errorifexists").parquet(staged_path)
     staged = lh.spark.read.parquet(staged_path)
     good = lh.replace("export_orders", staged.where(F.col("reason").isNull()).select("r.*"))
