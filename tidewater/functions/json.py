@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_CORRUPT = "_corrupt_record"
+
+
+def _nulls(schema: T.StructType) -> Column:
+    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
 
 def parse_payload(value: Column, schema: T.StructType) -> Column:
     """Parse UTF-8 JSON bytes (or text) into a struct of the given schema.
@@ -17,15 +25,22 @@ def parse_payload(value: Column, schema: T.StructType) -> Column:
     type (an event time given as text) is NULL while the others keep their values.
     """
     text = value.cast("string")
-    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema)).otherwise(nulls)
+    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema)).otherwise(_nulls(schema))
 
 
-def parsed_columns(value: Column, schema: T.StructType) -> Column:
-    """The parsed payload's fields as columns, via a generator (use in ``select``).
+def with_parsed_columns(df: DataFrame, value: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus the payload fields parsed from ``value``, as in :func:`parse_payload`.
 
-    ``inline`` of a one-element array is a Generate node in the plan, so a
-    later filter on a parsed field stays above it instead of being pushed
-    below, where the optimizer would inline and repeat the JSON parse.
+    Each value is parsed once, in a projection below a generator (``inline``),
+    so later filters on parsed fields cannot be pushed below it and repeat the
+    parse. Spark flags a record whose parse hit any problem; only those rows
+    pay for the extra completeness check, which tells a wrongly typed field
+    (keep the rest) from a broken record (all NULL).
     """
-    return F.inline(F.array(parse_payload(value, schema)))
+    probe = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
+    text = F.col(value).cast("string")
+    staged = df.select(*keep, text.alias("__text"), F.from_json(text, probe).alias("__parsed"))
+    parsed = F.col("__parsed")
+    complete = parsed[_CORRUPT].isNull() | F.json_object_keys(F.col("__text")).isNotNull()
+    fields = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
+    return staged.select(*keep, F.inline(F.array(F.when(complete, fields).otherwise(_nulls(schema)))))

@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import parsed_columns
+from tidewater.functions.json import with_parsed_columns
 from tidewater.functions.time import micros_to_date, millis_to_date
 from tidewater.lakehouse import Lakehouse
 from tidewater.operators.dedupe import greatest_record_per_key, max_per_key
@@ -53,12 +53,12 @@ def raw_events(raw: DataFrame) -> DataFrame:
 
 def parse_event_payloads(raw: DataFrame) -> DataFrame:
     """Partition, offset and the ten event fields parsed from each record's JSON value."""
-    return raw.select("partition", "offset", parsed_columns(F.col("value"), EVENT))
+    return with_parsed_columns(raw, "value", EVENT, keep=["partition", "offset"])
 
 
 def event_payloads(raw: DataFrame) -> DataFrame:
     """The ten event fields of every record, replays included (each value parsed once)."""
-    return raw.select(parsed_columns(F.col("value"), EVENT))
+    return with_parsed_columns(raw, "value", EVENT)
 
 
 def keyed(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from tidewater.functions.json import parsed_columns
+from tidewater.functions.json import with_parsed_columns
 from tidewater.functions.time import micros_to_date, millis_to_date
 from tidewater.plans.loads import orders_after_load
 from tidewater.session import ShopTables
@@ -23,10 +23,9 @@ def feed_arrival_lag(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     median is an approximate percentile (a mergeable sketch, so one busy day is
     still aggregated map-side); maximum and counts are exact.
     """
-    payload_time = raw.select(
-        millis_to_date(F.col("timestamp")).alias("arrival_date"),
-        F.col("timestamp"),
-        parsed_columns(F.col("value"), EVENT_TIME),
+    payload_time = with_parsed_columns(
+        raw.withColumn("arrival_date", millis_to_date(F.col("timestamp"))), "value", EVENT_TIME,
+        keep=["arrival_date", "timestamp"],
     )
     lag = (F.col("timestamp") * F.lit(1000) - F.col("event_timestamp")) / F.lit(MICROS_PER_HOUR)
     return (
