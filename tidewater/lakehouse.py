@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import path_exists
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.IntegerType()),
@@ -52,7 +54,7 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self._log: list[dict] = []
         self._schemas: dict[str, T.StructType] = {}
-        if self._exists(self.audit_path):
+        if path_exists(spark, self.audit_path):
             self._log = [r.asDict() for r in spark.read.parquet(self.audit_path).orderBy("seq").collect()]
 
     # ------------------------------------------------------------ paths
@@ -61,12 +63,6 @@ class Lakehouse:
     def audit_path(self) -> str:
         return f"{self.root}/_audit_log"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
-
     def make_folder(self, path: str) -> None:
         """Create an empty folder (and its parents) on the table's file system."""
         jvm = self.spark.sparkContext._jvm

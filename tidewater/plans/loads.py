@@ -190,12 +190,14 @@ def ingest_raw(lh: Lakehouse, raw: DataFrame, after: date | None = None) -> int:
 def promote(lh: Lakehouse, raw: DataFrame) -> int:
     """Insert unseen, deduplicated events from raw records into the clean events table.
 
-    Payloads without a user or event time are appended to a set-aside folder
-    beside the table for inspection; they are never inserted.
+    Payloads are parsed once into a checkpoint; those without a user or event
+    time are appended to a set-aside folder beside the table for inspection and
+    are never inserted.
     """
-    unkeyed(event_payloads(raw)).write.mode("append").parquet(lh.segment_path(EVENTS_CLEAN, "_set_aside"))
-    fresh = promote_events(lh.read(EVENTS_CLEAN), raw)
-    return lh.append(EVENTS_CLEAN, fresh, operation="merge")
+    payloads = event_payloads(raw).checkpoint(eager=True)
+    unkeyed(payloads).write.mode("append").parquet(lh.segment_path(EVENTS_CLEAN, "_set_aside"))
+    candidates = greatest_record_per_key(keyed(payloads), EVENT_KEY)
+    return lh.append(EVENTS_CLEAN, new_events(lh.read(EVENTS_CLEAN), candidates), operation="merge")
 
 
 def merge_updates(lh: Lakehouse, updates: DataFrame) -> int:

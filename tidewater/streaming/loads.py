@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +10,7 @@ from tidewater.lakehouse import Lakehouse
 from tidewater.plans.loads import EVENTS_CLEAN, EVENTS_RAW, ORDERS, event_payloads, keyed, new_events, raw_events, unkeyed
 from tidewater.operators.dedupe import greatest_record_per_key
 from tidewater.schemas import EVENT_COLUMNS, EVENT_KEY, ORDER, RAW_RECORD
+from tidewater.session import path_exists
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
@@ -26,10 +26,9 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
 
 def _committed_rows(spark: SparkSession, sink: str, schema: T.StructType) -> int:
     """Rows the sink's metadata log has committed (counted from Parquet footers)."""
-    try:
-        return spark.read.schema(schema).parquet(sink).count()
-    except AnalysisException:
+    if not path_exists(spark, sink):
         return 0
+    return spark.read.schema(schema).parquet(sink).count()
 
 
 def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> int:
