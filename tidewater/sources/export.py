@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidewater.schemas import EXPORT_DDL, EXPORT_HEADER
 
 CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": "\\"}
+# Spark's CSV writer trims values unless told not to; exported values must stay as they are.
+WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 EXPORT_FIELDS = [
     "order_id", "email", "transactions_timestamp", "total_item_quantity",
     "purchase_revenue_in_usd", "unique_items", "items",
@@ -105,10 +107,7 @@ def append_export_files(orders: DataFrame, folder: str) -> None:
     (
         orders_as_export_rows(orders)
         .write.mode("append")
-        .option("sep", "|")
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", "\\")
+        .options(header="true", **WRITE_OPTIONS)
         .csv(folder)
     )
 
