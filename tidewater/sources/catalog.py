@@ -35,7 +35,7 @@ def register_location(
     """
     found = spark.read.format(fmt).load(path).schema
     if schema is not None:
-        declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        declared = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
         if _comparable(declared) != _comparable(found):
             raise SchemaConflict(
                 f"declared schema {declared.simpleString()} conflicts with {found.simpleString()} at {path}"

@@ -9,8 +9,9 @@ NULL while the rest of the row stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.schemas import EXPORT_DDL, EXPORT_HEADER
 
@@ -74,18 +75,10 @@ def text_rows(lines: DataFrame) -> DataFrame:
     return data_lines(lines).select(text_fields(F.col("value")).alias("r")).select("r.*")
 
 
-def export_table_schema():
-    from pyspark.sql import types as T
-
-    return T._parse_datatype_string(EXPORT_DDL)
-
-
-def register_export_table(spark, table: str, folder: str):
+def register_export_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """A catalog table over a folder of export text files, read with the export layout."""
-    spark.catalog.createTable(
-        table, path=folder, source="csv", schema=export_table_schema(), sep="|", header="true",
-        quote='"', escape="\\",
-    )
+    schema = T.DataType.fromDDL(EXPORT_DDL)
+    spark.catalog.createTable(table, path=folder, source="csv", schema=schema, header="true", **CSV_OPTIONS)
     return spark.table(table)
 
 
@@ -112,7 +105,7 @@ def append_export_files(orders: DataFrame, folder: str) -> None:
     )
 
 
-def append_and_refresh(spark, table: str, orders: DataFrame, folder: str):
+def append_and_refresh(spark: SparkSession, table: str, orders: DataFrame, folder: str) -> DataFrame:
     """Append orders to an export table's folder, then refresh the table's cached file listing."""
     append_export_files(orders, folder)
     spark.catalog.refreshTable(table)
