@@ -38,3 +38,9 @@ def test_feed_arrival_lag_against_brute_force(spark, sf001):
 def test_daily_revenue_matches_sql(spark, data_root, sf):
     source = str(data_root / sf)
     assert_same(monitoring.run_daily_revenue(spark, source), duck(source), monitoring.DAILY_REVENUE_SQL)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_checkout_funnel_matches_sql(spark, data_root, sf):
+    source = str(data_root / sf)
+    assert_same(monitoring.run_checkout_funnel(spark, source), duck(source), monitoring.CHECKOUT_FUNNEL_SQL)

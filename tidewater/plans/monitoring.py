@@ -64,3 +64,36 @@ SELECT CAST(make_timestamp(transaction_timestamp) AS DATE) AS day, count(*) AS o
 FROM (SELECT * FROM order_history UNION ALL SELECT * FROM recent_orders)
 GROUP BY 1
 """
+
+
+# Steps of the checkout flow, in the order a buyer passes them.
+CHECKOUT_STEPS = ["add_item", "cart", "checkout", "shipping_info", "cc_info", "finalize"]
+
+
+def checkout_funnel(events: DataFrame, steps: list[str] = CHECKOUT_STEPS) -> DataFrame:
+    """Per traffic source: distinct users, and distinct users with an event of each checkout step.
+
+    Distinct (source, user, event name) triples come first, then one row of
+    step flags per (source, user), then sums per source; every shuffle before
+    the last is keyed by user as well, and the last is combined map-side.
+    """
+    seen = events.where(F.col("user_id").isNotNull()).select("traffic_source", "user_id", "event_name").distinct()
+    per_user = seen.groupBy("traffic_source", "user_id").agg(
+        *[F.max(F.when(F.col("event_name") == F.lit(step), 1).otherwise(0)).alias(step) for step in steps]
+    )
+    return per_user.groupBy("traffic_source").agg(
+        F.count(F.lit(1)).alias("users"), *[F.sum(step).cast("bigint").alias(step) for step in steps]
+    )
+
+
+def run_checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checkout_funnel(ShopTables(spark, source_dir).site_events)
+
+
+CHECKOUT_FUNNEL_SQL = """
+SELECT traffic_source, count(DISTINCT user_id) AS users,
+""" + ",\n".join(
+    f"  count(DISTINCT user_id) FILTER (WHERE event_name = '{s}') AS {s}" for s in CHECKOUT_STEPS
+) + """
+FROM site_events WHERE user_id IS NOT NULL GROUP BY traffic_source
+"""
