@@ -169,6 +169,7 @@ class Lakehouse:
         self._log.append(row)
 
     def _write(self, df: DataFrame, path: str, mode: str, partition_by, measures=(), drop=()) -> tuple[int, dict]:
+        """Write ``df`` and return (rows written, observed measures) without a second pass over it."""
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *measures)
         if drop:
@@ -180,7 +181,15 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        got = obs.get
+        try:
+            got = dict(obs.get)
+        except Exception:
+            # An input that turns out empty is planned away together with its
+            # observation; count what was written instead (Parquet footers).
+            written = self.spark.read.schema(observed.schema).parquet(path).count()
+            if written:
+                raise
+            got = {"rows": 0}
         return int(got.get("rows") or 0), got
 
     def replace(self, table: str, df: DataFrame, operation: str = "replace", partition_by=None) -> int:
