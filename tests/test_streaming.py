@@ -84,3 +84,21 @@ def test_stream_promote_over_several_batches(spark, sf0001, scratch):
     keys = ["user_id", "event_timestamp"]
     got = lh.read(EVENTS_CLEAN).select(*keys)
     assert _rows(got) == _rows(history.select(*keys).unionByName(want.select(*keys)))
+
+
+def test_kafka_records_become_the_envelope(spark):
+    from datetime import datetime, timezone
+
+    from tidewater.schemas import RAW_RECORD
+    from tidewater.streaming.loads import kafka_envelope
+
+    # Made-up record in the Kafka source's column types.
+    arrived = datetime(2026, 5, 30, 12, 0, 0, 123000, tzinfo=timezone.utc)
+    kafka = spark.createDataFrame(
+        [(b"u1", b"{}", "clickstream", 1, 42, arrived, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    out = kafka_envelope(kafka)
+    assert out.schema == RAW_RECORD
+    row = out.head()
+    assert row.timestamp == int(arrived.timestamp() * 1000) and row.partition == 1

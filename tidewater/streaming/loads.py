@@ -113,3 +113,32 @@ def stream_promote_events(lh: Lakehouse, records: DataFrame, name: str = "promot
 def raw_record_stream(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Message records arriving as Parquet files, read with the declared envelope schema."""
     return file_stream(spark, folder, RAW_RECORD, pattern)
+
+
+def kafka_envelope(records: DataFrame) -> DataFrame:
+    """Kafka source records in the envelope the loads expect.
+
+    Spark's Kafka source gives ``partition`` as INT and ``timestamp`` as a
+    TIMESTAMP; the raw events table keeps BIGINT partition and epoch
+    milliseconds, as the file dumps do.
+    """
+    return records.select(
+        F.col("key").cast("binary"),
+        F.col("offset").cast("bigint"),
+        F.col("partition").cast("bigint"),
+        F.unix_millis(F.col("timestamp")).alias("timestamp"),
+        F.col("topic").cast("string"),
+        F.col("value").cast("binary"),
+    )
+
+
+def kafka_record_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+    """Message records read from a Kafka topic (needs the Kafka connector on the cluster)."""
+    records = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .load()
+    )
+    return kafka_envelope(records)
