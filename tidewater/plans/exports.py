@@ -147,3 +147,57 @@ USERS_WITH_LOAD_METADATA_SQL = """
 SELECT TIMESTAMPTZ '2026-06-01 00:00:00+00' AS updated, 'users' AS dataset, user_id, user_first_touch_timestamp, email
 FROM shop_users
 """
+
+# Export lines split into fields: a field starting with a double quote runs to the closing quote.
+EXPORT_FIELDS_CTE = """
+export_lines AS (
+  SELECT value,
+         list_transform(regexp_extract_all(value, '(?:^|\\|)("[^"]*"|[^|]*)', 1),
+                        lambda f: CASE WHEN f LIKE '"%"' AND length(f) >= 2 THEN f[2:-2] ELSE f END) AS f
+  FROM order_export
+  WHERE value <> 'order_id|email|transactions_timestamp|total_item_quantity|purchase_revenue_in_usd|unique_items|items'
+    AND value <> ''
+),
+export_text AS (
+  SELECT value, len(f) AS n,
+         nullif(f[1], '') AS order_id, nullif(f[2], '') AS email, nullif(f[3], '') AS transactions_timestamp,
+         nullif(f[4], '') AS total_item_quantity, nullif(f[5], '') AS purchase_revenue_in_usd,
+         nullif(f[6], '') AS unique_items, nullif(f[7], '') AS items
+  FROM export_lines
+),
+export_typed AS (
+  SELECT value, n, TRY_CAST(order_id AS BIGINT) AS order_id, email,
+         TRY_CAST(transactions_timestamp AS BIGINT) AS transactions_timestamp,
+         TRY_CAST(total_item_quantity AS INTEGER) AS total_item_quantity,
+         TRY_CAST(purchase_revenue_in_usd AS DOUBLE) AS purchase_revenue_in_usd,
+         TRY_CAST(unique_items AS INTEGER) AS unique_items, items
+  FROM export_text
+)"""
+
+PARSE_ORDER_EXPORT_SQL = "WITH " + EXPORT_FIELDS_CTE + """
+SELECT order_id, email, transactions_timestamp, total_item_quantity, purchase_revenue_in_usd, unique_items, items
+FROM export_typed
+"""
+
+QUARANTINE_ORDER_EXPORT_SQL = "WITH " + EXPORT_FIELDS_CTE + """
+SELECT value, reason FROM (
+  SELECT value,
+         CASE WHEN n <> 7 THEN 'field_count'
+              WHEN order_id IS NULL OR transactions_timestamp IS NULL OR total_item_quantity IS NULL
+                   OR purchase_revenue_in_usd IS NULL OR unique_items IS NULL THEN 'bad_value' END AS reason
+  FROM export_typed)
+WHERE reason IS NOT NULL
+"""
+
+PURCHASES_FROM_EXPORT_SQL = "WITH " + EXPORT_FIELDS_CTE + """
+SELECT order_id, transactions_timestamp, purchase_revenue_in_usd FROM export_typed
+"""
+
+SALES_DATES_GENERATED_SQL = "WITH " + EXPORT_FIELDS_CTE + """
+SELECT order_id, transactions_timestamp, purchase_revenue_in_usd,
+       CASE WHEN regexp_full_match(transactions_timestamp, '[+-]?[0-9]+')
+            THEN CAST(make_timestamp(CAST(transactions_timestamp AS BIGINT)) AS DATE) END AS date
+FROM export_text
+"""
+
+SALES_ON_DATE_SQL = "SELECT * FROM (" + SALES_DATES_GENERATED_SQL + ") WHERE date = DATE '2026-04-15'"

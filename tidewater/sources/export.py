@@ -76,9 +76,22 @@ def text_rows(lines: DataFrame) -> DataFrame:
 
 
 def register_export_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """A catalog table over a folder of export text files, read with the export layout."""
-    schema = T.DataType.fromDDL(EXPORT_DDL)
-    spark.catalog.createTable(table, path=folder, source="csv", schema=schema, header="true", **CSV_OPTIONS)
+    """Name a folder of export text files as ``table``, read with the export layout.
+
+    The files are registered as a text table ``<table>_lines`` and ``table`` is
+    a view over it that drops header and empty lines wherever they occur (a
+    file need not start with its header) and parses the rest as
+    :func:`parse_order_export` does.
+    """
+    lines = f"{table}_lines"
+    spark.catalog.createTable(lines, path=folder, source="text")
+    options = ", ".join(f"'{k}', '{v}'" for k, v in {**CSV_OPTIONS, "escape": "\\\\"}.items())
+    header = EXPORT_HEADER.replace("'", "\\'")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table} AS "
+        f"SELECT r.* FROM (SELECT from_csv(value, '{EXPORT_DDL}', map({options})) AS r FROM {lines} "
+        f"WHERE value <> '{header}' AND value <> '')"
+    )
     return spark.table(table)
 
 
@@ -108,5 +121,5 @@ def append_export_files(orders: DataFrame, folder: str) -> None:
 def append_and_refresh(spark: SparkSession, table: str, orders: DataFrame, folder: str) -> DataFrame:
     """Append orders to an export table's folder, then refresh the table's cached file listing."""
     append_export_files(orders, folder)
-    spark.catalog.refreshTable(table)
+    spark.catalog.refreshTable(f"{table}_lines")
     return spark.table(table)
