@@ -20,11 +20,22 @@ KEY_ROW_BYTES = 64
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes(text: str) -> int:
+    """A Spark size setting ('10485760', '10MB', '64k', '-1') in bytes."""
+    value = str(text).strip().lower()
+    number = value.rstrip("bkmg")
+    unit = value[len(number):]
+    return int(number) * _UNITS[unit] if unit in _UNITS else int(value)
+
+
 def broadcast_row_limit(spark, row_bytes: int = KEY_ROW_BYTES) -> int:
     """Rows that fit under the session's broadcast threshold (0 when broadcasting is off)."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_BROADCAST_BYTES))
     try:
-        threshold = int(str(raw).lower().rstrip("b"))
+        threshold = _bytes(raw)
     except ValueError:
         threshold = DEFAULT_BROADCAST_BYTES
     return max(threshold, 0) // row_bytes
@@ -51,6 +62,11 @@ def keys_present_in(
     to skip row groups by their statistics: a recent increment then reads only
     the recent part of a large history.
     """
+    return _present_keys(large, small, keys, max_broadcast_rows, range_key)[0]
+
+
+def _present_keys(large, small, keys, max_broadcast_rows, range_key) -> tuple[DataFrame, bool]:
+    """The keys of ``keys_present_in`` and whether their count is proven under the broadcast limit."""
     spark = small.sparkSession
     limit = broadcast_row_limit(spark) if max_broadcast_rows is None else max_broadcast_rows
     wanted = non_null_keys(small, keys).distinct()
@@ -58,14 +74,15 @@ def keys_present_in(
     if range_key is not None:
         measures += [F.min(range_key).alias("lo"), F.max(range_key).alias("hi")]
     stats = wanted.agg(*measures).head()
+    bounded = limit > 0 and stats["n"] <= limit
     candidates = non_null_keys(large, keys)
     if range_key is not None:
         if stats["lo"] is None:
-            return wanted.limit(0)
+            return wanted.limit(0), bounded
         candidates = candidates.where(F.col(range_key).between(stats["lo"], stats["hi"]))
-    if limit > 0 and stats["n"] <= limit:
-        return candidates.join(F.broadcast(wanted), list(keys), "left_semi").distinct()
-    return candidates.distinct().join(wanted, list(keys), "left_semi")
+    if bounded:
+        return candidates.join(F.broadcast(wanted), list(keys), "left_semi").distinct(), True
+    return candidates.distinct().join(wanted, list(keys), "left_semi"), False
 
 
 def anti_join_large(
@@ -82,8 +99,10 @@ def anti_join_large(
     computed once, and a lost executor's part is re-read rather than recomputed.
     """
     small = small.checkpoint(eager=True)
-    present = keys_present_in(large, small, keys, max_broadcast_rows, range_key)
-    return small.join(present, list(keys), "left_anti").select(*small.columns)
+    present, bounded = _present_keys(large, small, keys, max_broadcast_rows, range_key)
+    # The matched keys are a subset of the small side's keys, so their count is bounded too.
+    side = F.broadcast(present) if bounded else present
+    return small.join(side, list(keys), "left_anti").select(*small.columns)
 
 
 def lookup_join(
