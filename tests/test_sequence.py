@@ -32,3 +32,22 @@ def test_load_sequence_audit_and_outputs(spark, sf0001, scratch):
     assert log == expected
     written = clickpaths(lh.read(EVENTS_CLEAN), transactions(lh.read(ORDERS), lh.read(USERS)))
     assert _bag(written) == _bag(run_clickpaths(spark, sf0001))
+
+
+def test_sequence_resumes_after_a_stop(spark, sf0001, scratch):
+    from tidewater.plans import loads
+
+    tables = ShopTables(spark, sf0001)
+    full = Lakehouse(spark, f"{scratch}/full")
+    load_sequence(full, tables)
+    stopped = Lakehouse(spark, f"{scratch}/stopped")
+    loads.load_order_history(stopped, tables)
+    loads.load_user_history(stopped, tables)
+    loads.load_event_history(stopped, tables)
+    loads.ingest_raw(stopped, tables.kafka_feed)
+    resumed = Lakehouse(spark, f"{scratch}/stopped")
+    load_sequence(resumed, tables)
+    load_sequence(resumed, tables)
+    assert _bag(audit_rows(resumed)) == _bag(audit_rows(full))
+    for table in (ORDERS, USERS, EVENTS_CLEAN):
+        assert resumed.read(table).count() == full.read(table).count()

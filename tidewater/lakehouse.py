@@ -150,6 +150,10 @@ class Lakehouse:
         parts = self.segments(table, self._log[: marks[-versions_back]])
         return self._union(parts)
 
+    def writes(self) -> int:
+        """Number of writes recorded in the audit log."""
+        return len(self._log)
+
     def audit_log(self) -> DataFrame:
         return self.spark.read.parquet(self.audit_path)
 

@@ -44,14 +44,23 @@ def load_sequence(
     new_orders_pattern: str | None = NEW_ORDER_FILES,
     loaded_at: datetime = DEFAULT_LOAD_TIME,
 ) -> None:
-    """Run the seven writes of the load sequence into ``lh``."""
-    load_order_history(lh, tables)
-    load_user_history(lh, tables, loaded_at)
-    load_event_history(lh, tables)
-    ingest_raw(lh, tables.kafka_feed)
-    merge_updates(lh, tables.user_updates)
-    promote(lh, lh.read(EVENTS_RAW))
-    ingest_new_orders(lh, new_orders_folder or tables.source_dir, new_orders_pattern)
+    """Run the seven writes of the load sequence into ``lh``, resuming after the last one recorded.
+
+    Each step writes exactly one audit row, so a sequence that stopped midway
+    is resumed by running it again on the same root: steps already in the
+    audit log are skipped, and none is applied twice.
+    """
+    steps = [
+        lambda: load_order_history(lh, tables),
+        lambda: load_user_history(lh, tables, loaded_at),
+        lambda: load_event_history(lh, tables),
+        lambda: ingest_raw(lh, tables.kafka_feed),
+        lambda: merge_updates(lh, tables.user_updates),
+        lambda: promote(lh, lh.read(EVENTS_RAW)),
+        lambda: ingest_new_orders(lh, new_orders_folder or tables.source_dir, new_orders_pattern),
+    ]
+    for step in steps[lh.writes():]:
+        step()
 
 
 def audit_rows(lh: Lakehouse) -> DataFrame:
