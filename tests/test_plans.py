@@ -67,3 +67,13 @@ def test_lookup_join_strategies(spark, strategy, marker):
     joined = lookup_join(facts, lookup, "k", "inner", strategy)
     assert marker in plan_text(joined)
     assert joined.count() == 100
+
+
+def test_payloads_are_parsed_once_per_record(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tidewater.plans.loads import event_payloads
+
+    raw = read_table(spark, sf0001, "kafka_feed")
+    filtered = event_payloads(raw).where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    assert plan_text(filtered).count("from_json(") == 1
