@@ -79,3 +79,20 @@ def test_promotion_rerun_inserts_nothing(spark, sf0001, scratch):
     assert promote(lh, raw) == 0
     assert lh.read(EVENTS_CLEAN).count() == before
     assert [r.rows_written for r in lh.audit_log().orderBy("seq").collect()][-1] == 0
+
+
+def test_time_parts_ignore_the_session_zone(spark):
+    from tidewater.plans.orders import sale_time_parts
+
+    # 02:08 UTC on 8 March 2026 is in the daylight-saving gap of Los Angeles local time.
+    micros = int(datetime(2026, 3, 8, 2, 8, 8, 480404, tzinfo=timezone.utc).timestamp()) * 1_000_000 + 480404
+    orders = spark.createDataFrame([(1, None, micros, None, None, None, None)], ORDER)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = sale_time_parts(orders).head()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.time_string == "02:08:08.480404"
+    assert row.date_string == "March 08, 2026" and str(row.dt) == "2026-03-08"
+    assert (row.minute, row.second, row.dayofweek) == (8, 8, 1)

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tidewater.functions.arrays import any_name_endswith, items_with_id_suffix, truncated_cents_total
 from tidewater.functions.masking import is_member, mask_column
 from tidewater.functions.text import email_domain_label
-from tidewater.functions.time import micros_to_date, micros_to_timestamp, micros_to_utc_wall_clock
+from tidewater.functions.time import micros_to_date, micros_to_timestamp, utc_minute, utc_second, utc_time_string
 from tidewater.session import ShopTables
 
-# Display formats of sale times: 'April 05, 2026' and '14:03:59.123456'.
+# Display format of sale dates: 'April 05, 2026' (times are 'HH:mm:ss.SSSSSS').
 DATE_STRING_FORMAT = "MMMM dd, yyyy"
-TIME_STRING_FORMAT = "HH:mm:ss.SSSSSS"
 
 DEFAULT_READER_GROUP = "pii_readers"
 
@@ -22,19 +21,18 @@ DEFAULT_READER_GROUP = "pii_readers"
 def sale_time_parts(orders: DataFrame) -> DataFrame:
     """Each order's epoch-microsecond time as a timestamp, strings, calendar parts and dates (UTC)."""
     micros = F.col("transaction_timestamp")
-    wall = micros_to_utc_wall_clock(micros)
     day = micros_to_date(micros)
     return orders.select(
         "order_id",
         "transaction_timestamp",
         micros_to_timestamp(micros).alias("ts"),
-        F.date_format(wall, DATE_STRING_FORMAT).alias("date_string"),
-        F.date_format(wall, TIME_STRING_FORMAT).alias("time_string"),
-        F.year(wall).alias("year"),
-        F.month(wall).alias("month"),
-        F.dayofweek(wall).alias("dayofweek"),
-        F.minute(wall).alias("minute"),
-        F.floor(F.second(wall)).cast("int").alias("second"),
+        F.date_format(day, DATE_STRING_FORMAT).alias("date_string"),
+        utc_time_string(micros).alias("time_string"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.dayofweek(day).alias("dayofweek"),
+        utc_minute(micros).alias("minute"),
+        utc_second(micros).alias("second"),
         day.alias("dt"),
         F.date_add(day, 2).alias("plus_two_days"),
     )
