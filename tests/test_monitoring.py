@@ -44,3 +44,26 @@ def test_daily_revenue_matches_sql(spark, data_root, sf):
 def test_checkout_funnel_matches_sql(spark, data_root, sf):
     source = str(data_root / sf)
     assert_same(monitoring.run_checkout_funnel(spark, source), duck(source), monitoring.CHECKOUT_FUNNEL_SQL)
+
+
+def test_late_event_share_against_brute_force(spark, sf001):
+    import datetime as dt
+
+    got = {r.event_date: r for r in monitoring.run_late_event_share(spark, sf001).collect()}
+    want = {}
+    for r in read_table(spark, sf001, "kafka_feed").collect():
+        try:
+            payload = json.loads(bytes(r.value).decode())
+        except ValueError:
+            continue
+        if not isinstance(payload, dict):
+            continue
+        ts, user = payload.get("event_timestamp"), payload.get("user_id")
+        if not isinstance(ts, int) or isinstance(ts, bool) or not isinstance(user, str):
+            continue
+        event_day = dt.date(1970, 1, 1) + dt.timedelta(days=ts // 86_400_000_000)
+        arrival_day = dt.date(1970, 1, 1) + dt.timedelta(days=r.timestamp // 86_400_000)
+        total, late = want.get(event_day, (0, 0))
+        want[event_day] = (total + 1, late + ((arrival_day - event_day).days > 7))
+    assert {d: (r.events, r.late_events) for d, r in got.items()} == want
+    assert all(r.late_share == round(r.late_events / r.events, 4) for r in got.values())

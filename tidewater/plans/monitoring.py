@@ -14,6 +14,7 @@ from tidewater.session import ShopTables
 
 MICROS_PER_HOUR = 3_600_000_000
 EVENT_TIME = T.StructType([T.StructField("event_timestamp", T.LongType())])
+EVENT_KEY_SCHEMA = T.StructType([T.StructField("event_timestamp", T.LongType()), T.StructField("user_id", T.StringType())])
 
 
 def feed_arrival_lag(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -97,3 +98,28 @@ SELECT traffic_source, count(DISTINCT user_id) AS users,
 ) + """
 FROM site_events WHERE user_id IS NOT NULL GROUP BY traffic_source
 """
+
+
+def late_event_share(raw: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per UTC event day: keyed payloads, those arriving more than ``window_days`` days later, and their share.
+
+    A scoped insert only matches and inserts events of recent days, so the
+    late ones are exactly the events it would leave out.
+    """
+    keyed = with_parsed_columns(raw, "value", EVENT_KEY_SCHEMA, keep=["timestamp"]).where(
+        F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    )
+    days = keyed.select(
+        micros_to_date(F.col("event_timestamp")).alias("event_date"),
+        millis_to_date(F.col("timestamp")).alias("arrival_date"),
+    )
+    late = F.datediff("arrival_date", "event_date") > F.lit(window_days)
+    return (
+        days.groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(late, 1)).alias("late_events"))
+        .withColumn("late_share", F.round(F.col("late_events") / F.col("events"), 4))
+    )
+
+
+def run_late_event_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_event_share(ShopTables(spark, source_dir).kafka_feed)
