@@ -11,7 +11,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until the links no longer change: every node links its larger neighbours,
     then its smaller ones, to the smallest node near it. Paths halve each time, so rounds grow with
     the logarithm of the longest path. Neighbours are never gathered: each step is an aggregation
-    and a join whose skewed sides Spark can split. Every round is checkpointed.
+    and a join. Results of both are checkpointed: Spark splits the links of a node that has very
+    many only where a join reads both sides straight from a shuffle.
 
     Links with a null end are left out; a link of a node to itself gives a component of one.
     """
@@ -22,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state != (now := _fingerprint(down)):
         state = now
         near = down.union(down.select("b", "a"))
-        least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        down = near.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = down.groupBy("a").agg(F.min("b").alias("low"))
+        least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).checkpoint()
+        down = near.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct().checkpoint()
+        least = down.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
         down = (
             down.join(least, "a")
             .select(F.explode(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))).alias("link"))
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .checkpoint()
         )
     nodes = down.union(down.select("b", "b")).union(alone.select("a", "a")).toDF("node", "component")
-    return nodes.groupBy("node").agg(F.min("component").alias("component"))
+    return nodes.groupBy("node").agg(F.min("component").alias("component")).checkpoint()
 
 
 def _fingerprint(links: DataFrame) -> tuple:

@@ -256,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
         .checkpoint()
     )
     keys = distinct.select("document", "signature").mapInArrow(_key_rows(distance), "key bigint, document bigint")
-    shared = keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    shared = keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()  # so that the join can split frequent keys
     blocks = F.ceil(F.col("copies") / BLOCK_DOCUMENTS)
     close = (
         keys.join(shared, "key")
@@ -268,7 +268,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
     )
     clusters = connected_components(close)
     sizes = clusters.join(distinct.select(F.col("document").alias("node"), "n_shingles"), "node")
-    sizes = sizes.groupBy("component").agg(F.sum("n_shingles").alias("shingles"))
+    sizes = sizes.groupBy("component").agg(F.sum("n_shingles").alias("shingles")).checkpoint()
     blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES)
     links = (
         texts.join(clusters.join(sizes, "component").withColumnRenamed("node", "document"), "document")
