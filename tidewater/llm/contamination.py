@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from tidewater.llm.batches import map_batches
 from tidewater.llm.fm_index import FmIndex
 from tidewater.llm.repeats import ListColumn, cut_bytes, string_column
 from tidewater.llm.words import ALPHANUMERIC_LOWER, Words, text_slices
@@ -128,13 +129,33 @@ def _hit_rows(phrases: Phrases, text_at: int, names: list[str]):
     return rows
 
 
-def _blocks(benchmark: DataFrame, id_column: str, text_column: str, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The items with an id and a text, collected block by block."""
+def _blocks(benchmark: DataFrame, id_column: str, text_column: str, block_bytes: int) -> Iterator[tuple[list[tuple[str, str]], bool]]:
+    """The items with an id and a text, collected block by block, and whether a block is the last."""
     items = benchmark.select(F.col(id_column).cast("string").alias("item"), F.col(text_column).alias("text")).dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // block_bytes + 1
     for block in range(count):
-        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == block).collect()]
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == block).collect()], block == count - 1
+
+
+def _cut_rows(text_at: int, names: list[str]):
+    """Cuts the passages that `_hit_rows` has marked."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans, pieces = ListColumn(batch.column(len(names) - 2)), []
+            for row, end, data, offsets in text_slices(batch.column(text_at)):
+                words = Words(data, offsets, ALPHANUMERIC_LOWER)
+                base, values = spans.on(words, row, end)
+                edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
+                np.add.at(edges, base[0::2] + values[0::2], 1)
+                np.add.at(edges, base[1::2] + values[1::2], -1)
+                pieces.append(cut_bytes(data, words, np.cumsum(edges)[:-1] > 0))
+            columns = [batch.column(i) for i in range(len(names))]
+            columns[text_at] = string_column(pieces, batch.column(text_at))
+            yield pa.record_batch(columns, names=names)
+
+    return rows
 
 
 def find_benchmark_passages(
@@ -144,6 +165,7 @@ def find_benchmark_passages(
     id_column: str = "item_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    cut: bool = False,
 ) -> DataFrame:
     """`docs` with `n_words`, `hit_spans` and `hit_items` (replacing columns of these names).
 
@@ -153,6 +175,8 @@ def find_benchmark_passages(
 
     Both tables call their text `text_column`. Null and empty texts have no words and no hits. Items
     without an id or without words are left out; several texts may share an item id.
+
+    With `cut`, the texts lose the passages and what separates them from the next word.
     """
     docs = docs.drop("n_words", "hit_spans", "hit_items")
     names = [*(f"c{i}" for i in range(len(docs.columns))), "n_words", "hit_spans", "hit_items"]
@@ -161,37 +185,19 @@ def find_benchmark_passages(
     text_at = docs.columns.index(text_column)
     empty = [F.lit(None).cast(k).alias(n) for n, k in zip(names[-3:], kinds[-3:], strict=True)]
     result = docs.toDF(*names[:-3]).select("*", *empty)
-    for items in _blocks(benchmark, id_column, text_column, block_bytes):
-        phrases = phrases_of(items, window)
-        result = result.mapInArrow(_hit_rows(phrases, text_at, names), schema)
+    for items, last in _blocks(benchmark, id_column, text_column, block_bytes):
+        search = _hit_rows(phrases_of(items, window), text_at, names)
+        if cut and last:
+            cutter = _cut_rows(text_at, names)
+            result = result.transform(map_batches, lambda batches, search=search: cutter(search(batches)), schema)
+        else:
+            result = result.transform(map_batches, search, schema)
     return result.toDF(*docs.columns, *names[-3:])
 
 
-def _cut_rows(text_at: int, names: list[str]):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans, pieces = ListColumn(batch.column(len(names))), []
-            for row, end, data, offsets in text_slices(batch.column(text_at)):
-                words = Words(data, offsets, ALPHANUMERIC_LOWER)
-                base, values = spans.on(words, row, end)
-                edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
-                np.add.at(edges, base[0::2] + values[0::2], 1)
-                np.add.at(edges, base[1::2] + values[1::2], -1)
-                pieces.append(cut_bytes(data, words, np.cumsum(edges)[:-1] > 0))
-            columns = [batch.column(i) for i in range(len(names))]
-            columns[text_at] = string_column(pieces, batch.column(text_at))
-            yield pa.record_batch(columns, names=names)
-
-    return rows
-
-
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
-    """`docs` without the words of benchmark passages and what separates them from the next word; columns unchanged.
+    """`docs` without the words of benchmark passages; columns unchanged.
 
     Texts without a hit stay as they are. Options and odd rows as in `find_benchmark_passages`.
     """
-    found = find_benchmark_passages(docs, benchmark, text_column=text_column, **options)
-    names = [f"c{i}" for i in range(len(docs.columns))]
-    schema = StructType([StructField(n, f.dataType) for n, f in zip(names, docs.schema, strict=True)])
-    rows = found.select(*docs.columns, "hit_spans").toDF(*names, "hit_spans")
-    return rows.mapInArrow(_cut_rows(docs.columns.index(text_column), names), schema).toDF(*docs.columns)
+    return find_benchmark_passages(docs, benchmark, text_column=text_column, cut=True, **options).select(*docs.columns)

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidewater.llm.batches import map_batches
 from tidewater.llm.components import connected_components
 from tidewater.llm.words import SPACED_LOWER, Words, mix, text_slices, window_hashes
 
@@ -247,7 +248,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
     """
     distance = max_distance(percent)
     texts = docs.select(F.col(id_column).cast("bigint").alias("document"), F.col(text_column).alias("text"))
-    sets = texts.mapInArrow(_set_rows, "document bigint, n_shingles bigint, one bigint, two bigint, signature binary").checkpoint()
+    sets = texts.transform(map_batches, _set_rows, "document bigint, n_shingles bigint, one bigint, two bigint, signature binary").checkpoint()
     distinct = (
         sets.where("document is not null and n_shingles > 0")
         .groupBy("one", "two")
@@ -255,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
         .select("one", "two", "first.*")
         .checkpoint()
     )
-    keys = distinct.select("document", "signature").mapInArrow(_key_rows(distance), "key bigint, document bigint")
+    keys = distinct.select("document", "signature").transform(map_batches, _key_rows(distance), "key bigint, document bigint")
     shared = keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()  # so that the join can split frequent keys
     blocks = F.ceil(F.col("copies") / BLOCK_DOCUMENTS)
     close = (
@@ -264,7 +265,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
         .select("key", F.explode(_cells(blocks, F.col("document"))).alias("cell"), "document", "signature")
         .repartition("key", "cell")
         .sortWithinPartitions("key", "cell", "document")
-        .mapInArrow(_close_rows(distance), "a bigint, b bigint")
+        .transform(map_batches, _close_rows(distance), "a bigint, b bigint")
     )
     clusters = connected_components(close)
     sizes = clusters.join(distinct.select(F.col("document").alias("node"), "n_shingles"), "node")
@@ -276,7 +277,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
         .select("component", F.explode(_cells(blocks, F.col("document"))).alias("cell"), "document", "text")
         .repartition("component", "cell")
         .sortWithinPartitions("component", "cell", "document")
-        .mapInArrow(_link_rows(percent), "a bigint, b bigint")
+        .transform(map_batches, _link_rows(percent), "a bigint, b bigint")
     )
     groups = connected_components(links)
     component = F.when(F.col("document").isNotNull(), F.coalesce("component", "node", "document"))

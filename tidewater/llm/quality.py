@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidewater.llm.batches import map_batches
 from tidewater.llm.samples import document_sample
 from tidewater.llm.words import SPACED_LOWER, Words, text_slices
 
@@ -131,7 +132,7 @@ def fit_quality(
 
     def figures(ids: DataFrame) -> np.ndarray:
         texts = document_sample(ids, docs, sample, id_column).select(text_column)
-        return np.array(sorted(r[0] for r in texts.mapInArrow(_figure_rows, "figures array<double>").collect()))
+        return np.array(sorted(r[0] for r in texts.transform(map_batches, _figure_rows, "figures array<double>").collect()))
 
     positive, unlabelled = figures(labels.where(F.col(mark) == 1).select(ident)), figures(docs.select(id_column))
     return fit_positive_unlabelled(positive, unlabelled, min(prior, 0.99)) if len(positive) else None
@@ -157,5 +158,5 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_column: str
     docs = docs.drop("quality")
     names = [*(f"c{i}" for i in range(len(docs.columns))), "quality"]
     schema = StructType([StructField(n, f.dataType) for n, f in zip(names, docs.schema, strict=False)] + [StructField("quality", DoubleType())])
-    rows = docs.toDF(*names[:-1]).mapInArrow(_score_rows(model, docs.columns.index(text_column), names), schema)
+    rows = docs.toDF(*names[:-1]).transform(map_batches, _score_rows(model, docs.columns.index(text_column), names), schema)
     return rows.toDF(*docs.columns, "quality")

@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.llm.batches import map_batches
 from tidewater.llm.words import SPACED, Words, text_slices, window_hashes
 
 WINDOW_WORDS = 20
@@ -219,7 +220,7 @@ def remove_repeated_passages(
     spans = (
         rows.select(ident.alias("document"), names[text_at])
         .where("document is not null")
-        .mapInArrow(_span_rows(window), "seed bigint, span bigint, document bigint, start int")
+        .transform(map_batches, _span_rows(window), "seed bigint, span bigint, document bigint, start int")
         .repartition("seed")  # serves the aggregation and the window function
         .groupBy("seed", "span")
         .agg(earliest)
@@ -230,7 +231,7 @@ def remove_repeated_passages(
     )
     known = rows.join(spans, ident == spans.document, "left").select(*names, "spans")
     windows = (
-        known.mapInArrow(_window_rows(window, id_at, text_at, len(names)), "one bigint, two bigint, document bigint, start int")
+        known.transform(map_batches, _window_rows(window, id_at, text_at, len(names)), "one bigint, two bigint, document bigint, start int")
         .groupBy("one", "two")
         .agg(earliest)
         .groupBy(F.col("at.document").alias("document"))
@@ -241,6 +242,6 @@ def remove_repeated_passages(
     return (
         known.join(windows, ident == windows.document, "left")
         .select(*names, "spans", "windows")
-        .mapInArrow(_cut_rows(window, id_at, text_at, [f.name for f in fields]), StructType(fields))
+        .transform(map_batches, _cut_rows(window, id_at, text_at, [f.name for f in fields]), StructType(fields))
         .toDF(*docs.columns, "n_words", "n_removed")
     )

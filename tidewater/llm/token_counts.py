@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.llm.batches import map_batches
 from tidewater.llm.words import text_slices
 
 #: Distinct pre-tokens whose counts a task remembers; beyond that it starts anew.
@@ -140,4 +141,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
             yield pa.record_batch([*(batch.column(i) for i in range(len(names) - 1)), pa.array(counts, pa.int64())], names=names)
 
     schema = StructType([StructField(n, f.dataType) for n, f in zip(names, docs.schema, strict=False)] + [StructField("n_tokens", LongType())])
-    return docs.toDF(*names[:-1]).mapInArrow(rows, schema).toDF(*docs.columns, "n_tokens")
+    return docs.toDF(*names[:-1]).transform(map_batches, rows, schema).toDF(*docs.columns, "n_tokens")

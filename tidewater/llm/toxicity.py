@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidewater.llm.batches import map_batches
 from tidewater.llm.lexicon import LexiconMatcher, Term
 from tidewater.llm.near_duplicates import shingles, signatures
 from tidewater.llm.samples import document_sample
@@ -161,5 +162,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     docs = docs.drop("toxicity")
     names = [*(f"c{i}" for i in range(len(docs.columns))), "toxicity"]
     schema = StructType([StructField(n, f.dataType) for n, f in zip(names, docs.schema, strict=False)] + [StructField("toxicity", DoubleType())])
-    rows = docs.toDF(*names[:-1]).mapInArrow(_score_rows(model, docs.columns.index(text_column), names), schema)
+    rows = docs.toDF(*names[:-1]).transform(map_batches, _score_rows(model, docs.columns.index(text_column), names), schema)
     return rows.toDF(*docs.columns, "toxicity")

@@ -8,13 +8,12 @@ window of consecutive words, so no Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; bounds the temporary arrays (a longer single text is taken whole).
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _WORD_BASE, _WINDOW_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
@@ -48,21 +47,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64 and their inverses."""
-    both = []
-    for b in (base, pow(base, -1, 2**64)):
-        factors = np.full(size, b, dtype=np.uint64)
-        factors[0] = 1
-        both.append(np.cumprod(factors, dtype=np.uint64))
-    return both[0], both[1]
+    """Powers of an odd base modulo 2**64 and their inverses, `size` of them at least."""
+    if base not in _known_powers or len(_known_powers[base][0]) < size:
+        both = []
+        for b in (base, pow(base, -1, 2**64)):
+            factors = np.full(1 << max(16, size.bit_length()), b, dtype=np.uint64)
+            factors[0] = 1
+            both.append(np.cumprod(factors, dtype=np.uint64))
+        _known_powers[base] = both[0], both[1]
+    return _known_powers[base]
 
 
 def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of values[start:end] for every span, independent of where the span lies."""
-    size = 1 << max(16, int(len(values)).bit_length())
-    powers, inverses = _powers(base, size)
+    powers, inverses = _powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
