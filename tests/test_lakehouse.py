@@ -48,12 +48,8 @@ def test_published_views_follow_segments(spark, scratch):
 
     lh = Lakehouse(spark, f"{scratch}/tables")
     lh.replace("t", spark.range(3))
-    empty_sink = f"{scratch}/tables/t/stream-empty"
-    lh.make_folder(empty_sink)
-    lh.attach_segment("t", empty_sink, "append", 0)
-    extra = f"{scratch}/extra"
-    spark.range(100, 102).write.parquet(extra)
-    lh.attach_segment("t", extra, "append", 2)
+    lh.append("t", spark.range(0))
+    lh.append_batch("t", spark.range(100, 102), "extra", 0)
     db = create_database(spark, f"{scratch}/db")
     assert lh.publish_views(db) == [f"{db}.t"]
     assert sorted(r.id for r in spark.table(f"{db}.t").collect()) == [0, 1, 2, 100, 101]
@@ -80,3 +76,26 @@ def test_snapshot_includes_appends_before_the_rewrite(spark, scratch):
     lh.replace("t", spark.range(100, 101))
     assert sorted(r.id for r in lh.snapshot("t").collect()) == [0, 1, 5]
     assert [r.id for r in lh.read("t").collect()] == [100]
+
+
+def test_empty_table_is_created_filled_emptied_and_dropped(spark, scratch):
+    lh = Lakehouse(spark, scratch)
+    schema = spark.range(1).selectExpr("id", "cast(id as decimal(9,2)) as price", "array('x') as tags").schema
+    lh.create("t", schema)
+    assert lh.read("t").dtypes == [("id", "bigint"), ("price", "decimal(9,2)"), ("tags", "array<string>")]
+    lh.append("t", spark.range(3).selectExpr("id", "cast(1 as decimal(9,2)) as price", "array('x') as tags"))
+    assert lh.read("t").count() == 3
+    lh.create("t", schema)
+    assert lh.read("t").count() == 0 and lh.snapshot("t").count() == 3
+    lh.drop("t")
+    assert not lh.exists("t") and not Lakehouse(spark, scratch).exists("t")
+    with pytest.raises(KeyError):
+        lh.drop("t")
+
+
+def test_batch_is_appended_once(spark, scratch):
+    lh = Lakehouse(spark, scratch)
+    assert [lh.append_batch("t", spark.range(n), "s", n) for n in (3, 2, 3, 0)] == [3, 2, 0, 0]
+    lh.replace("t", lh.read("t"))
+    assert Lakehouse(spark, scratch).append_batch("t", spark.range(3), "s", 3) == 0
+    assert lh.read("t").count() == 5

@@ -51,3 +51,27 @@ def test_sequence_resumes_after_a_stop(spark, sf0001, scratch):
     assert _bag(audit_rows(resumed)) == _bag(audit_rows(full))
     for table in (ORDERS, USERS, EVENTS_CLEAN):
         assert resumed.read(table).count() == full.read(table).count()
+
+
+def test_next_day_loads_exactly_what_is_new(spark, sf0001, scratch):
+    """A second run with new orders, updates and messages; then one without."""
+    day_two = f"{scratch}/day2"
+    tables = ShopTables(spark, sf0001)
+    lh = Lakehouse(spark, f"{scratch}/lake")
+    load_sequence(lh, tables)
+    before = {t: lh.read(t).count() for t in (ORDERS, USERS, EVENTS_CLEAN, "events_raw")}
+    tables.kafka_feed.unionByName(tables.next_feed).write.parquet(f"{day_two}/kafka_feed.parquet")
+    # Made-up new user, beside all updates sent before.
+    new_user = spark.sql("SELECT 'new-user' AS user_id, 1L AS user_first_touch_timestamp, 'n@example.com' AS email, timestamp'2026-06-02' AS updated")
+    tables.user_updates.unionByName(new_user).write.parquet(f"{day_two}/user_updates.parquet")
+    tables.recent_orders.limit(3).write.parquet(f"{day_two}/recent_orders_2.parquet")
+    later = ShopTables(spark, day_two)
+    load_sequence(lh, later)
+    assert lh.read(ORDERS).count() == before[ORDERS] + 3
+    assert lh.read(USERS).count() == before[USERS] + 1
+    assert lh.read("events_raw").count() == before["events_raw"] + tables.next_feed.count()
+    expected = promote_events(tables.site_events, tables.kafka_feed.unionByName(tables.next_feed)).select("user_id", "event_timestamp").distinct().count()
+    assert lh.read(EVENTS_CLEAN).count() == tables.site_events.count() + expected
+    writes = lh.writes()
+    load_sequence(lh, later)
+    assert lh.writes() == writes

@@ -1,5 +1,10 @@
 """Incremental and streaming loads: reruns add nothing, new files load once, restarts resume."""
 
+import os
+import time
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.lakehouse import Lakehouse
@@ -102,3 +107,63 @@ def test_kafka_records_become_the_envelope(spark):
     assert out.schema == RAW_RECORD
     row = out.head()
     assert row.timestamp == int(arrived.timestamp() * 1000) and row.partition == 1
+
+
+def _orders(spark, first, count):
+    """Made-up orders with these ids."""
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in ORDER.fields[1:]]
+    return spark.range(first, first + count).select(F.col("id").alias("order_id"), *nulls).coalesce(1)
+
+
+def test_old_files_and_tables_stored_as_folders_load(spark, scratch):
+    landing, lh = f"{scratch}/landing", Lakehouse(spark, f"{scratch}/lake")
+    _orders(spark, 0, 3).write.parquet(f"{landing}/orders-1.parquet")
+    assert ingest_new_orders(lh, landing, "orders*.parquet") == 3
+    _orders(spark, 10, 7).write.parquet(f"{landing}/orders-2.parquet")
+    long_ago = time.time() - 40 * 86_400
+    for file in Path(landing, "orders-2.parquet").iterdir():
+        os.utime(file, (long_ago, long_ago))
+    assert ingest_new_orders(lh, landing, "orders*.parquet") == 7
+    assert lh.read(ORDERS).count() == 10
+
+
+def test_rerun_after_a_rewrite_repeats_nothing(spark, scratch):
+    landing, lh = f"{scratch}/landing", Lakehouse(spark, f"{scratch}/lake")
+    _orders(spark, 0, 4).write.parquet(f"{landing}/a")
+    ingest_new_orders(lh, landing, "*")
+    lh.replace(ORDERS, lh.read(ORDERS))
+    assert ingest_new_orders(lh, landing, "*") == 0
+    assert lh.read(ORDERS).count() == 4
+
+
+def _messages(spark, offset, users):
+    """Made-up message records, one event for each user."""
+    rows = [(u.encode(), offset + i, 0, 1_780_000_000_000, "clickstream", f'{{"user_id":"{u}","event_timestamp":{i}}}'.encode()) for i, u in enumerate(users)]
+    return spark.createDataFrame(rows, RAW_RECORD_DDL).coalesce(1)
+
+
+RAW_RECORD_DDL = "key binary, offset bigint, partition bigint, timestamp bigint, topic string, value binary"
+
+
+@pytest.mark.parametrize("stop", ["before the stream's commit", "before the audit row"])
+def test_promotion_survives_a_stop_on_a_later_run(spark, sf0001, scratch, monkeypatch, stop):
+    landing, lh = f"{scratch}/landing", Lakehouse(spark, f"{scratch}/lake")
+    lh.replace(EVENTS_CLEAN, read_table(spark, sf0001, "site_events").limit(0))
+    _messages(spark, 0, "ab").write.parquet(f"{landing}/1")
+    assert stream_promote_events(lh, raw_record_stream(spark, landing, "*")) == 2
+    _messages(spark, 10, "acd").write.parquet(f"{landing}/2")
+    if stop == "before the audit row":
+        with monkeypatch.context() as patch:
+            patch.setattr(lh, "_record", lambda *_: 1 / 0)
+            with pytest.raises(Exception):
+                stream_promote_events(lh, raw_record_stream(spark, landing, "*"))
+    else:
+        stream_promote_events(lh, raw_record_stream(spark, landing, "*"))
+        commits = Path(lh.segment_path(EVENTS_CLEAN, "_checkpoint-promote"), "commits")
+        for file in ("1", ".1.crc"):
+            (commits / file).unlink(missing_ok=True)
+    again = Lakehouse(spark, f"{scratch}/lake")
+    stream_promote_events(again, raw_record_stream(spark, landing, "*"))
+    assert sorted(r.user_id for r in again.read(EVENTS_CLEAN).collect()) == ["a", "b", "c", "d"]
+    added = again.audit_log().where("operation = 'merge'").agg(F.sum("rows_written")).first()[0]
+    assert added == 4

@@ -7,8 +7,8 @@ Plain Parquet has no transaction log, so a table here is a list of folders
   folder ``<root>/<table>/v<N>-<id>`` and only then makes it current, so a failed
   write leaves readers on the previous version, and earlier versions stay
   readable as snapshots;
-* an append writes a new segment folder, and a streaming load adds its sink
-  folder as a segment; a segment belongs to the table once its audit row exists;
+* an append, and each micro-batch of a streaming load, writes a new segment
+  folder; a segment belongs to the table once its audit row exists;
 * every write appends one row to the audit log ``<root>/_audit_log``
   (seq, table_name, operation, rows_written, path, written_at), which is also
   where the current segments of each table are read from, so a restarted job
@@ -44,6 +44,7 @@ AUDIT_SCHEMA = T.StructType(
 # Segment kinds recorded in the audit log.
 VERSION = "version"  # a full copy of the table; starts a new list of segments
 SEGMENT = "segment"  # an extra folder that belongs to the table from now on
+DROPPED = "dropped"  # the table has no contents until it is created anew
 
 
 class Lakehouse:
@@ -63,12 +64,6 @@ class Lakehouse:
     def audit_path(self) -> str:
         return f"{self.root}/_audit_log"
 
-    def make_folder(self, path: str) -> None:
-        """Create an empty folder (and its parents) on the table's file system."""
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
-
     def _next_version(self, table: str) -> int:
         return sum(1 for r in self._log if r["table_name"] == table and r["kind"] == VERSION) + 1
 
@@ -93,6 +88,8 @@ class Lakehouse:
                 continue
             if r["kind"] == VERSION:
                 found = [r["path"]]
+            elif r["kind"] == DROPPED:
+                found = []
             elif r["kind"] == SEGMENT and r["path"] not in found:
                 found.append(r["path"])
         return found
@@ -107,6 +104,15 @@ class Lakehouse:
             raise KeyError(f"table {table!r} has not been written under {self.root}")
         return self._union(parts)
 
+    def read_appended(self, table: str, after: int) -> DataFrame | None:
+        """What was written to the table after the audit row of that number; None if nothing was."""
+        parts = [r["path"] for r in self._log if r["seq"] > after and r["path"] in self.segments(table)]
+        return self._union(parts) if parts else None
+
+    def last_write(self, table: str, operation: str) -> int:
+        """Number of the table's latest audit row of this operation, 0 without one."""
+        return max((r["seq"] for r in self._log if (r["table_name"], r["operation"]) == (table, operation)), default=0)
+
     def _union(self, parts: list[str]) -> DataFrame:
         first = self.spark.read.parquet(parts[0])
         columns = first.columns
@@ -203,9 +209,37 @@ class Lakehouse:
         self._record(table, operation, rows, path, VERSION)
         return rows
 
-    def append(self, table: str, df: DataFrame, operation: str = "append", partition_by=None) -> int:
+    def create(self, table: str, schema: T.StructType) -> None:
+        """Make ``table`` an empty table with these columns, whatever it held before."""
+        self.replace(table, self.spark.createDataFrame([], schema), operation="create")
+
+    def drop(self, table: str) -> None:
+        """Take ``table`` out of use. Its earlier versions stay readable as snapshots once it is created anew."""
+        if not self.exists(table):
+            raise KeyError(f"table {table!r} has not been written under {self.root}")
+        self._record(table, "drop", 0, self.segment_path(table, ""), DROPPED)
+
+    def append_batch(self, table: str, df: DataFrame, stream: str, batch: int, operation: str = "append") -> int:
+        """Append a stream's micro-batch exactly once. Returns rows added.
+
+        The batch becomes part of the table with its audit row. A batch that is run again
+        after its row was recorded adds nothing; one that stopped before that is written anew,
+        and what the first attempt left behind never belongs to the table.
+        """
+        folder = self.segment_path(table, f"stream-{stream}/batch-{batch:08d}-")
+        if any(r["path"].startswith(folder) for r in self._log):
+            return 0
+        path = folder + uuid.uuid4().hex[:8]
+        rows, _ = self._write(df, path, "errorifexists", None)
+        if rows:
+            self._record(table, operation, rows, path, SEGMENT if self.exists(table) else VERSION)
+        return rows
+
+    def append(self, table: str, df: DataFrame, operation: str = "append", partition_by=None, skip_empty: bool = False) -> int:
         """Append ``df`` to ``table`` (creating the table if absent). Returns rows written.
 
+        With ``skip_empty``, appending no rows to an existing table leaves no trace.
+
         The rows go to a new segment folder that becomes part of the table only
         when its audit row is recorded, so an append that fails at any point,
         and is run again, never leaves its rows in the table twice.
@@ -217,17 +251,18 @@ class Lakehouse:
             return rows
         path = self.segment_path(table, f"a{len(self._log) + 1:05d}-{uuid.uuid4().hex[:8]}")
         rows, _ = self._write(df, path, "errorifexists", partition_by)
-        self._record(table, operation, rows, path, SEGMENT)
+        if rows or not skip_empty:
+            self._record(table, operation, rows, path, SEGMENT)
         return rows
 
-    def rewrite_merged(self, table: str, merged: DataFrame, action_column: str, counts) -> int:
-        """Write a merge result as a new version; the audit row counts inserted plus updated rows."""
+    def rewrite_merged(self, table: str, merged: DataFrame, action_column: str, counts, skip_unchanged: bool = False) -> int:
+        """Write a merge result as a new version; the audit row counts inserted plus updated rows.
+
+        With ``skip_unchanged``, a merge that inserts and updates nothing leaves the table as it is.
+        """
         path = self.version_path(table, self._next_version(table))
         _, got = self._write(merged, path, "errorifexists", None, counts, [action_column])
         changed = int(got.get("inserted") or 0) + int(got.get("updated") or 0)
-        self._record(table, "merge", changed, path, VERSION)
+        if changed or not skip_unchanged:
+            self._record(table, "merge", changed, path, VERSION)
         return changed
-
-    def attach_segment(self, table: str, path: str, operation: str, rows: int) -> None:
-        """Make a folder written elsewhere (a streaming sink) part of the table."""
-        self._record(table, operation, rows, path, SEGMENT)

@@ -28,6 +28,7 @@ DEFAULT_SCOPE_DAYS = 7
 
 # Table names of the load sequence.
 ORDERS, USERS, EVENTS_CLEAN, EVENTS_RAW, PRODUCTS = "sales", "users", "events_clean", "events_raw", "products"
+EVENTS_SET_ASIDE = "events_set_aside"  # streamed payloads without a user or event time
 
 
 # ---------------------------------------------------------------- builders
@@ -187,6 +188,14 @@ def ingest_raw(lh: Lakehouse, raw: DataFrame, after: date | None = None) -> int:
     return lh.append(EVENTS_RAW, rows)
 
 
+def ingest_unseen_raw(lh: Lakehouse, raw: DataFrame) -> int:
+    """Append the messages whose topic, partition and offset the raw events table lacks."""
+    message = ["topic", "partition", "offset"]
+    if lh.exists(EVENTS_RAW):
+        raw = raw.join(lh.read(EVENTS_RAW).select(*message), message, "left_anti").select(*raw.columns)
+    return lh.append(EVENTS_RAW, raw_events(raw), skip_empty=True)
+
+
 def promote(lh: Lakehouse, raw: DataFrame) -> int:
     """Insert unseen, deduplicated events from raw records into the clean events table.
 
@@ -200,9 +209,9 @@ def promote(lh: Lakehouse, raw: DataFrame) -> int:
     return lh.append(EVENTS_CLEAN, new_events(lh.read(EVENTS_CLEAN), candidates), operation="merge")
 
 
-def merge_updates(lh: Lakehouse, updates: DataFrame) -> int:
+def merge_updates(lh: Lakehouse, updates: DataFrame, skip_unchanged: bool = False) -> int:
     merged = update_users(lh.read(USERS), updates)
-    return lh.rewrite_merged(USERS, merged, ACTION, merge_counts(merged))
+    return lh.rewrite_merged(USERS, merged, ACTION, merge_counts(merged), skip_unchanged)
 
 
 def run_load_order_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tidewater.plans.loads import (
     EVENTS_RAW,
     ORDERS,
     USERS,
-    ingest_raw,
+    ingest_unseen_raw,
     load_event_history,
     load_order_history,
     load_user_history,
@@ -44,23 +44,24 @@ def load_sequence(
     new_orders_pattern: str | None = NEW_ORDER_FILES,
     loaded_at: datetime = DEFAULT_LOAD_TIME,
 ) -> None:
-    """Run the seven writes of the load sequence into ``lh``, resuming after the last one recorded.
+    """Load what ``lh`` does not hold yet: the histories once, then new messages, user updates, events and orders.
 
-    Each step writes exactly one audit row, so a sequence that stopped midway
-    is resumed by running it again on the same root: steps already in the
-    audit log are skipped, and none is applied twice.
+    Run it again whenever data has arrived, or after a stop. Every step leaves
+    out what was loaded before, and one that has nothing to do writes no audit
+    row, so a first run records seven writes, however often it was resumed.
     """
-    steps = [
-        lambda: load_order_history(lh, tables),
-        lambda: load_user_history(lh, tables, loaded_at),
-        lambda: load_event_history(lh, tables),
-        lambda: ingest_raw(lh, tables.kafka_feed),
-        lambda: merge_updates(lh, tables.user_updates),
-        lambda: promote(lh, lh.read(EVENTS_RAW)),
-        lambda: ingest_new_orders(lh, new_orders_folder or tables.source_dir, new_orders_pattern),
-    ]
-    for step in steps[lh.writes():]:
-        step()
+    if not lh.exists(ORDERS):
+        load_order_history(lh, tables)
+    if not lh.exists(USERS):
+        load_user_history(lh, tables, loaded_at)
+    if not lh.exists(EVENTS_CLEAN):
+        load_event_history(lh, tables)
+    ingest_unseen_raw(lh, tables.kafka_feed)
+    merge_updates(lh, tables.user_updates, skip_unchanged=True)
+    landed = lh.read_appended(EVENTS_RAW, after=lh.last_write(EVENTS_CLEAN, "merge"))
+    if landed is not None:
+        promote(lh, landed)
+    ingest_new_orders(lh, new_orders_folder or tables.source_dir, new_orders_pattern)
 
 
 def audit_rows(lh: Lakehouse) -> DataFrame:

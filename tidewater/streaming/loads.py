@@ -2,63 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.lakehouse import Lakehouse
-from tidewater.plans.loads import EVENTS_CLEAN, EVENTS_RAW, ORDERS, event_payloads, keyed, new_events, raw_events, unkeyed
+from tidewater.plans.loads import EVENTS_CLEAN, EVENTS_RAW, EVENTS_SET_ASIDE, ORDERS, event_payloads, keyed, new_events, raw_events, unkeyed
 from tidewater.operators.dedupe import greatest_record_per_key
-from tidewater.schemas import EVENT_COLUMNS, EVENT_KEY, ORDER, RAW_RECORD
-from tidewater.session import path_exists
+from tidewater.schemas import EVENT_KEY, ORDER, RAW_RECORD
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files in ``folder`` (optionally only names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(schema).format(fmt)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+    """New files in ``folder`` as a stream, or in the files and folders there whose names match ``pattern``.
+
+    Files load whatever their age: copies often keep the times of their originals, and Spark
+    would skip those a week older than the newest file.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
-
-
-def _committed_rows(spark: SparkSession, sink: str, schema: T.StructType) -> int:
-    """Rows the sink's metadata log has committed (counted from Parquet footers)."""
-    if not path_exists(spark, sink):
-        return 0
-    return spark.read.schema(schema).parquet(sink).count()
+    return reader.load(f"{folder}/{pattern}" if pattern else folder)
 
 
-def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> int:
-    """Append a stream to a Parquet folder until the available input is processed.
-
-    The file sink commits each micro-batch in its own metadata log, so a batch
-    replayed after a crash is never visible twice. Returns rows added by this
-    run, as the difference of committed rows before and after.
-    """
-    spark = stream.sparkSession
-    before = _committed_rows(spark, sink, stream.schema)
+def _run_batches(stream: DataFrame, checkpoint: str, load: Callable[[DataFrame, int], int]) -> int:
+    """Hand the available input to ``load`` in micro-batches; returns the sum of what it returns."""
+    loaded = []
     query = (
-        stream.writeStream.format("parquet")
+        stream.writeStream.foreachBatch(lambda batch, number: loaded.append(load(batch, number)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(sink)
+        .start()
     )
     query.awaitTermination()
-    return _committed_rows(spark, sink, stream.schema) - before
+    return sum(loaded)
 
 
 def ingest_new_files(lh: Lakehouse, table: str, stream: DataFrame, name: str = "incoming") -> int:
-    """Load files of ``stream`` not loaded before into ``table``; a rerun adds nothing.
+    """Load files of ``stream`` not loaded before into ``table``; a rerun adds nothing. Returns rows added.
 
     Files are tracked by the stream's checkpoint, not rows, so repeated rows in
-    new files are kept. The sink folder becomes a segment of the table.
+    new files are kept. Each micro-batch is a segment of its own, recorded once.
     """
-    sink = lh.segment_path(table, f"stream-{name}")
-    rows = _run_to_sink(stream, sink, lh.segment_path(table, f"_checkpoint-{name}"))
-    lh.attach_segment(table, sink, "append", rows)
+    rows = _run_batches(
+        stream, lh.segment_path(table, f"_checkpoint-{name}"), lambda batch, number: lh.append_batch(table, batch, name, number)
+    )
+    if not lh.exists(table):
+        lh.create(table, stream.schema)
     return rows
 
 
@@ -73,41 +65,21 @@ def stream_raw_events(lh: Lakehouse, records: DataFrame) -> int:
 
 
 def stream_promote_events(lh: Lakehouse, records: DataFrame, name: str = "promote") -> int:
-    """Promote a stream of raw records into the clean events table, exactly once.
-
-    Each micro-batch is parsed, payloads without a key are written to a
-    set-aside table, the rest deduplicated and anti-joined against the table as
-    it stood before the batch, and the new rows written to the batch's own
-    folder (``batch_id=<n>``). A batch replayed after a crash overwrites its own
-    folder and is matched only against earlier batches, so it inserts the same
-    rows again rather than twice.
+    """Promote a stream of raw records into the clean events table, exactly once. Returns rows inserted.
+
+    Each micro-batch is parsed, payloads without a key go to a set-aside table,
+    and the rest is deduplicated and matched against the clean events table.
+    That holds recorded batches only, so a batch that is run again after a stop is
+    never matched against its own first attempt.
     """
-    spark = lh.spark
-    base = lh.read(EVENTS_CLEAN)
-    inserts = lh.segment_path(EVENTS_CLEAN, f"stream-{name}")
-    aside = lh.segment_path(EVENTS_CLEAN, f"set-aside-{name}")
-    insert_schema = T.StructType(base.schema.fields + [T.StructField("batch_id", T.LongType())])
-    lh.make_folder(inserts)
-
-    def promote_batch(batch: DataFrame, batch_id: int) -> None:
+
+    def promote_batch(batch: DataFrame, number: int) -> int:
         payloads = event_payloads(batch)
-        unkeyed(payloads).write.mode("overwrite").parquet(f"{aside}/batch_id={batch_id}")
-        earlier = spark.read.schema(insert_schema).parquet(inserts).where(F.col("batch_id") < batch_id).select(*EVENT_COLUMNS)
-        target = base.unionByName(earlier)
-        fresh = new_events(target, greatest_record_per_key(keyed(payloads), EVENT_KEY))
-        fresh.write.mode("overwrite").parquet(f"{inserts}/batch_id={batch_id}")
+        lh.append_batch(EVENTS_SET_ASIDE, unkeyed(payloads), name, number)
+        fresh = new_events(lh.read(EVENTS_CLEAN), greatest_record_per_key(keyed(payloads), EVENT_KEY))
+        return lh.append_batch(EVENTS_CLEAN, fresh, name, number, "merge")
 
-    checkpoint = lh.segment_path(EVENTS_CLEAN, f"_checkpoint-{name}")
-    query = (
-        records.writeStream.foreachBatch(promote_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    rows = spark.read.schema(insert_schema).parquet(inserts).count()
-    lh.attach_segment(EVENTS_CLEAN, inserts, "merge", rows)
-    return rows
+    return _run_batches(records, lh.segment_path(EVENTS_CLEAN, f"_checkpoint-{name}"), promote_batch)
 
 
 def raw_record_stream(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
