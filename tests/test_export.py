@@ -47,3 +47,25 @@ def test_text_fields_and_generated_date(spark):
     got = {r.order_id: r.d for r in rows}
     assert str(got["1"]) == "2026-05-31"
     assert got["3"] is None
+
+
+def test_quotes_end_fields_and_numbers_are_plain(spark):
+    # Made-up lines: a backslash before a closing quote, and numbers that only a lenient parser takes.
+    lines = ['1|"a\\"|17|1|2.5|1|[]', "2|b|17|1|12.5d|1|[]", "3|c|17|1|NaN|1|[]", "4|d|17|1|1.25E3|1|[]"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    rows = {r.order_id: r for r in parse_order_export(df).collect()}
+    assert (rows[1].email, rows[1].transactions_timestamp, rows[1]["items"]) == ("a\\", 17, "[]")
+    assert [rows[i].purchase_revenue_in_usd for i in (1, 2, 3, 4)] == [2.5, None, None, 1250.0]
+    assert {r.value[0]: r.reason for r in validate_export(df).collect()} == {"1": None, "2": "bad_value", "3": "bad_value", "4": None}
+
+
+def test_appended_files_keep_the_form_of_the_export(spark, scratch):
+    from tidewater.schemas import ORDER
+    from tidewater.sources.export import append_export_files
+
+    # A made-up order with one item.
+    item = dict.fromkeys(ORDER["items"].dataType.elementType.names) | {"item_id": "M", "quantity": 1}
+    order = dict.fromkeys(ORDER.names) | {"order_id": 1, "email": "a@x.example", "items": [item]}
+    append_export_files(spark.createDataFrame([order], ORDER), f"{scratch}/out")
+    line = [r.value for r in spark.read.text(f"{scratch}/out").collect() if r.value != EXPORT_HEADER]
+    assert len(line) == 1 and line[0].startswith("1|a@x.example|") and '|[{"' in line[0] and "\\" not in line[0]

@@ -32,5 +32,4 @@ def test_raw_text_and_csv_readers(spark, scratch):
     _write(f"{scratch}/export/part.txt", b'order_id|email\n1|"a, b"\n')
     assert [r.value for r in read_lines(spark, f"{scratch}/export").collect()] == ["order_id|email", '1|"a, b"']
     raw = read_csv_raw(spark, f"{scratch}/export").collect()
-    # Without options the first line fixes the column count (one here), so the text after a comma is not kept.
-    assert [tuple(r) for r in raw] == [("order_id|email",), ('1|"a',)]
+    assert [tuple(r) for r in raw] == [("order_id|email", None), ('1|"a', ' b"')]

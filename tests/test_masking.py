@@ -34,3 +34,11 @@ def test_masked_rows(spark, sf001):
     assert run_masked_sales_rows(spark, sf001, principal=MEMBER).count() == orders.count()
     hidden = run_masked_sales_rows(spark, sf001, principal="nobody@example")
     assert hidden.count() == orders.where(F.col("email").isNull()).count()
+
+
+def test_numbers_show_as_plain_decimals(spark):
+    from tidewater.functions.masking import plain_number
+
+    numbers = {12345678.0: "12345678.0", 0.0001: "0.0001", 19.99: "19.99", 5.0: "5.0", 123456789.25: "123456789.25", -0.00025: "-0.00025", None: None}
+    rows = spark.createDataFrame([(n,) for n in numbers], "n double").select("n", plain_number(F.col("n")).alias("text")).collect()
+    assert {r.n: r.text for r in rows} == numbers

@@ -12,7 +12,7 @@ from tidewater.session import read_table
 def test_feed_arrival_lag_against_brute_force(spark, sf001):
     got = {r.arrival_date: r for r in monitoring.run_feed_arrival_lag(spark, sf001).collect()}
     by_day = {}
-    for r in read_table(spark, sf001, "kafka_feed").collect():
+    for r in read_table(spark, sf001, "kafka_feed").dropDuplicates(["topic", "partition", "offset"]).collect():
         day = r.timestamp // 86_400_000
         try:
             ts = json.loads(bytes(r.value).decode())["event_timestamp"]
@@ -51,7 +51,7 @@ def test_late_event_share_against_brute_force(spark, sf001):
 
     got = {r.event_date: r for r in monitoring.run_late_event_share(spark, sf001).collect()}
     want = {}
-    for r in read_table(spark, sf001, "kafka_feed").collect():
+    for r in read_table(spark, sf001, "kafka_feed").dropDuplicates(["topic", "partition", "offset"]).collect():
         try:
             payload = json.loads(bytes(r.value).decode())
         except ValueError:
@@ -67,3 +67,17 @@ def test_late_event_share_against_brute_force(spark, sf001):
         want[event_day] = (total + 1, late + ((arrival_day - event_day).days > 7))
     assert {d: (r.events, r.late_events) for d, r in got.items()} == want
     assert all(r.late_share == round(r.late_events / r.events, 4) for r in got.values())
+
+
+def test_repeated_orders_and_messages_count_once(spark):
+    day = 1_780_000_000_000
+    # Made-up orders and messages, one of each sent twice.
+    orders = spark.createDataFrame([(1, day * 1000, 2, 10.5), (1, day * 1000, 2, 10.5), (2, day * 1000, 1, None)],
+                                   "order_id bigint, transaction_timestamp bigint, total_item_quantity bigint, purchase_revenue_in_usd double")
+    row = monitoring.daily_revenue(orders).first()
+    assert (row.orders, row["items"], row.revenue) == (2, 3, 10.5)
+    value = f'{{"user_id":"u","event_timestamp":{day * 1000}}}'.encode()
+    feed = spark.createDataFrame([("t", 0, 5, day, value), ("t", 0, 5, day, value), ("t", 1, 5, day, value)],
+                                 "topic string, partition bigint, offset bigint, timestamp bigint, value binary")
+    assert monitoring.feed_arrival_lag(feed).first().records == 2
+    assert monitoring.late_event_share(feed).first().events == 2

@@ -8,39 +8,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
-
-
 def _nulls(schema: T.StructType) -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def parse_payload(value: Column, schema: T.StructType) -> Column:
-    """Parse UTF-8 JSON bytes (or text) into a struct of the given schema.
+def _untyped_text(kind: T.DataType) -> T.DataType:
+    """The same type with VARIANT for text: read as text, numbers and objects would turn into their JSON."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _untyped_text(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_untyped_text(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
 
-    Only a complete JSON object is parsed: anything else (truncated text,
-    ``[...]``, a bare value) gives a struct of NULLs, since Spark's parser
-    would otherwise keep the fields it read before the point of failure.
-    Inside a valid object, a field that is absent, JSON null or of the wrong
-    type (an event time given as text) is NULL while the others keep their values.
-    """
-    text = value.cast("string")
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema)).otherwise(_nulls(schema))
+
+def _text_only(value: Column, kind: T.DataType) -> Column:
+    """``value``, read by :func:`_untyped_text`, as ``kind``, with NULL for text fields that held anything but text."""
+    if isinstance(kind, T.StructType):
+        fields = F.struct(*[_text_only(value[f.name], f.dataType).alias(f.name) for f in kind.fields])
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _text_only(item, kind.elementType))
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return value
+
+
+def _is_one_object(text: Column) -> Column:
+    """Whether the text is one complete JSON object with nothing behind it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.ltrim(text).startswith("{") & alone, F.lit(False))
 
 
 def with_parsed_columns(df: DataFrame, value: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` columns plus the payload fields parsed from ``value``, as in :func:`parse_payload`.
+    """``keep`` columns plus the fields of the JSON payload (UTF-8 bytes or text) in ``value``.
+
+    Only one complete JSON object is parsed: anything else (truncated text, text behind the
+    object, ``[...]``, a bare value) gives NULL in every field. Inside a valid object, a field that
+    is absent, JSON null or of the wrong type (an event time given as text, a user id given as a
+    number) is NULL while the others keep their values.
 
     Each value is parsed once, in a projection below a generator (``inline``),
-    so later filters on parsed fields cannot be pushed below it and repeat the
-    parse. Spark flags a record whose parse hit any problem; only those rows
-    pay for the extra completeness check, which tells a wrongly typed field
-    (keep the rest) from a broken record (all NULL).
+    so later filters on parsed fields cannot be pushed below it and repeat the parse.
     """
-    probe = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     text = F.col(value).cast("string")
-    staged = df.select(*keep, text.alias("__text"), F.from_json(text, probe).alias("__parsed"))
-    parsed = F.col("__parsed")
-    complete = parsed[_CORRUPT].isNull() | F.json_object_keys(F.col("__text")).isNotNull()
-    fields = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
-    return staged.select(*keep, F.inline(F.array(F.when(complete, fields).otherwise(_nulls(schema)))))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    staged = df.select(*keep, text.alias("__text"), F.from_json(text, _untyped_text(schema), strict).alias("__parsed"))
+    fields = F.struct(*[_text_only(F.col("__parsed")[f.name], f.dataType).alias(f.name) for f in schema.fields])
+    return staged.select(*keep, F.inline(F.array(F.when(_is_one_object(F.col("__text")), fields).otherwise(_nulls(schema)))))

@@ -26,3 +26,10 @@ def is_member(group_members: DataFrame, principal: str | None, group: str) -> bo
 def mask_column(value: Column, member: bool) -> Column:
     """The value as text for members, 'REDACTED' for everyone else."""
     return value.cast("string") if member else F.lit(REDACTED)
+
+
+def plain_number(value: Column) -> Column:
+    """A double as its shortest decimal text, never in exponent form; whole numbers end in '.0'."""
+    text = value.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38, 18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)

@@ -17,8 +17,3 @@ def email_domain_label(email: Column) -> Column:
 def words(text: Column) -> Column:
     """Split on each single space; two spaces give an empty word."""
     return F.split(text, " ")
-
-
-def double_to_text(value: Column) -> Column:
-    """A double as the shortest text that reads back as the same value ('4848.0', '1044.95')."""
-    return value.cast("string")

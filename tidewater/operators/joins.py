@@ -48,25 +48,13 @@ def non_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).where(cond)
 
 
-def keys_present_in(
-    large: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    max_broadcast_rows: int | None = None,
-    range_key: str | None = None,
-) -> DataFrame:
-    """Distinct keys of ``small`` that also occur in ``large`` (plain equality; NULL never matches).
+def _present_keys(large, small, keys, max_broadcast_rows, range_key) -> tuple[DataFrame, bool]:
+    """Distinct keys of ``small`` that also occur in ``large``, and whether their count is proven under the broadcast limit.
 
-    With ``range_key`` (one of ``keys``), the large side is first limited to
-    the small side's [min, max] of that column, a filter Parquet pushes down
-    to skip row groups by their statistics: a recent increment then reads only
-    the recent part of a large history.
+    Plain equality; NULL never matches. With ``range_key`` (one of ``keys``), the large side is first
+    limited to the small side's [min, max] of that column, a filter Parquet pushes down to skip row
+    groups by their statistics: a recent increment then reads only the recent part of a large history.
     """
-    return _present_keys(large, small, keys, max_broadcast_rows, range_key)[0]
-
-
-def _present_keys(large, small, keys, max_broadcast_rows, range_key) -> tuple[DataFrame, bool]:
-    """The keys of ``keys_present_in`` and whether their count is proven under the broadcast limit."""
     spark = small.sparkSession
     limit = broadcast_row_limit(spark) if max_broadcast_rows is None else max_broadcast_rows
     wanted = non_null_keys(small, keys).distinct()

@@ -17,15 +17,19 @@ EVENT_TIME = T.StructType([T.StructField("event_timestamp", T.LongType())])
 EVENT_KEY_SCHEMA = T.StructType([T.StructField("event_timestamp", T.LongType()), T.StructField("user_id", T.StringType())])
 
 
+# A message may be delivered again; its copies are identical.
+MESSAGE_KEY = ["topic", "partition", "offset"]
+
+
 def feed_arrival_lag(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per arrival day: records, payloads with an event time, and how late they arrived.
+    """Per arrival day: messages, payloads with an event time, and how late they arrived. Redeliveries count once.
 
     Lag is arrival time (epoch ms) minus event time (epoch µs), in hours. The
     median is an approximate percentile (a mergeable sketch, so one busy day is
     still aggregated map-side); maximum and counts are exact.
     """
     payload_time = with_parsed_columns(
-        raw.withColumn("arrival_date", millis_to_date(F.col("timestamp"))), "value", EVENT_TIME,
+        raw.dropDuplicates(MESSAGE_KEY).withColumn("arrival_date", millis_to_date(F.col("timestamp"))), "value", EVENT_TIME,
         keep=["arrival_date", "timestamp"],
     )
     lag = (F.col("timestamp") * F.lit(1000) - F.col("event_timestamp")) / F.lit(MICROS_PER_HOUR)
@@ -43,8 +47,9 @@ def feed_arrival_lag(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
-    """Orders, items and revenue per UTC day of the transaction time."""
-    return orders.groupBy(micros_to_date(F.col("transaction_timestamp")).alias("day")).agg(
+    """Orders, items and revenue per UTC day of the transaction time. An order sent again counts once."""
+    once = orders.select("order_id", "transaction_timestamp", "total_item_quantity", "purchase_revenue_in_usd").dropDuplicates(["order_id"])
+    return once.groupBy(micros_to_date(F.col("transaction_timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total_item_quantity").alias("items"),
         F.round(F.sum("purchase_revenue_in_usd"), 2).alias("revenue"),
@@ -62,7 +67,10 @@ def run_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 DAILY_REVENUE_SQL = """
 SELECT CAST(make_timestamp(transaction_timestamp) AS DATE) AS day, count(*) AS orders,
        CAST(sum(total_item_quantity) AS BIGINT) AS items, round(sum(purchase_revenue_in_usd), 2) AS revenue
-FROM (SELECT * FROM order_history UNION ALL SELECT * FROM recent_orders)
+FROM (
+  SELECT DISTINCT order_id, transaction_timestamp, total_item_quantity, purchase_revenue_in_usd
+  FROM (SELECT * FROM order_history UNION ALL SELECT * FROM recent_orders)
+)
 GROUP BY 1
 """
 
@@ -104,9 +112,9 @@ def late_event_share(raw: DataFrame, window_days: int = 7) -> DataFrame:
     """Per UTC event day: keyed payloads, those arriving more than ``window_days`` days later, and their share.
 
     A scoped insert only matches and inserts events of recent days, so the
-    late ones are exactly the events it would leave out.
+    late ones are exactly the events it would leave out. Redelivered messages count once.
     """
-    keyed = with_parsed_columns(raw, "value", EVENT_KEY_SCHEMA, keep=["timestamp"]).where(
+    keyed = with_parsed_columns(raw.dropDuplicates(MESSAGE_KEY), "value", EVENT_KEY_SCHEMA, keep=["timestamp"]).where(
         F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
     )
     days = keyed.select(

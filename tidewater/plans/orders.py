@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.arrays import any_name_endswith, items_with_id_suffix, truncated_cents_total
-from tidewater.functions.masking import is_member, mask_column
+from tidewater.functions.masking import is_member, mask_column, plain_number
 from tidewater.functions.text import email_domain_label
 from tidewater.functions.time import micros_to_date, micros_to_timestamp, utc_minute, utc_second, utc_time_string
 from tidewater.session import ShopTables
@@ -71,7 +71,7 @@ def masked_sales(orders: DataFrame, member: bool) -> DataFrame:
         "order_id",
         "transaction_timestamp",
         mask_column(F.col("email"), member).alias("email"),
-        mask_column(F.col("purchase_revenue_in_usd"), member).alias("purchase_revenue_in_usd"),
+        mask_column(plain_number(F.col("purchase_revenue_in_usd")), member).alias("purchase_revenue_in_usd"),
     )
 
 

@@ -67,14 +67,6 @@ ORDER = T.StructType(
     ]
 )
 
-USER = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("user_first_touch_timestamp", T.LongType()),
-        T.StructField("email", T.StringType()),
-    ]
-)
-
 # The orders export: pipe-delimited text, fields bound by position.
 EXPORT_DDL = (
     "order_id BIGINT, email STRING, transactions_timestamp BIGINT, total_item_quantity INT, "

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from tidewater.schemas import EXPORT_DDL, EXPORT_HEADER
 
-CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": "\\"}
+# A quoted field ends at its closing quote even behind a backslash; a quote inside it is doubled.
+CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": '"'}
 # Spark's CSV writer trims values unless told not to; exported values must stay as they are.
-WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# JSON text is full of quotes, and the export leaves it unquoted.
+WRITE_OPTIONS = {**CSV_OPTIONS, "escapeQuotes": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 EXPORT_FIELDS = [
     "order_id", "email", "transactions_timestamp", "total_item_quantity",
     "purchase_revenue_in_usd", "unique_items", "items",
 ]
 NUMERIC_FIELDS = ["order_id", "transactions_timestamp", "total_item_quantity", "purchase_revenue_in_usd", "unique_items"]
+# As decimals first: a double would also be read from "12.5d" and "NaN".
+EXACT_DDL = EXPORT_DDL.replace("DOUBLE", "DECIMAL(38, 18)")
 TEXT_DDL = ", ".join(f"{name} STRING" for name in EXPORT_FIELDS)
 
 
@@ -32,7 +36,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def typed_fields(value: Column) -> Column:
     """A struct of the declared export columns."""
-    return F.from_csv(value, EXPORT_DDL, CSV_OPTIONS)
+    return F.from_csv(value, EXACT_DDL, CSV_OPTIONS).cast(f"struct<{EXPORT_DDL}>")
 
 
 def text_fields(value: Column) -> Column:
@@ -84,11 +88,11 @@ def register_export_table(spark: SparkSession, table: str, folder: str) -> DataF
     """
     lines = f"{table}_lines"
     spark.catalog.createTable(lines, path=folder, source="text")
-    options = ", ".join(f"'{k}', '{v}'" for k, v in {**CSV_OPTIONS, "escape": "\\\\"}.items())
+    options = ", ".join(f"'{k}', '{v}'" for k, v in CSV_OPTIONS.items())
     header = EXPORT_HEADER.replace("'", "\\'")
     spark.sql(
         f"CREATE OR REPLACE VIEW {table} AS "
-        f"SELECT r.* FROM (SELECT from_csv(value, '{EXPORT_DDL}', map({options})) AS r FROM {lines} "
+        f"SELECT r.* FROM (SELECT CAST(from_csv(value, '{EXACT_DDL}', map({options})) AS STRUCT<{EXPORT_DDL}>) AS r FROM {lines} "
         f"WHERE value <> '{header}' AND value <> '')"
     )
     return spark.table(table)

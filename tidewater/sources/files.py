@@ -17,13 +17,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with no options: comma-separated, no header, every column a string (_c0, _c1, ...)."""
-    return spark.read.csv(path)
+    """CSV with no options: comma-separated, no header, every column a string (_c0, _c1, ...).
 
-
-def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: path, modificationTime, length and content."""
-    return spark.read.format("binaryFile").load(path)
+    The line with the most commas sets the number of columns. Spark itself would take it from the
+    first line and leave out what longer lines hold beyond it.
+    """
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    most = spark.read.text(path).agg(F.max(commas)).first()[0] or 0
+    return spark.read.schema(", ".join(f"_c{i} string" for i in range(most + 1))).csv(path)
 
 
 def file_listing(spark: SparkSession, path: str) -> DataFrame:
