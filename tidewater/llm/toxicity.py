@@ -26,6 +26,8 @@ from tidewater.llm.words import ALPHANUMERIC_LOWER, Words, text_slices
 #: Labelled documents of each class to learn from at most, and the longest text used for it.
 SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 3_000, 20_000
 MAX_TERMS = 200
+#: A term is so much likelier in toxic texts, as a logarithm (4: 55 times).
+LEAST_LOG_ODDS = 4.0
 #: A quotation's marks stand within so many bytes of the term.
 QUOTE_BYTES = 300
 
@@ -75,7 +77,7 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> list[Term]:
         n, others = bad[term], good[term]
         return n * np.log(n / (n + others) / share) + (others * np.log(others / (n + others) / (1 - share)) if others else 0)
 
-    telling = {t: w for t, w in weight.items() if w > 2.5 and surprise(t) > np.log(frequent)}
+    telling = {t: w for t, w in weight.items() if w > LEAST_LOG_ODDS and surprise(t) > np.log(frequent)}
     longer: Counter = Counter()  # of each beginning, how many texts have its most frequent continuation
     for text, is_open in telling:
         for n in (4, 5, 6):
@@ -112,13 +114,16 @@ def _sums(matcher: LexiconMatcher, data: np.ndarray, offsets: np.ndarray) -> np.
 
 
 def _logistic(features: np.ndarray, target: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression with weights of zero or more, by gradient steps; classes weigh the same."""
+    """Ridge logistic regression with weights of zero or more, by gradient steps; classes weigh the same.
+
+    The bias stays below -1: a text without any term is never called toxic.
+    """
     weights, bias = np.full(features.shape[1], 0.5), -1.0
     share = np.where(target == 1, 0.5 / max(1, target.sum()), 0.5 / max(1, (1 - target).sum()))
     for _ in range(steps):
         error = share * (1 / (1 + np.exp(-np.clip(features @ weights + bias, -30, 30))) - target)
         weights = np.maximum(0, weights - features.T @ error - 1e-3 * (weights - 0.5))
-        bias -= error.sum()
+        bias = min(-1.0, bias - error.sum())
     return weights, bias
 
 
