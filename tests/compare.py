@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 SHOP_TABLES = [
-    "site_events", "kafka_feed", "order_history", "recent_orders", "order_export",
+    "site_events", "kafka_feed", "next_feed", "order_history", "recent_orders", "order_export",
     "shop_users", "user_updates", "product_catalog", "group_members",
 ]
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import path_exists
+from tidewater.session import delete_folder, path_exists
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -54,7 +54,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[dict] = []
-        self._schemas: dict[str, T.StructType] = {}
+        self._made: set[str] = set()  # folders that this object wrote, the only ones it ever deletes
         if path_exists(spark, self.audit_path):
             self._log = [r.asDict() for r in spark.read.parquet(self.audit_path).orderBy("seq").collect()]
 
@@ -154,6 +154,8 @@ class Lakehouse:
         if len(marks) <= versions_back:
             raise KeyError(f"table {table!r} keeps no version {versions_back} back")
         parts = self.segments(table, self._log[: marks[-versions_back]])
+        if not all(path_exists(self.spark, p) for p in parts):
+            raise KeyError(f"table {table!r}: the version {versions_back} back was deleted")
         return self._union(parts)
 
     def writes(self) -> int:
@@ -187,6 +189,7 @@ class Lakehouse:
         if partition_by:
             # Let adaptive execution split hot partition values and merge small ones before writing.
             observed = observed.hint("rebalance", *partition_by)
+        self._made.add(path)
         writer = observed.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -213,11 +216,27 @@ class Lakehouse:
         """Make ``table`` an empty table with these columns, whatever it held before."""
         self.replace(table, self.spark.createDataFrame([], schema), operation="create")
 
-    def drop(self, table: str) -> None:
-        """Take ``table`` out of use. Its earlier versions stay readable as snapshots once it is created anew."""
-        if not self.exists(table):
+    def drop(self, table: str, if_exists: bool = False) -> list[str]:
+        """Take ``table`` out of use and delete its data; see :meth:`delete_unused` for what stays."""
+        if self.exists(table):
+            self._record(table, "drop", 0, self.segment_path(table, ""), DROPPED)
+            return self.delete_unused(table)
+        if not if_exists:
             raise KeyError(f"table {table!r} has not been written under {self.root}")
-        self._record(table, "drop", 0, self.segment_path(table, ""), DROPPED)
+        return []
+
+    def delete_unused(self, table: str) -> list[str]:
+        """Delete all data of ``table`` but its current contents. Earlier versions cannot be read any more.
+
+        Only folders that this object wrote are deleted. Returns those of earlier runs that still
+        exist, for whoever looks after the storage to remove.
+        """
+        current = self.segments(table)
+        recorded = {r["path"] for r in self._log if r["table_name"] == table and r["kind"] != DROPPED}
+        unused = [p for p in sorted(recorded) if p not in current and path_exists(self.spark, p)]
+        for path in self._made.intersection(unused):
+            delete_folder(self.spark, path)
+        return [p for p in unused if p not in self._made]
 
     def append_batch(self, table: str, df: DataFrame, stream: str, batch: int, operation: str = "append") -> int:
         """Append a stream's micro-batch exactly once. Returns rows added.

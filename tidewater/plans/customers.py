@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import lookup_join
@@ -78,6 +78,58 @@ def cart_details(carts: DataFrame, lookup: DataFrame, strategy: str = "auto") ->
     )
 
 
+def items_ordered_together(orders: DataFrame) -> DataFrame:
+    """For each two different items, ``together``: the orders that hold both. Repeated order rows count once.
+
+    Orders of the same items are counted first, so frequent baskets are paired up once.
+    """
+    items = orders.select("order_id", F.explode("items.item_id").alias("item_id")).dropna().distinct()
+    baskets = items.groupBy("order_id").agg(F.array_sort(F.collect_list("item_id")).alias("basket")).groupBy("basket").count()
+    pairs = baskets.select("basket", F.explode("basket").alias("item_id"), "count").select(
+        "item_id", F.explode("basket").alias("other"), "count"
+    )
+    return pairs.where(F.col("item_id") != F.col("other")).groupBy("item_id", "other").agg(F.sum("count").alias("together"))
+
+
+def cart_suggestions(carts: DataFrame, orders: DataFrame, most: int = 3) -> DataFrame:
+    """Up to ``most`` items for each cart (user_id, email, cart_items) that are most often ordered with those in it.
+
+    Carts of the same items get the same suggestions, which are worked out once.
+    """
+    carts = carts.select("user_id", "email", F.array_sort(F.array_distinct(F.array_compact("cart_items"))).alias("cart"))
+    scored = (
+        carts.select("cart").distinct().select("cart", F.explode("cart").alias("item_id"))
+        .join(items_ordered_together(orders), "item_id")
+        .where(~F.array_contains("cart", F.col("other")))
+        .groupBy("cart", F.col("other").alias("item_id"))
+        .agg(F.sum("together").alias("score"))
+    )
+    best_first = Window.partitionBy("cart").orderBy(F.desc("score"), "item_id")
+    best = scored.withColumn("suggestion", F.row_number().over(best_first)).where(F.col("suggestion") <= most)
+    return carts.join(best, "cart").select("user_id", "email", "suggestion", "item_id", "score")
+
+
+def user_email_history(users: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every email a user has had, with the time from which and to which it was valid.
+
+    Known users start with their email, valid since ever; others with their first update. Later
+    updates count when they bring another email; one without an email withdraws nothing.
+    """
+    first = users.select("user_id", "email", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(0).alias("step"))
+    later = updates.groupBy("user_id", F.col("updated").alias("valid_from")).agg(F.max("email").alias("email"))
+    in_order = Window.partitionBy("user_id").orderBy("step", "valid_from")
+    current = F.last("email", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    changes = F.col("email").isNotNull() & ~F.col("email").eqNullSafe(F.col("current"))
+    versions = (
+        first.unionByName(later.withColumn("step", F.lit(1)))
+        .select("*", current.alias("current"), F.row_number().over(in_order).alias("place"))
+        .where((F.col("place") == 1) | changes)
+    )
+    return versions.select(
+        "user_id", F.row_number().over(in_order).alias("version"), "email", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -104,6 +156,15 @@ def run_abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
     return abandoned_carts(users_after_update(tables), orders_after_load(tables), events_after_promotion(tables))
 
 
+def run_abandoned_cart_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cart_suggestions(run_abandoned_carts(spark, source_dir), orders_after_load(ShopTables(spark, source_dir)))
+
+
+def run_user_email_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = ShopTables(spark, source_dir)
+    return user_email_history(tables.shop_users, tables.user_updates)
+
+
 def run_item_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the lookup table and return it as read back."""
     path = f"{new_workspace(spark, 'item-lookup')}/item_lookup"
@@ -167,3 +228,22 @@ SELECT c.user_id,
 FROM (SELECT user_id, unnest(cart_items) AS item_id FROM carts) c JOIN product_catalog p ON p.item_id = c.item_id
 GROUP BY c.user_id
 """
+
+ABANDONED_CART_SUGGESTIONS_SQL = "WITH " + PARSED_PAYLOADS_CTE + "," + USERS_AFTER_UPDATE_CTE + "," + CARTS_AFTER_PROMOTION_CTE + """,
+ordered AS (
+  SELECT DISTINCT order_id, item_id FROM (SELECT order_id, unnest(items).item_id AS item_id FROM orders) WHERE item_id IS NOT NULL
+),
+wanted AS (
+  SELECT DISTINCT u.user_id, u.email, unnest(c.cart_items) AS item_id
+  FROM users u JOIN carts c ON u.user_id = c.user_id
+  WHERE u.email IS NOT NULL AND u.email NOT IN (SELECT email FROM orders WHERE email IS NOT NULL)
+),
+scored AS (
+  SELECT w.user_id, w.email, b.item_id, count(*) AS score
+  FROM wanted w JOIN ordered a ON w.item_id = a.item_id JOIN ordered b ON a.order_id = b.order_id
+  WHERE NOT EXISTS (SELECT 1 FROM wanted o WHERE o.user_id = w.user_id AND o.item_id = b.item_id)
+  GROUP BY ALL
+)
+SELECT user_id, email, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INT) AS suggestion, item_id, score
+FROM scored QUALIFY suggestion <= 3
+"""

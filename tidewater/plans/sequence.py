@@ -8,9 +8,11 @@ in the audit log.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.lakehouse import Lakehouse
 from tidewater.plans.customers import abandoned_carts
@@ -50,18 +52,38 @@ def load_sequence(
     out what was loaded before, and one that has nothing to do writes no audit
     row, so a first run records seven writes, however often it was resumed.
     """
+    load_histories(lh, tables, loaded_at)
+    load_delivery(lh, tables.kafka_feed, tables.user_updates, new_orders_folder or tables.source_dir, new_orders_pattern)
+
+
+def load_histories(lh: Lakehouse, tables: ShopTables, loaded_at: datetime = DEFAULT_LOAD_TIME) -> None:
+    """Load the historical orders, users and events into tables that do not exist yet."""
     if not lh.exists(ORDERS):
         load_order_history(lh, tables)
     if not lh.exists(USERS):
         load_user_history(lh, tables, loaded_at)
     if not lh.exists(EVENTS_CLEAN):
         load_event_history(lh, tables)
-    ingest_unseen_raw(lh, tables.kafka_feed)
-    merge_updates(lh, tables.user_updates, skip_unchanged=True)
+
+
+def load_delivery(lh: Lakehouse, messages: DataFrame, updates: DataFrame, orders_folder: str, orders_pattern: str | None = None) -> None:
+    """Load messages, user updates and order files, leaving out all that was loaded before."""
+    ingest_unseen_raw(lh, messages)
+    merge_updates(lh, updates, skip_unchanged=True)
     landed = lh.read_appended(EVENTS_RAW, after=lh.last_write(EVENTS_CLEAN, "merge"))
     if landed is not None:
         promote(lh, landed)
-    ingest_new_orders(lh, new_orders_folder or tables.source_dir, new_orders_pattern)
+    ingest_new_orders(lh, orders_folder, orders_pattern)
+
+
+def count_loaded(lh: Lakehouse, load: Callable[[], None]) -> list[tuple[str, int, int, int]]:
+    """Run ``load``, whose merges delete nothing; returns each table's name, rows inserted, rows updated and rows in total."""
+    tables = (ORDERS, USERS, EVENTS_CLEAN, EVENTS_RAW)
+    before, writes = {t: lh.read(t).count() if lh.exists(t) else 0 for t in tables}, lh.writes()
+    load()
+    changed = {r.table_name: r.rows for r in lh.audit_log().where(F.col("seq") > writes).groupBy("table_name").agg(F.sum("rows_written").alias("rows")).collect()}
+    after = {t: lh.read(t).count() for t in tables}
+    return [(t, after[t] - before[t], changed.get(t, 0) - (after[t] - before[t]), after[t]) for t in tables]
 
 
 def audit_rows(lh: Lakehouse) -> DataFrame:

@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only folders that they made themselves."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tidewater/{purpose}-{uuid.uuid4().hex[:12]}"
