@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from tidewater.lakehouse import Lakehouse
+from tidewater.operators.joins import in_ranges_of
 from tidewater.operators.merge import merge_rows, s
 from tidewater.plans import customers, events, exports, orders, quality, reshaping
 from tidewater.session import read_table
@@ -77,3 +78,12 @@ def test_payloads_are_parsed_once_per_record(spark, sf0001):
     raw = read_table(spark, sf0001, "kafka_feed")
     filtered = event_payloads(raw).where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
     assert plan_text(filtered).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("stray", [-(2**63), 5, 2**63 - 1])
+def test_a_stray_time_does_not_widen_the_scan(spark, stray):
+    recent = 1_780_000_000_000_000
+    times = [stray, recent, recent + 1000]
+    kept = in_ranges_of(spark.createDataFrame([(t,) for t in times], "t bigint"), "t", min(times), max(times))
+    history = spark.createDataFrame([(t,) for t in (*times, -7, 6, recent // 2, recent + 500, 10**18)], "t bigint")
+    assert sorted(r.t for r in history.where(kept).collect()) == sorted([*times, recent + 500])

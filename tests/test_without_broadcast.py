@@ -4,7 +4,7 @@ import pytest
 
 from tidewater.operators.merge import ACTION
 from tidewater.plans.customers import cart_details, item_lookup
-from tidewater.plans.events import cart_history
+from tidewater.plans.events import distinct_carts
 from tidewater.plans.loads import promote_events, update_users, users_with_load_time
 from tidewater.session import ShopTables
 
@@ -25,7 +25,7 @@ def _results(spark, source_dir):
     tables = ShopTables(spark, source_dir)
     promoted = promote_events(tables.site_events, tables.kafka_feed).select("user_id", "event_timestamp", "event_name")
     users = update_users(users_with_load_time(tables.shop_users), tables.user_updates).drop(ACTION)
-    details = cart_details(cart_history(tables.site_events), item_lookup(tables.product_catalog)).selectExpr(
+    details = cart_details(distinct_carts(tables.site_events), item_lookup(tables.product_catalog)).selectExpr(
         "user_id", "size(cart_items) AS n"
     )
     return _bag(promoted), _bag(users), _bag(details)

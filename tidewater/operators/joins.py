@@ -11,8 +11,9 @@ shuffle join runs instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bytes a broadcast key row is assumed to take (two short columns plus row overhead).
@@ -48,11 +49,28 @@ def non_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).where(cond)
 
 
+def in_ranges_of(rows: DataFrame, key: str, low: int, high: int, most: int = 16) -> Column:
+    """A filter that passes every value of the integer ``key`` in ``rows``, but not the widest gaps between them.
+
+    ``low`` and ``high`` are the least and the greatest value. One stray value far from the others
+    then adds only itself to what a scan must read, where a plain range would take in all between.
+    """
+    steps, passed = 1000, F.col(key).between(low, high)
+    width = (high - low) // steps + 1
+    found = rows.groupBy(F.floor((F.col(key).cast("double") - float(low)) / width)).agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    spans = sorted((r["first"], r["last"]) for r in found.collect())  # one for each step at most
+    gaps = sorted(((after - end, end, after) for (_, end), (after, _) in pairwise(spans)), reverse=True)
+    for gap, end, after in gaps[: most - 1]:
+        if gap > width:
+            passed = passed & ((F.col(key) <= end) | (F.col(key) >= after))
+    return passed
+
+
 def _present_keys(large, small, keys, max_broadcast_rows, range_key) -> tuple[DataFrame, bool]:
     """Distinct keys of ``small`` that also occur in ``large``, and whether their count is proven under the broadcast limit.
 
     Plain equality; NULL never matches. With ``range_key`` (one of ``keys``), the large side is first
-    limited to the small side's [min, max] of that column, a filter Parquet pushes down to skip row
+    limited to the ranges of that column that the small side has, a filter Parquet pushes down to skip row
     groups by their statistics: a recent increment then reads only the recent part of a large history.
     """
     spark = small.sparkSession
@@ -67,7 +85,7 @@ def _present_keys(large, small, keys, max_broadcast_rows, range_key) -> tuple[Da
     if range_key is not None:
         if stats["lo"] is None:
             return wanted.limit(0), bounded
-        candidates = candidates.where(F.col(range_key).between(stats["lo"], stats["hi"]))
+        candidates = candidates.where(in_ranges_of(wanted, range_key, stats["lo"], stats["hi"]))
     if bounded:
         return candidates.join(F.broadcast(wanted), list(keys), "left_semi").distinct(), True
     return candidates.distinct().join(wanted, list(keys), "left_semi"), False

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import lookup_join
-from tidewater.plans.events import cart_history
+from tidewater.plans.events import cart_history, distinct_carts
 from tidewater.plans.loads import (
     PARSED_PAYLOADS_CTE,
     USERS_AFTER_UPDATE_CTE,
@@ -65,12 +65,13 @@ def item_lookup(products: DataFrame) -> DataFrame:
 
 
 def cart_details(carts: DataFrame, lookup: DataFrame, strategy: str = "auto") -> DataFrame:
-    """Each cart with item ids replaced by product structs; unknown ids are dropped.
+    """Each user's carts (user_id, cart; several rows for a user are joined) with item ids replaced by product structs.
 
+    Unknown ids are dropped, and so are users without any known one.
     The lookup is the product catalog, a list that does not grow with the
     traffic; by default it is broadcast once its size is measured.
     """
-    exploded = carts.select("user_id", F.explode("cart_items").alias("item_id"))
+    exploded = carts.select("user_id", F.explode("cart").alias("item_id"))
     return (
         lookup_join(exploded, lookup, "item_id", "inner", strategy)
         .groupBy("user_id")
@@ -174,8 +175,7 @@ def run_item_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_cart_details(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = ShopTables(spark, source_dir)
-    carts = cart_history(events_after_promotion(tables))
-    return cart_details(carts, item_lookup(tables.product_catalog))
+    return cart_details(distinct_carts(events_after_promotion(tables)), item_lookup(tables.product_catalog))
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests

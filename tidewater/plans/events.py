@@ -129,20 +129,17 @@ def purchase_events(events: DataFrame) -> DataFrame:
     )
 
 
-def cart_history(events: DataFrame) -> DataFrame:
-    """Each user's distinct non-empty carts (as item-id arrays), concatenated.
+def distinct_carts(events: DataFrame) -> DataFrame:
+    """Each user's distinct non-empty carts, as arrays of item ids.
 
-    Distinct (user, cart) pairs are found first with a shuffle on both columns,
-    which spreads a user with very many events over many tasks; only the
-    distinct carts of a user meet in the final per-user concatenation.
+    The shuffle is on both columns, which spreads a user with very many events over many tasks.
     """
-    carts = (
-        events.where(has_items(F.col("items")))
-        .select("user_id", item_ids(F.col("items")).alias("cart"))
-        .distinct()
-    )
-    # Item order within the concatenation is not meaningful; sorting makes the output repeatable.
-    return carts.groupBy("user_id").agg(F.array_sort(F.flatten(F.collect_list("cart"))).alias("cart_items"))
+    return events.where(has_items(F.col("items"))).select("user_id", item_ids(F.col("items")).alias("cart")).distinct()
+
+
+def cart_history(events: DataFrame) -> DataFrame:
+    """Each user's distinct carts, concatenated; sorted, as their order has no meaning."""
+    return distinct_carts(events).groupBy("user_id").agg(F.array_sort(F.flatten(F.collect_list("cart"))).alias("cart_items"))
 
 
 # ---------------------------------------------------------------- jobs

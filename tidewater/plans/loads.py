@@ -84,7 +84,7 @@ def promotable_events(raw: DataFrame) -> DataFrame:
 def new_events(target: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidates whose (user_id, event_timestamp) no target row has; NULLs never match.
 
-    Only target rows inside the candidates' event-time range are read for matching.
+    Only target rows near the candidates' event times are read for matching.
     """
     return anti_join_large(candidates, target, EVENT_KEY, range_key="event_timestamp")
 
@@ -177,7 +177,8 @@ def load_user_history(lh: Lakehouse, tables: ShopTables, loaded_at: datetime = D
 
 
 def load_event_history(lh: Lakehouse, tables: ShopTables) -> int:
-    return lh.replace(EVENTS_CLEAN, tables.site_events)
+    """Load the historical events in order of time, so that later loads can skip all days but their own."""
+    return lh.replace(EVENTS_CLEAN, tables.site_events.repartitionByRange("event_timestamp").sortWithinPartitions("event_timestamp"))
 
 
 def ingest_raw(lh: Lakehouse, raw: DataFrame, after: date | None = None) -> int:
