@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import jobs
 from tidewater.llm.lexicon import LexiconMatcher, Term
 from tidewater.llm.quality import fit_quality, score_quality
-from tidewater.llm.toxicity import fit_toxicity, score_toxicity
+from tidewater.llm.toxicity import fit_toxicity, learn_lexicon, score_toxicity
 from tidewater.llm.words import ALPHANUMERIC_LOWER, Words, text_slices
 
 import pyarrow as pa
@@ -39,15 +39,22 @@ def test_lexicon_allows_one_edit():
 
 
 def test_quoted_terms_count_apart(spark):
-    """Made-up texts: abuse, and reports that quote it."""
+    """Made-up texts: abuse, and texts of the same words that quote it."""
     rows = [(i, f"you are a villain {i} and more words{i}", 1) for i in range(60)]
-    rows += [(100 + i, f'they wrote "villain" about case{i} in the news{i}', 0) for i in range(60)]
+    rows += [(100 + i, f'you are a "villain" {i} and more words{i}', 0) for i in range(60)]
     rows += [(200 + i, f"fine weather{i} today in town{i}", 0) for i in range(60)]
     df = spark.createDataFrame(rows + [(500, None, None), (501, "", None)], "doc_id int, text string, toxic int")
     model = fit_toxicity(df, df.select("doc_id", "toxic"))
     scores = {r.doc_id: r.toxicity for r in score_toxicity(df, model).collect()}
     assert len(scores) == 182 and scores[500] == scores[501] == min(scores.values())
-    assert min(scores[i] for i in range(60)) >= max(scores[i] for i in range(100, 160))
+    assert min(scores[i] for i in range(60)) >= 0.5 > max(scores[i] for i in range(100, 160))
+
+
+def test_terms_that_some_clean_texts_have():
+    """Made-up texts: an insult in 30 % of the toxic and 2 % of the clean ones."""
+    toxic = [f"town{i} {'villain' if i % 10 < 3 else 'weather'} today" for i in range(500)]
+    clean = [f"road{i} {'villain' if i % 50 == 0 else 'weather'} today" for i in range(500)]
+    assert "villain" in {t.text for t in learn_lexicon(toxic, clean)}
 
 
 def test_without_examples(spark):

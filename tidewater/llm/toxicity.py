@@ -1,8 +1,9 @@
 """Score documents for toxicity with a learned lexicon that also catches misspellings.
 
 Terms are learned from labelled documents: words, and beginnings of words that take many endings.
+What stands in quotations does not count for this, so a term that clean texts quote is learned as well.
 Each term found in a text adds its weight to one of four sums: spelled right or with one
-edit, and in plain text or in a quotation. A logistic regression turns the sums into a score, so a
+edit, and in plain text or in a quotation. Logistic regressions find the weights of terms and sums, so a
 text that quotes abuse is not judged like one that abuses.
 """
 
@@ -26,8 +27,14 @@ from tidewater.llm.words import ALPHANUMERIC_LOWER, Words, text_slices
 #: Labelled documents of each class to learn from at most, and the longest text used for it.
 SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 3_000, 20_000
 MAX_TERMS = 200
-#: A term is so much likelier in toxic texts, as a logarithm (4: 55 times).
-LEAST_LOG_ODDS = 4.0
+#: Letters of the beginnings of words that can be terms.
+BEGINNINGS = range(4, 9)
+#: Chance that any term at all is learned from texts that do not differ, as a logarithm.
+LOG_CHANCE = -3.0
+#: Kinds of hits (plain, quoted, misspelled, misspelled and quoted) and how much they count where texts do not tell.
+KINDS, KIND_PRIOR = 4, np.array([1.0, 0.25, 0.25, 0.25])
+#: How strongly weights are held near what is assumed beforehand.
+RIDGE = 1e-2
 #: A quotation's marks stand within so many bytes of the term.
 QUOTE_BYTES = 300
 
@@ -51,43 +58,51 @@ def _unlike(texts: list[str]) -> list[bool]:
 
 
 def _terms_in(text: str) -> set[tuple[str, bool]]:
-    """Distinct words, and the first 4 to 6 letters of longer ones."""
-    raw = np.frombuffer(text.encode(), dtype=np.uint8)
-    words = Words(raw, np.array([0, len(raw)]), ALPHANUMERIC_LOWER)
-    own = {text.encode()[a:b].decode(errors="ignore").lower() for a, b in zip(words.starts.tolist(), words.ends.tolist(), strict=True)}
-    return {(w, False) for w in own} | {(w[:n], True) for w in own for n in (4, 5, 6) if len(w) > n}
+    """Distinct words outside quotations, and the first letters of longer ones."""
+    raw = text.encode()
+    words = Words(np.frombuffer(raw, dtype=np.uint8), np.array([0, len(raw)]), ALPHANUMERIC_LOWER)
+    plain = np.flatnonzero(~_quoted(words, np.arange(len(words.starts))))
+    own = {raw[a:b].decode(errors="ignore").lower() for a, b in zip(words.starts[plain].tolist(), words.ends[plain].tolist(), strict=True)}
+    return {(w, False) for w in own} | {(w[:n], True) for w in own for n in BEGINNINGS if len(w) > n}
+
+
+def _surprise(bad: np.ndarray, good: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """Log-likelihood ratio of terms that `bad` of the toxic and `good` of the clean texts have, against equal shares."""
+
+    def fit(n: np.ndarray, of: int) -> np.ndarray:
+        return n * np.log(np.maximum(n, 1) / of) + (of - n) * np.log(np.maximum(of - n, 1) / of)
+
+    return fit(bad, toxic) + fit(good, clean) - fit(bad + good, toxic + clean)
 
 
 def learn_lexicon(toxic: list[str], clean: list[str]) -> list[Term]:
-    """Terms that toxic texts have and hardly any clean one, more often than chance gives one of so many terms."""
-    counts = [Counter(), Counter()]
-    for count, texts in zip(counts, (toxic, clean), strict=True):
-        for text in texts:
-            count.update(_terms_in(text))
-    bad, good = counts
-    support = max(3, len(toxic) // 200)
-    weight = {
-        t: float(np.log((n + 0.5) / (len(toxic) + 1)) - np.log((good[t] + 0.5) / (len(clean) + 1))) for t, n in bad.items() if n >= support
-    }
-    share = len(toxic) / (len(toxic) + len(clean))
-    frequent = sum(n + good[t] >= support for t, n in bad.items())
-
-    def surprise(term: tuple[str, bool]) -> float:
-        """Log-likelihood ratio of the term's own toxic share to the overall one."""
-        n, others = bad[term], good[term]
-        return n * np.log(n / (n + others) / share) + (others * np.log(others / (n + others) / (1 - share)) if others else 0)
-
-    telling = {t: w for t, w in weight.items() if w > LEAST_LOG_ODDS and surprise(t) > np.log(frequent)}
-    longer: Counter = Counter()  # of each beginning, how many texts have its most frequent continuation
-    for text, is_open in telling:
-        for n in (4, 5, 6):
-            if len(text) > n:
-                longer[text[:n]] = max(longer[text[:n]], bad[text, is_open])
-    stems = {text for text, is_open in telling if is_open and longer[text] < 0.8 * bad[text, True]}
-    stems = {s for s in stems if not any(s[:n] in stems for n in range(4, len(s)))}
-    words = {text for text, is_open in telling if not is_open and not any(text[:n] in stems for n in (4, 5, 6))}
-    found = [Term(s, telling[s, True], True) for s in stems] + [Term(w, telling[w, False]) for w in words]
-    return sorted(found, key=lambda t: (-bad[t.text, t.open] * t.weight, t.text))[:MAX_TERMS]
+    """Terms that more toxic than clean texts have, by more than chance gives one of so many terms.
+
+    Their weights are the logarithms of how much likelier they are in toxic texts.
+    """
+    counts = Counter()
+    for text in toxic:
+        counts.update(_terms_in(text))
+    bad = {t: n for t, n in counts.items() if n >= 3}
+    good = Counter()
+    for text in clean:
+        good.update(t for t in _terms_in(text) if t in bad)
+    terms = list(bad)
+    n, others = np.array([bad[t] for t in terms], dtype=float), np.array([good[t] for t in terms], dtype=float)
+    weight = np.log((n + 0.5) / (len(toxic) + 1)) - np.log((others + 0.5) / (len(clean) + 1))
+    surprise = _surprise(n, others, len(toxic), len(clean))
+    telling = np.flatnonzero((weight > 0) & (surprise > np.log(max(1, len(terms))) - LOG_CHANCE)).tolist()
+    found, stems, begun = [], set(), set()  # of terms that begin alike, the most telling one
+    for i in sorted(telling, key=lambda i: (-surprise[i], -len(terms[i][0]), terms[i])):
+        text, is_open = terms[i]
+        beginnings = {text[:k] for k in BEGINNINGS if k <= len(text)}
+        if beginnings & stems or (is_open and text in begun):
+            continue
+        begun |= beginnings
+        if is_open:
+            stems.add(text)
+        found.append(Term(text, float(weight[i]), is_open))
+    return found[:MAX_TERMS]
 
 
 def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
@@ -104,29 +119,48 @@ def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
     return opened & near & (marks[nth] < words.offsets[text + 1])
 
 
-def _sums(matcher: LexiconMatcher, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text the summed weights of terms: plain, quoted, misspelled, misspelled and quoted."""
+def _hits(matcher: LexiconMatcher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Terms of each text: text, term, kind (plain, quoted, misspelled, misspelled and quoted), and the logarithm of their number."""
     words = Words(data, offsets, ALPHANUMERIC_LOWER)
     hits, terms, edits = matcher.match(words)
     text = np.searchsorted(words.first, hits, side="right") - 1
     kind = 2 * edits + _quoted(words, hits)
-    return np.bincount(4 * text + kind, weights=matcher.weights[terms], minlength=4 * (len(offsets) - 1)).reshape(-1, 4)
+    found, count = np.unique((text * len(matcher.weights) + terms) * KINDS + kind, return_counts=True)
+    text_term, kind = np.divmod(found, KINDS)
+    return *np.divmod(text_term, len(matcher.weights)), kind, np.log1p(count)
 
 
-def _logistic(features: np.ndarray, target: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression with weights of zero or more, by gradient steps; classes weigh the same.
+def _logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np.ndarray, prior: np.ndarray, steps: int = 500) -> tuple[np.ndarray, float]:
+    """Ridge logistic regression on sparse features with weights of zero or more, held near `prior`; classes weigh the same.
 
     The bias stays below -1: a text without any term is never called toxic.
     """
-    weights, bias = np.full(features.shape[1], 0.5), -1.0
+    weights, bias, size = prior.copy(), -1.0, len(prior)
     share = np.where(target == 1, 0.5 / max(1, target.sum()), 0.5 / max(1, (1 - target).sum()))
+    reach = share * (1 + np.bincount(rows, values, len(target))) / 4  # bounds the curvature, so that no step goes too far
+    curve = np.bincount(columns, values * reach[rows], size) + RIDGE
     for _ in range(steps):
-        error = share * (1 / (1 + np.exp(-np.clip(features @ weights + bias, -30, 30))) - target)
-        weights = np.maximum(0, weights - features.T @ error - 1e-3 * (weights - 0.5))
-        bias = min(-1.0, bias - error.sum())
+        sums = bias + np.bincount(rows, values * weights[columns], len(target))
+        error = share * (1 / (1 + np.exp(-np.clip(sums, -30, 30))) - target)
+        weights = np.maximum(0, weights - (np.bincount(columns, values * error[rows], size) + RIDGE * (weights - prior)) / curve)
+        bias = min(-1.0, bias - error.sum() / max(reach.sum(), RIDGE))
     return weights, bias
 
 
+def _fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
+    """Weigh the terms by their plain hits first, then the kinds of hits."""
+    matcher = LexiconMatcher(learn_lexicon(toxic, clean) if toxic and clean else [])
+    target, parts = np.repeat([1.0, 0.0], [len(toxic), len(clean)]), [np.zeros((4, 0))]
+    for start, _, data, offsets in text_slices(pa.array(toxic + clean, pa.large_string())):
+        text, *others = _hits(matcher, data, offsets)
+        parts.append(np.stack([text + start, *others]))
+    *places, values = np.concatenate(parts, axis=1)
+    text, term, kind = (p.astype(np.int64) for p in places)
+    plain = kind == 0
+    matcher.weights, _ = _logistic(text[plain], term[plain], values[plain], target, matcher.weights / 2)
+    return ToxicityModel(matcher, *_logistic(text, kind, values * matcher.weights[term], target, KIND_PRIOR))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Learn from `labels` (id, 1 for toxic or 0), by up to `sample` documents of each class.
 
@@ -143,19 +177,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     toxic, clean = (
         [t for t, k in zip(part, flags, strict=True) if k] for part, flags in ((texts[0], kept[: len(texts[0])]), (texts[1], kept[len(texts[0]) :]))
     )
-    matcher = LexiconMatcher(learn_lexicon(toxic, clean) if toxic and clean else [])
-    sums = [_sums(matcher, data, offsets) for _, _, data, offsets in text_slices(pa.array(toxic + clean, pa.large_string()))]
-    features = np.log1p(np.concatenate([np.zeros((0, 4)), *sums]))
-    target = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
-    return ToxicityModel(matcher, *_logistic(features, target))
+    return _fit(toxic, clean)
+
+
+def _sums(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text the weights of its terms and the bias; above zero it is toxic."""
+    text, term, kind, values = _hits(model.matcher, data, offsets)
+    return model.bias + np.bincount(text, values * model.matcher.weights[term] * model.weights[kind], len(offsets) - 1)
 
 
 def _score_rows(model: ToxicityModel, text_at: int, names: list[str]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [_sums(model.matcher, data, offsets) for _, _, data, offsets in text_slices(batch.column(text_at))]
-            sums = np.concatenate([np.zeros((0, 4)), *sums])
-            score = 1 / (1 + np.exp(-np.clip(np.log1p(sums) @ model.weights + model.bias, -30, 30)))
+            sums = [_sums(model, data, offsets) for _, _, data, offsets in text_slices(batch.column(text_at))]
+            score = 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *sums]), -30, 30)))
             columns = [batch.column(i) for i in range(len(names) - 1)]
             yield pa.record_batch([*columns, pa.array(score)], names=names)
 
