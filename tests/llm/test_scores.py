@@ -8,6 +8,7 @@ from tidewater.llm.quality import fit_quality, score_quality
 from tidewater.llm.toxicity import fit_toxicity, learn_lexicon, score_toxicity
 from tidewater.llm.words import ALPHANUMERIC_LOWER, Words, text_slices
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -38,6 +39,29 @@ def test_lexicon_allows_one_edit():
     }
 
 
+def test_lexicon_edits_in_beginnings_and_ordinary_words():
+    matcher = LexiconMatcher([Term("swindl", 1.0, open=True), Term("oafish", 1.0), Term("oaf", 1.0)])
+
+    def words(text):
+        _, _, data, offsets = next(text_slices(pa.array([text])))
+        return Words(data, offsets, ALPHANUMERIC_LOWER)
+
+    matcher.leave_out(words("spindle oafis"), np.array([True, False]))
+    found = matcher.match(words("swindler swimdled swndler swindeler windling spindles oafis oak"))
+    assert list(zip(*(f.tolist() for f in found), strict=True)) == [(0, 0, 0), (1, 0, 1), (2, 0, 1), (3, 0, 1), (4, 0, 1), (6, 1, 1)]
+
+
+def test_misspelled_terms_alone_are_toxic(spark):
+    """Made-up texts: the labelled abuse is spelled right; "villein" and "spindle" are ordinary words one edit from it."""
+    endings = ["er", "ed", "es", "ing"]
+    rows = [(i, f"what a villain, truly case{i}" if i < 60 else f"they swindl{endings[i % 4]} town{i}", 1) for i in range(120)]
+    rows += [(200 + i, f"the villein of town{i} has a spindle, truly what a case{i} they say", 0) for i in range(120)]
+    new = ["a vilain", "such villainn there", "he swimdled all", "swndlers", "a villein", "one spindle", "fine weather"]
+    df = spark.createDataFrame(rows + [(500 + i, text, None) for i, text in enumerate(new)], "doc_id int, text string, toxic int")
+    scored = score_toxicity(df.where("doc_id >= 500"), fit_toxicity(df, df.select("doc_id", "toxic")))
+    assert [r.toxicity >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True] * 4 + [False] * 3
+
+
 def test_quoted_terms_count_apart(spark):
     """Made-up texts: abuse, and texts of the same words that quote it."""
     rows = [(i, f"you are a villain {i} and more words{i}", 1) for i in range(60)]

@@ -27,7 +27,7 @@ class Term:
 
     @property
     def fuzzy(self) -> bool:
-        return not self.open and len(self.text) >= LEAST_FUZZY_LETTERS
+        return len(self.text) >= LEAST_FUZZY_LETTERS
 
 
 class _Node:
@@ -42,6 +42,10 @@ class LexiconMatcher:
 
     def __init__(self, terms: list[Term]):
         self.weights = np.array([t.weight for t in terms] or [0.0])
+        self.fuzzy = [t.fuzzy for t in terms]
+        #: Bytes of a word that tell whether it is a misspelling: all, or little more than the beginning.
+        self.reach = np.array([len(t.text.encode()) + 1 if t.open else 2**31 for t in terms] or [0])
+        self.ordinary = np.zeros(0, dtype=np.uint64)
         root = _Node()
         for i, term in enumerate(terms):
             node = root
@@ -81,26 +85,39 @@ class LexiconMatcher:
         """Add the places reached by leaving out one letter of a term."""
         return frozenset(state | {(child, 1) for node, edits in state if not edits for child in node.children.values() if child.fuzzy})
 
-    @staticmethod
-    def _after(state: frozenset, letter: int | None) -> set:
+    def _allowed(self, term: int, edits: int) -> bool:
+        return term >= 0 and (not edits or self.fuzzy[term])
+
+    def _after(self, state: frozenset, letter: int | None) -> set:
         after = set()
         for node, edits in state:
-            if node.open_term >= 0 and not edits:
-                after.add((node, 0))
-            if letter in node.children:
+            if self._allowed(node.open_term, edits):
+                if not edits:
+                    return {(node, 0)}  # the rest of the word changes nothing
+                after.add((node, 1))
+            if letter in node.children and (not edits or node.children[letter].fuzzy):
                 after.add((node.children[letter], edits))
             if not edits and node.fuzzy:
                 after.add((node, 1))
                 after |= {(child, 1) for child in node.children.values() if child.fuzzy}
         return after
 
-    @staticmethod
-    def _accepted(state: frozenset) -> tuple[int, int]:
-        ends = [(edits, node.term) for node, edits in state if node.term >= 0 and (not edits or node.fuzzy)]
-        ends += [(0, node.open_term) for node, edits in state if node.open_term >= 0 and not edits]
+    def _accepted(self, state: frozenset) -> tuple[int, int]:
+        ends = [(edits, term) for node, edits in state for term in (node.term, node.open_term) if self._allowed(term, edits)]
         edits, term = min(ends, default=(0, -1))
         return term, edits
 
+    def _spelling(self, words: Words, hit: np.ndarray, term: np.ndarray) -> np.ndarray:
+        """Hashes of the words `hit`, as far as their terms reach."""
+        starts = words.starts[hit]
+        return words.span_hashes(starts, np.minimum(words.ends[hit], starts + self.reach[term]))
+
+    def leave_out(self, words: Words, wanted: np.ndarray) -> None:
+        """From now on the `wanted` of these words (a flag for each) are ordinary ones, not misspelled terms."""
+        hit, term, edits = self.match(words)
+        near = (edits > 0) & wanted[hit]
+        self.ordinary = np.union1d(self.ordinary, self._spelling(words, hit[near], term[near]))
+
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the words that match: their index, the term, and the number of edits (0 or 1)."""
         classes, state = self.classes[words.data], np.ones(len(words.starts), dtype=np.int64)
@@ -112,4 +129,8 @@ class LexiconMatcher:
             live, at = live[going], at[going]
         term, edits = self.found[state].T
         hit = np.flatnonzero(term >= 0)
+        near = hit[edits[hit] > 0]
+        if len(near) and len(self.ordinary):
+            term[near[np.isin(self._spelling(words, near, term[near]), self.ordinary)]] = -1
+            hit = hit[term[hit] >= 0]
         return hit, term[hit], edits[hit]

@@ -2,9 +2,10 @@
 
 Terms are learned from labelled documents: words, and beginnings of words that take many endings.
 What stands in quotations does not count for this, so a term that clean texts quote is learned as well.
-Each term found in a text adds its weight to one of four sums: spelled right or with one
-edit, and in plain text or in a quotation. Logistic regressions find the weights of terms and sums, so a
-text that quotes abuse is not judged like one that abuses.
+Each term found in a text, spelled right or with one edit, adds its weight to one of two sums: in
+plain text or in a quotation. Logistic regressions find the weights of terms and sums, so a text that
+quotes abuse is not judged like one that abuses. A misspelled term weighs as much as the term itself,
+unless clean texts show that it is a word of its own.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ MAX_TERMS = 200
 BEGINNINGS = range(4, 9)
 #: Chance that any term at all is learned from texts that do not differ, as a logarithm.
 LOG_CHANCE = -3.0
-#: Kinds of hits (plain, quoted, misspelled, misspelled and quoted) and how much they count where texts do not tell.
-KINDS, KIND_PRIOR = 4, np.array([1.0, 0.25, 0.25, 0.25])
+#: Kinds of hits (plain, quoted) and how much they count where texts do not tell.
+KINDS, KIND_PRIOR = 2, np.array([1.0, 0.25])
 #: How strongly weights are held near what is assumed beforehand.
 RIDGE = 1e-2
 #: A quotation's marks stand within so many bytes of the term.
@@ -120,11 +121,11 @@ def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
 
 
 def _hits(matcher: LexiconMatcher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Terms of each text: text, term, kind (plain, quoted, misspelled, misspelled and quoted), and the logarithm of their number."""
+    """Terms of each text: text, term, kind (plain or quoted), and the logarithm of their number."""
     words = Words(data, offsets, ALPHANUMERIC_LOWER)
-    hits, terms, edits = matcher.match(words)
+    hits, terms, _ = matcher.match(words)
     text = np.searchsorted(words.first, hits, side="right") - 1
-    kind = 2 * edits + _quoted(words, hits)
+    kind = _quoted(words, hits)
     found, count = np.unique((text * len(matcher.weights) + terms) * KINDS + kind, return_counts=True)
     text_term, kind = np.divmod(found, KINDS)
     return *np.divmod(text_term, len(matcher.weights)), kind, np.log1p(count)
@@ -150,6 +151,9 @@ def _logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target:
 def _fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """Weigh the terms by their plain hits first, then the kinds of hits."""
     matcher = LexiconMatcher(learn_lexicon(toxic, clean) if toxic and clean else [])
+    for _, _, data, offsets in text_slices(pa.array(clean, pa.large_string())):
+        words = Words(data, offsets, ALPHANUMERIC_LOWER)
+        matcher.leave_out(words, ~_quoted(words, np.arange(len(words.starts))))
     target, parts = np.repeat([1.0, 0.0], [len(toxic), len(clean)]), [np.zeros((4, 0))]
     for start, _, data, offsets in text_slices(pa.array(toxic + clean, pa.large_string())):
         text, *others = _hits(matcher, data, offsets)

@@ -94,7 +94,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word."""
-        return _span_hashes(self.rule.codes[self.data], self.starts, self.ends, _WORD_BASE)
+        return self.span_hashes(self.starts, self.ends)
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes of each span; whole words hash as in `hashes`."""
+        return _span_hashes(self.rule.codes[self.data], starts, ends, _WORD_BASE)
 
     def windows(self, length: int) -> np.ndarray:
         """Indexes of the words that begin a window of `length` words within their text."""
