@@ -81,6 +81,12 @@ def test_terms_that_some_clean_texts_have():
     assert "villain" in {t.text for t in learn_lexicon(toxic, clean)}
 
 
+def test_all_telling_terms_are_learned():
+    """Made-up texts: 300 insults, a fifth of them in each toxic text."""
+    toxic = [" ".join(f"{j}insult" for j in range(100, 400) if (i + j) % 5 == 0) for i in range(200)]
+    assert len(learn_lexicon(toxic, [f"fine weather{i}" for i in range(200)])) == 300
+
+
 def test_without_examples(spark):
     df = spark.createDataFrame([(1, "a b", 3)], "doc_id int, text string, quality int")
     none = spark.createDataFrame([], "doc_id int, label int")

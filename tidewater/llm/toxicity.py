@@ -27,7 +27,6 @@ from tidewater.llm.words import ALPHANUMERIC_LOWER, Words, text_slices
 
 #: Labelled documents of each class to learn from at most, and the longest text used for it.
 SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 3_000, 20_000
-MAX_TERMS = 200
 #: Letters of the beginnings of words that can be terms.
 BEGINNINGS = range(4, 9)
 #: Chance that any term at all is learned from texts that do not differ, as a logarithm.
@@ -103,7 +102,7 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> list[Term]:
         if is_open:
             stems.add(text)
         found.append(Term(text, float(weight[i]), is_open))
-    return found[:MAX_TERMS]
+    return found
 
 
 def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
