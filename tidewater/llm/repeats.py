@@ -1,8 +1,8 @@
-"""Cut passages that already occurred earlier in the corpus, level by level.
+"""Cut passages that already occurred earlier in the corpus, whole runs of windows first.
 
 A window of `window` words is repeated when the same words also start earlier: in a document with
 a smaller id, or earlier in the same one. Comparing every window of a corpus would shuffle more
-bytes than the corpus has, so lengths grow and only what is repeated at one length goes on:
+bytes than the corpus has, so neighbouring windows are compared together first:
 
 1. *Seeds* of a quarter of the window. Each window stands behind the smallest-hashed seed in it;
    neighbouring windows mostly share theirs and form a *span*, so there is one row for about seven
