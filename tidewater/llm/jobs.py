@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tidewater.llm.contamination import find_benchmark_passages
 from tidewater.llm.mixing import plan_mix
 from tidewater.llm.near_duplicates import near_duplicate_groups
+from tidewater.llm.packing import pack_pieces, token_pieces
+from tidewater.llm.periodic_runs import collapse_periodic_runs
 from tidewater.llm.quality import fit_quality, score_quality
 from tidewater.llm.repeats import remove_repeated_passages
+from tidewater.llm.token_alignment import align_tokens
 from tidewater.llm.token_counts import count_tokens
 from tidewater.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tidewater.llm.url_filter import judge_urls
@@ -29,11 +32,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def digest_of_words(text: Column) -> Column:
+    """SHA-256 of the words between ASCII white space, joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")), 256)
+
+
 def removed_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document repeat earlier 20-word passages, and a digest of the words that stay."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    kept = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.trim(kept), 256).alias("kept_sha256"))
+    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", digest_of_words(F.col("text")).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,3 +128,30 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     outcomes = shown.join(labels, "doc_id").select("page_id", good.cast("int").alias("good"))
     return judge_urls(pages, outcomes, URL_RULES)
+
+
+def packed_documents(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of 1,024."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return pack_pieces(token_pieces(docs, tokenizer_file).drop("ids"))
+
+
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """How many stretches of each document (`doc_id`, `text`) repeat themselves, the longest, and digests of all and of what stays without repeats."""
+    found = collapse_periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("periodic_runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    listed = F.transform("periodic_runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("periodic_runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), digest_of_words(F.col("text")).alias("collapsed_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary go together in each document."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

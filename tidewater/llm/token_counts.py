@@ -37,7 +37,7 @@ class PairMerger:
         keys = pairs[:, 0] << 32 | pairs[:, 1]
         order = np.argsort(keys)
         self.keys, self.ranks, self.made = keys[order], order, pairs[order, 2]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([vocabulary[c] for c in letters])
         self.last = np.array([vocabulary[c + word_end] for c in letters])
 
@@ -68,7 +68,7 @@ class PairMerger:
         return counts
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(256, 512))
