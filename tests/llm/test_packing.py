@@ -78,6 +78,13 @@ def test_bound_is_never_above_the_best_packing():
     assert least_sequences(np.full(9, 60), 100) == 9  # their sum needs 6 only
 
 
+@needs_vocabulary
+def test_very_long_runs_of_white_space(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 1_500_000 + "b")], "doc_id long, text string")
+    pieces, found = token_pieces(docs, FILE).drop("ids"), Tokenizer.from_file(FILE).encode("a" + " " * 1_500_000 + "b")
+    assert pieces.agg({"length": "sum"}).first()[0] == len(found.ids) + 1
+
+
 def test_chunks_give_back_the_text():
     for text in TEXTS:
         assert "".join(chunks_of(text or "")) == (text or "")

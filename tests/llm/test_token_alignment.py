@@ -45,12 +45,13 @@ def _expected(texts):
             x, y = i, j
         counts.update(links)
         found.append((a, b, groups, links))
+    shared = [sum(len(g.split("|")[0].split(",")) * len(g.split("|")[1].split(",")) for g in groups) for _, _, groups, _ in found]
     most = Counter()
     for (_, b), n in counts.items():
         most[b] = max(most[b], n)
     return [
-        (len(a), len(b), len(groups), len(links), sum(counts[p] == most[p[1]] for p in links), sum(counts[p] for p in links), ";".join(groups))
-        for a, b, groups, links in found
+        (len(a), len(b), len(groups), len(links), n_shared, sum(counts[p] == most[p[1]] for p in links), sum(counts[p] for p in links), ";".join(groups))
+        for (a, b, groups, links), n_shared in zip(found, shared, strict=True)
     ]
 
 
@@ -65,7 +66,7 @@ def test_report_matches_a_token_by_token_search(spark, frequent_pairs):
         assert len(found) == len(rows)
         for (i, _, _), (*numbers, groups) in zip(rows, expected, strict=True):
             r = found[i]
-            assert [r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum] == numbers
+            assert [r.n_a, r.n_b, r.n_groups, r.n_links, r.n_shared, r.n_best, r.count_sum] == numbers
             assert r.groups == (hashlib.sha256(groups.encode()).hexdigest() if digest and groups else groups)
     assert align_tokens(docs.where("doc_id = 99"), *FILES).count() == 0
 

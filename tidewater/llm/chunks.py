@@ -7,7 +7,6 @@ the beginning of words have no token across such a place.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from itertools import chain, count
 
 import numpy as np
@@ -36,22 +35,19 @@ def each(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class ChunkNumbers:
-    """Numbers the distinct chunks of texts from 0, and hands new ones to `learn` in that order."""
+    """Numbers the distinct chunks of texts from 0."""
 
-    def __init__(self, learn: Callable[[list[str]], None]):
+    def __init__(self):
         self.known: dict[str, int] = {}
-        self.learn = learn
 
     @property
     def full(self) -> bool:
         return len(self.known) > REMEMBERED
 
-    def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all chunks in a row, and how many each text has."""
+    def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The numbers of all chunks in a row, how many each text has, and the new ones in order of their numbers."""
         chunks = [chunks_of(t) for t in texts]
         new = list(set().union(*chunks) - self.known.keys())
-        if new:
-            self.known.update(zip(new, count(len(self.known))))
-            self.learn(new)
+        self.known.update(zip(new, count(len(self.known))))
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), dtype=np.int64)
-        return numbers, np.array([len(c) for c in chunks], dtype=np.int64)
+        return numbers, np.array([len(c) for c in chunks], dtype=np.int64), new

@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
-from tokenizers import Tokenizer
 
 from tidewater.llm.batches import map_batches
-from tidewater.llm.chunks import ChunkNumbers, each
+from tidewater.llm.byte_level import ByteLevelTokenizer
 from tidewater.llm.words import text_slices
 
 SEQUENCE_TOKENS = 1024
@@ -30,44 +29,23 @@ ROUNDS = 6
 _STEPS = np.arange(1, 17)
 
 
-class _TokenIds:
-    """Token ids of texts, as a tokenizer file (JSON) defines them."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.chunks = ChunkNumbers(self._learn)
-        self.ids, self.ends = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-
-    def _learn(self, chunks: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        sizes = np.array([len(i) for i in found], dtype=np.int64)
-        self.ids = np.concatenate([self.ids, *(np.array(i, dtype=np.uint32) for i in found)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-
-    def of(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row with `end_id` behind each, and how many each has."""
-        if self.chunks.full:
-            self._forget()
-        chunks, counts = self.chunks.of(texts)
-        sizes = self.ends[chunks + 1] - self.ends[chunks]
-        place = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
-        ids = np.insert(self.ids[each(self.ends[chunks], sizes)], place, end_id)
-        return ids, np.diff(place, prepend=0) + 1
+def _each(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for every run."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
 def _piece_rows(definition, length: int, end_id: int, names: list[str]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _TokenIds(definition.value)
+        tokenizer, last = ByteLevelTokenizer(definition.value), np.array([end_id], dtype=np.uint32)
         for batch in batches:
             for row, end, _, _ in text_slices(batch.column(1)):
                 texts = batch.column(1).slice(row, end - row).to_pylist()
-                ids, sizes = tokens.of([t or "" for t in texts], end_id)
+                found = [tokenizer.ids(t) if t else last[:0] for t in texts]
+                sizes = np.array([len(i) + 1 for i in found], dtype=np.int64)
+                ids = np.concatenate([part for i in found for part in (i, last)])
                 pieces = -(-sizes // length)
                 document = np.repeat(np.arange(len(sizes)), pieces)
-                number = each(np.zeros(len(sizes), dtype=np.int64), pieces)
+                number = _each(np.zeros(len(sizes), dtype=np.int64), pieces)
                 short = (sizes - (pieces - 1) * length)[document]  # tokens of the first piece
                 start = np.where(number > 0, short + (number - 1) * length, 0)
                 bounds = np.append((np.cumsum(sizes) - sizes)[document] + start, len(ids))

@@ -2,8 +2,9 @@
 
 The tokens of a text are rows of an incidence matrix whose columns are its bytes. The product of one
 vocabulary's matrix with the transposed matrix of the other holds every pair of overlapping tokens
-and the bytes they share. Bytes where tokens of both end cut the text into groups; token and group have
-an incidence matrix as well, whose product holds the pairs that share a group.
+and the bytes they share. Bytes where tokens of both end cut the text into groups. A product of the
+matrices of tokens and groups holds all pairs that share a group; as it grows with the square of a
+group, only the number of its entries is taken, from the sizes of the groups.
 
 No token of either vocabulary crosses from one word into the next, so every distinct word is aligned once
 by a task, all new ones of a batch in one product.
@@ -12,24 +13,26 @@ by a task, all new ones of a batch in one product.
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, Window, functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-from tokenizers import Tokenizer
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidewater.llm.batches import map_batches
+from tidewater.llm.byte_level import ByteLevelTokenizer
 from tidewater.llm.chunks import ChunkNumbers, each
-from tidewater.llm.token_counts import byte_letters
 from tidewater.llm.words import text_slices
+from tidewater.session import new_workspace
 
 #: Pairs whose counts all tasks hold (16 bytes each): the most frequent ones. The others are joined.
 FREQUENT_PAIRS = 1_000_000
+#: What is counted in each text.
+MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps", "n_shared"]
 
 
 @dataclass
@@ -93,61 +96,53 @@ class _Bytes:
         return self.data[each(self.begin[ids], sizes)], np.append(0, np.cumsum(sizes))
 
 
-def _byte_level_tokens(definition: str) -> list[bytes]:
-    value = {letter: byte for byte, letter in enumerate(byte_letters())}
-    spec = json.loads(definition)
-    by_id = {i: bytes(value[c] for c in t) for t, i in spec["model"]["vocab"].items() if all(c in value for c in t)}
-    by_id |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-    return [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-
-
 def _piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     return [bytes([int(p[3:-1], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
     """All items in a row, and where each list ends (from 0)."""
     ends = np.append(0, np.cumsum([len(i) for i in lists], dtype=np.int64))
-    return np.fromiter((i for part in lists for i in part), dtype=np.int64, count=ends[-1]), ends
+    return np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=ends[-1]), ends
 
 
 class _AlignedChunks:
     """What the tokens of both vocabularies are for each distinct chunk of text, by chunk number."""
 
     def __init__(self, byte_definition: str, piece_model: bytes):
-        self.a_model = Tokenizer.from_str(byte_definition)
-        self.a_model.encode_special_tokens = True
+        self.a_model = ByteLevelTokenizer(byte_definition, plain=True)
         self.b_model = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes, self.b_bytes = _Bytes(_byte_level_tokens(byte_definition)), _Bytes(_piece_tokens(self.b_model))
-        self.forget()
+        self.a_bytes = _Bytes([self.a_model.tokens.get(i, b"") for i in range(max(self.a_model.tokens) + 1)])
+        self.b_bytes = _Bytes(_piece_tokens(self.b_model))
+        self._forget()
 
-    def forget(self) -> None:
-        self.chunks = ChunkNumbers(self._learn)
+    def _forget(self) -> None:
+        self.chunks = ChunkNumbers()
         self.groups: list[str] = []
-        #: Per chunk: tokens of each vocabulary, groups, links, overlaps, and 1 if the bytes differ.
-        self.totals = np.zeros((0, 6), dtype=np.int64)
-        self.pairs, self.pair_ends = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
+        #: Per chunk: the measures of `align_tokens` in order, and 1 if the bytes differ.
+        self.totals = np.zeros((0, len(MEASURES) + 1), dtype=np.int64)
+        #: Ids of the tokens that are linked, chunk after chunk, and where each chunk's end.
+        self.linked, self.linked_ends = np.zeros((2, 0), dtype=np.int32), np.zeros(1, dtype=np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
-        a_ids, a_first = _flat([e.ids for e in self.a_model.encode_batch_fast(chunks, add_special_tokens=False)])
+        a_ids, a_first = _flat([self.a_model.ids(c) for c in chunks])
         b_ids, b_first = _flat(self.b_model.encode([c[1:] for c in chunks], num_threads=1))  # puts the space in front itself
         (a_data, a_ends), (b_data, b_ends) = self.a_bytes.of(a_ids), self.b_bytes.of(b_ids)
         same = [
             a_data[a0:a1].tobytes() == b_data[b0:b1].tobytes() == chunk.encode()
             for chunk, a0, a1, b0, b1 in zip(chunks, *(e.tolist() for f in (a_ends[a_first], b_ends[b_first]) for e in (f[:-1], f[1:])), strict=True)
         ]
-        a_kept, b_kept = np.repeat(same, np.diff(a_first)), np.repeat(same, np.diff(b_first))
-        a_ids, b_ids = a_ids[a_kept], b_ids[b_kept]
+        a_ids, b_ids = a_ids[np.repeat(same, np.diff(a_first))], b_ids[np.repeat(same, np.diff(b_first))]
         a_first, b_first = (np.append(0, np.cumsum(np.diff(first) * same)) for first in (a_first, b_first))
-        a_ends, b_ends = (np.append(0, np.cumsum(sizes[ids])) for sizes, ids in ((self.a_bytes.sizes, a_ids), (self.b_bytes.sizes, b_ids)))
-        found = align(a_ends, b_ends)
+        found = align(*(np.append(0, np.cumsum(sizes[ids])) for sizes, ids in ((self.a_bytes.sizes, a_ids), (self.b_bytes.sizes, b_ids))))
         a, b = found.links
         per_chunk = np.searchsorted(a, a_first)  # links of a chunk follow each other, as do its groups
-        counts = [np.diff(a_first), np.diff(b_first), np.diff(per_chunk), np.diff(per_chunk), np.diff(np.searchsorted(found.overlaps[0], a_first)), ~np.array(same)]
+        overlaps, shared = np.searchsorted(found.overlaps[0], a_first), np.append(0, np.cumsum(np.diff(a, prepend=-1) * np.diff(b, prepend=-1)))[per_chunk]
+        counts = [*map(np.diff, (a_first, b_first, per_chunk, per_chunk, overlaps, shared)), ~np.array(same)]
         self.totals = np.concatenate([self.totals, np.stack(counts, axis=1)])
-        self.pairs = np.concatenate([self.pairs, a_ids[a] << 32 | b_ids[b]])
-        self.pair_ends = np.concatenate([self.pair_ends, self.pair_ends[-1] + per_chunk[1:]])
+        self.linked = np.concatenate([self.linked, np.stack([a_ids[a], b_ids[b]]).astype(np.int32)], axis=1)
+        self.linked_ends = np.concatenate([self.linked_ends, self.linked_ends[-1] + per_chunk[1:]])
         self.groups += self._spelled(a_ids.tolist(), b_ids.tolist(), a.tolist(), b.tolist(), per_chunk.tolist())
 
     @staticmethod
@@ -158,112 +153,102 @@ class _AlignedChunks:
             a0, b0 = a1 + 1, b1 + 1
         return [";".join(groups[i:j]) for i, j in zip(per_chunk, per_chunk[1:], strict=False)]
 
-    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Chunk numbers of all texts, how many each has, and which texts have tokens.
+    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Chunk numbers of all texts, and where each text's end (from 0).
 
-        Texts whose bytes the tokens do not give back have none.
+        Null and empty texts have none, nor have those whose bytes the tokens do not give back.
         """
-        numbers, counts = self.chunks.of([" " + t if t else "" for t in texts])
-        first = np.append(0, np.cumsum(counts))
-        differing = np.append(0, np.cumsum(self.totals[numbers, 5]))[first]
-        return numbers, counts, np.array([bool(t) for t in texts], dtype=bool) & (np.diff(differing) == 0)
+        if self.chunks.full:
+            self._forget()
+        numbers, counts, new = self.chunks.of([" " + t if t else "" for t in texts])
+        if new:
+            self._learn(new)
+        differing = np.append(0, np.cumsum(self.totals[numbers, -1]))[np.append(0, np.cumsum(counts))]
+        whole = np.diff(differing) == 0
+        return numbers[np.repeat(whole, counts)], np.append(0, np.cumsum(counts * whole))
 
 
-def _link_rows(models):
-    """How often the tokens of each pair are linked in the rows of a task."""
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the rows of `values` between each end and the next."""
+    return np.diff(np.concatenate([np.zeros((1, *values.shape[1:]), dtype=np.int64), np.cumsum(values, axis=0)])[ends], axis=0)
 
-    def counted(aligned: _AlignedChunks, seen: np.ndarray) -> pa.RecordBatch:
-        times = np.repeat(seen, np.diff(aligned.pair_ends))
-        pairs, which = np.unique(aligned.pairs[times > 0], return_inverse=True)
-        links = np.bincount(which, times[times > 0], len(pairs)).astype(np.int64)
-        return pa.record_batch([pairs, links], names=["pair", "links"])
 
+def _document_rows(models, digest: bool, names: list[str]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned, seen = _AlignedChunks(*models.value), np.zeros(0, dtype=np.int64)
+        aligned = _AlignedChunks(*models.value)
         for batch in batches:
-            for row, end, _, _ in text_slices(batch.column(0)):
-                if aligned.chunks.full:
-                    yield counted(aligned, seen)
-                    aligned.forget()
-                    seen = np.zeros(0, dtype=np.int64)
-                numbers, counts, valid = aligned.of(batch.column(0).slice(row, end - row).to_pylist())
-                more = np.bincount(numbers[np.repeat(valid, counts)], minlength=len(aligned.groups))
-                more[: len(seen)] += seen
-                seen = more
-        yield counted(aligned, seen)
+            for row, end, _, _ in text_slices(batch.column(1)):
+                numbers, ends = aligned.of(batch.column(1).slice(row, end - row).to_pylist())
+                spelled = list(map(aligned.groups.__getitem__, numbers.tolist()))
+                groups = [";".join(spelled[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
+                if digest:
+                    groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                begin, sizes = aligned.linked_ends[numbers], aligned.totals[numbers, 3]
+                linked, lists = aligned.linked[:, each(begin, sizes)], pa.array(np.append(0, np.cumsum(sizes))[ends].astype(np.int32))
+                yield pa.record_batch(
+                    [
+                        batch.column(0).slice(row, end - row),
+                        *(pa.array(column) for column in _sums(aligned.totals[numbers, :5], ends).T.copy()),
+                        pa.array(groups, pa.string()),
+                        *(pa.ListArray.from_arrays(lists, pa.array(ids)) for ids in linked),
+                    ],
+                    names=names,
+                )
 
     return rows
 
 
-def count_linked_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, text_column: str = "text") -> DataFrame:
-    """How often tokens are linked in all of `docs`: `a_id`, `b_id`, `links`, and whether no other `a_id` is linked more often to the `b_id`.
+def _pairs(batch: pa.RecordBatch, at: int) -> np.ndarray:
+    """The linked pairs of two list columns as single numbers."""
+    return batch.column(at).flatten().to_numpy().astype(np.int64) << 32 | batch.column(at + 1).flatten().to_numpy()
 
-    Files and texts as in `align_tokens`.
-    """
-    counts = docs.select(text_column).transform(map_batches, _link_rows(_broadcast_models(docs, byte_vocabulary, piece_model)), "pair bigint, links bigint")
-    counts = counts.groupBy("pair").agg(F.sum("links").alias("links")).selectExpr("pair", "shiftright(pair, 32) as a_id", "pair & 4294967295 as b_id", "links")
-    most = counts.groupBy("b_id").agg(F.max("links").alias("most"))  # a row for each id of a vocabulary
-    return counts.join(most, "b_id").select("a_id", "b_id", "links", (F.col("links") == F.col("most")).alias("best"))
 
+def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs, links = np.unique(_pairs(batch, 0), return_counts=True)
+        yield pa.record_batch([pairs, links.astype(np.int64)], names=["pair", "links"])
 
-def _broadcast_models(docs: DataFrame, byte_vocabulary: str, piece_model: str):
-    with open(byte_vocabulary, encoding="utf-8") as a, open(piece_model, "rb") as b:
-        return docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
+
+def count_linked_tokens(aligned: DataFrame) -> DataFrame:
+    """How often tokens are linked in all documents: `pair`, `links`, and `best` (1 if no other pair of the same second token is linked more often, else 0)."""
+    counts = aligned.select("a_linked", "b_linked").transform(map_batches, _count_rows, "pair bigint, links bigint").groupBy("pair").agg(F.sum("links").alias("links"))
+    second = F.col("pair").bitwiseAND(F.lit(2**32 - 1)).alias("second")
+    counts = counts.select("pair", "links", second).checkpoint()
+    most = counts.groupBy("second").agg(F.max("links").alias("most"))  # a row for each id of a vocabulary
+    return counts.join(most, "second").select("pair", "links", (F.col("links") == F.col("most")).cast("bigint").alias("best"))
 
 
 def _split_by_count(counts: DataFrame, most: int) -> tuple[np.ndarray, DataFrame]:
-    """The most frequent pairs, `most` at most, as columns (pair, links, best); and the other pairs as a table."""
+    """The most frequent pairs, `most` at most, as sorted columns (pair, links, best); and the other pairs as a table."""
     magnitude = F.length(F.bin("links"))
     sizes = {r[0]: r[1] for r in counts.groupBy(magnitude).count().collect()}  # 64 rows at most
     least, total = 64, 0
     while least > 0 and total + sizes.get(least, 0) <= most:
         total += sizes.get(least, 0)
         least -= 1
-    pair = F.shiftleft("a_id", 32).bitwiseOR(F.col("b_id")).alias("pair")
-    rows = counts.select(pair, "links", F.col("best").cast("bigint").alias("best"), magnitude.alias("magnitude"))
-    frequent = rows.where(F.col("magnitude") > least).select("pair", "links", "best").toArrow()
-    table = np.stack([frequent[name].to_numpy() for name in ("pair", "links", "best")]).astype(np.int64)
-    return table[:, np.argsort(table[0])], rows.where(F.col("magnitude") <= least).drop("magnitude")
+    frequent = counts.where(magnitude > least).toArrow()
+    table = np.stack([frequent[name].to_numpy() for name in ("pair", "links", "best")])
+    return table[:, np.argsort(table[0])], counts.where(magnitude <= least)
+
 
+def _total_rows(frequent, names: list[str]):
+    """Adds up the counts of each document's links, and lists those whose pair is not in the table."""
 
-def _document_rows(models, frequent, digest: bool, names: list[str]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = _AlignedChunks(*models.value)
-        pairs, links, best = frequent.value
-        scores = np.zeros((0, 3), dtype=np.int64)  # per chunk: links of best pairs, sum of counts, links of other pairs
+        known, links, best = frequent.value
         for batch in batches:
-            for row, end, _, _ in text_slices(batch.column(1)):
-                if aligned.chunks.full:
-                    aligned.forget()
-                    scores = scores[:0]
-                numbers, counts, valid = aligned.of(batch.column(1).slice(row, end - row).to_pylist())
-                new = aligned.pairs[aligned.pair_ends[len(scores)] :]
-                at = np.minimum(np.searchsorted(pairs, new), max(0, len(pairs) - 1))
-                known = pairs[at] == new if len(pairs) else np.zeros(len(new), dtype=bool)
-                values = np.stack([best[at] * known, links[at] * known, ~known]) if len(pairs) else np.stack([known, known, ~known]).astype(np.int64)
-                sums = np.concatenate([np.zeros((3, 1), dtype=np.int64), np.cumsum(values, axis=1)], axis=1)
-                scores = np.concatenate([scores, np.diff(sums[:, aligned.pair_ends[len(scores) :] - aligned.pair_ends[len(scores)]], axis=1).T])
-                first = np.append(0, np.cumsum(counts))
-                per_chunk = np.concatenate([aligned.totals[numbers, :5], scores[numbers]], axis=1)
-                per_text = np.diff(np.concatenate([np.zeros((1, 8), dtype=np.int64), np.cumsum(per_chunk, axis=0)])[first], axis=0) * valid[:, None]
-                groups, others = [], []
-                for a, b, has_tokens, unknown in zip(first.tolist(), first[1:].tolist(), valid.tolist(), per_text[:, 7].tolist(), strict=False):
-                    text = ";".join(map(aligned.groups.__getitem__, numbers[a:b].tolist())) if has_tokens else ""
-                    groups.append(hashlib.sha256(text.encode()).hexdigest() if digest and text else text)
-                    others.append(_unknown_pairs(aligned, numbers[a:b], pairs) if unknown else [])
-                columns = [pa.array(column) for column in per_text[:, :7].T.copy()]
-                yield pa.record_batch([batch.column(0).slice(row, end - row), *columns, pa.array(groups, pa.string()), pa.array(others, pa.list_(pa.int64()))], names=names)
+            pairs, ends = _pairs(batch, 1), np.append(0, np.cumsum(batch.column(1).value_lengths().to_numpy()))
+            distinct, which = np.unique(pairs, return_inverse=True)
+            at = np.searchsorted(known, distinct)
+            missing = np.append(known, -1)[at] != distinct
+            sums = _sums(np.stack([np.where(missing, 0, np.append(counts, 0)[at]) for counts in (best, links)], axis=1)[which], ends)
+            missing = missing[which]
+            others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(missing))[ends].astype(np.int32)), pa.array(pairs[missing]))
+            yield pa.record_batch([batch.column(0), *(pa.array(s) for s in sums.T.copy()), others], names=names)
 
     return rows
 
 
-def _unknown_pairs(aligned: _AlignedChunks, numbers: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The linked pairs of these chunks that are not in `pairs`, as often as they are linked."""
-    begin = aligned.pair_ends[numbers]
-    linked = aligned.pairs[each(begin, aligned.pair_ends[numbers + 1] - begin)]
-    return linked[~np.isin(linked, pairs)]
-
-
 def align_tokens(
     docs: DataFrame,
     byte_vocabulary: str,
@@ -277,7 +262,8 @@ def align_tokens(
 
     Both read the text behind a space. Tokens that end at the same byte are linked. Returns the id and
 
-    * `n_a`, `n_b`, `n_groups`, `n_links`, `n_overlaps`: tokens, groups, linked and overlapping pairs;
+    * `n_a`, `n_b`, `n_groups`: tokens and groups;
+    * `n_links`, `n_overlaps`, `n_shared`: pairs of tokens that are linked, overlap, and share a group;
     * `n_best`: links whose pair of tokens is linked more often in all of `docs` than any other of that
       second token (or as often);
     * `count_sum`: how often the pairs are linked in all of `docs`, summed over the links;
@@ -285,22 +271,25 @@ def align_tokens(
 
     Null and empty texts, and those whose bytes one vocabulary's tokens do not give back, have zeros and an
     empty string. Rows that share an id, or have none, are documents of their own. Other columns are left out.
+
+    Texts are tokenized once; the linked ids are kept in a table under the shared checkpoint folder.
     """
-    models = _broadcast_models(docs, byte_vocabulary, piece_model)
-    pairs = count_linked_tokens(docs, byte_vocabulary, piece_model, text_column).checkpoint()
-    table, rare = _split_by_count(pairs, frequent_pairs)
-    measures = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps", "n_best", "count_sum"]
-    names = ["document", *measures, "groups", "others"]
-    kinds = [docs.schema[id_column].dataType, *[LongType()] * len(measures), StringType(), ArrayType(LongType())]
+    spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "token-alignment")
+    with open(byte_vocabulary, encoding="utf-8") as a, open(piece_model, "rb") as b:
+        models = spark.sparkContext.broadcast((a.read(), b.read()))
+    names = ["document", *MEASURES, "groups", "a_linked", "b_linked"]
+    kinds = [docs.schema[id_column].dataType, *[LongType()] * len(MEASURES), StringType(), *[ArrayType(IntegerType())] * 2]
     schema = StructType([StructField(n, k) for n, k in zip(names, kinds, strict=True)])
-    found = (
-        docs.select(F.col(id_column).alias("document"), F.col(text_column).alias("text"))
-        .transform(map_batches, _document_rows(models, docs.sparkSession.sparkContext.broadcast(table), digest, names), schema)
-        .withColumn("row", F.monotonically_increasing_id())
-        .checkpoint()
+    texts = docs.select(F.col(id_column).alias("document"), F.col(text_column).alias("text"))
+    texts.transform(map_batches, _document_rows(models, digest, names), schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    aligned = spark.read.parquet(folder)
+
+    table, rare = _split_by_count(count_linked_tokens(aligned).checkpoint(), frequent_pairs)
+    totals = aligned.select("row", "a_linked", "b_linked").transform(
+        map_batches, _total_rows(spark.sparkContext.broadcast(table), ["row", "n_best", "count_sum", "others"]), "row bigint, n_best bigint, count_sum bigint, others array<bigint>"
     )
-    others = found.select("row", F.explode("others").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("times")).join(rare, "pair")
-    others = others.groupBy("row").agg(F.sum(F.col("times") * F.col("best")).alias("more_best"), F.sum(F.col("times") * F.col("links")).alias("more_links"))
-    more = {"n_best": "more_best", "count_sum": "more_links"}
-    values = [(F.col(m) + F.coalesce(F.col(more[m]), F.lit(0))).alias(m) if m in more else F.col(m) for m in measures]
-    return found.join(others, "row", "left").select(F.col("document"), *values, "groups").toDF(id_column, *measures, "groups")
+    others = totals.select("row", F.explode("others").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("times")).join(rare, "pair")
+    totals = totals.select("row", "n_best", "count_sum").union(others.select("row", F.col("times") * F.col("best"), F.col("times") * F.col("links")))
+    totals = totals.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    measures = [*MEASURES, "n_best", "count_sum", "groups"]
+    return aligned.join(totals, "row").select("document", *measures).toDF(id_column, *measures)
