@@ -188,7 +188,7 @@ def _document_rows(models, digest: bool, names: list[str]):
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(row, end - row),
-                        *(pa.array(column) for column in _sums(aligned.totals[numbers, :5], ends).T.copy()),
+                        *(pa.array(column) for column in _sums(aligned.totals[numbers, :-1], ends).T.copy()),
                         pa.array(groups, pa.string()),
                         *(pa.ListArray.from_arrays(lists, pa.array(ids)) for ids in linked),
                     ],
