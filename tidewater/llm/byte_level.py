@@ -32,7 +32,9 @@ class ByteLevelTokenizer:
         self.fast = tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.definition, self.plain, self.patient = definition, plain, None
 
-    def ids(self, text: str) -> np.ndarray:
+    def ids(self, text: str) -> np.ndarray | list[int]:
+        if len(text) <= FAST_CHARACTERS and self.plain:
+            return self.fast.encode_ordinary(text)
         if len(text) <= FAST_CHARACTERS:
             return self.fast.encode_to_numpy(text, allowed_special=self.allowed, disallowed_special=())
         if self.patient is None:

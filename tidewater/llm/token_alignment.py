@@ -115,6 +115,7 @@ class _AlignedChunks:
         self.b_model = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.a_bytes = _Bytes([self.a_model.tokens.get(i, b"") for i in range(max(self.a_model.tokens) + 1)])
         self.b_bytes = _Bytes(_piece_tokens(self.b_model))
+        self.numerals = [str(i) for i in range(max(len(self.a_bytes.sizes), len(self.b_bytes.sizes)))]
         self._forget()
 
     def _forget(self) -> None:
@@ -145,13 +146,14 @@ class _AlignedChunks:
         self.linked_ends = np.concatenate([self.linked_ends, self.linked_ends[-1] + per_chunk[1:]])
         self.groups += self._spelled(a_ids.tolist(), b_ids.tolist(), a.tolist(), b.tolist(), per_chunk.tolist())
 
-    @staticmethod
-    def _spelled(a_ids: list[int], b_ids: list[int], a_last: list[int], b_last: list[int], per_chunk: list[int]) -> list[str]:
+    def _spelled(self, a_ids: list[int], b_ids: list[int], a_last: list[int], b_last: list[int], per_chunk: list[int]) -> list[str]:
+        a, b = (list(map(self.numerals.__getitem__, ids)) for ids in (a_ids, b_ids))
         groups, a0, b0 = [], 0, 0
         for a1, b1 in zip(a_last, b_last, strict=True):
-            groups.append(",".join(map(str, a_ids[a0 : a1 + 1])) + "|" + ",".join(map(str, b_ids[b0 : b1 + 1])))
+            first = a[a1] if a0 == a1 else ",".join(a[a0 : a1 + 1])
+            groups.append(f"{first}|{b[b1]}" if b0 == b1 else f"{first}|{','.join(b[b0 : b1 + 1])}")
             a0, b0 = a1 + 1, b1 + 1
-        return [";".join(groups[i:j]) for i, j in zip(per_chunk, per_chunk[1:], strict=False)]
+        return [groups[i] if j == i + 1 else ";".join(groups[i:j]) for i, j in zip(per_chunk, per_chunk[1:], strict=False)]
 
     def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Chunk numbers of all texts, and where each text's end (from 0).
