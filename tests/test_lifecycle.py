@@ -2,6 +2,7 @@
 
 import pytest
 
+from tidewater import lakehouse
 from tidewater.lakehouse import Lakehouse
 from tidewater.plans.lifecycle import erase_users, run_empty_table_lifecycle
 from tidewater.plans.loads import EVENTS_CLEAN, EVENTS_RAW, ORDERS, USERS, ingest_raw
@@ -14,10 +15,11 @@ def test_lifecycle_states(spark, sf0001):
     assert states == [("create", True, 0), ("append", True, True), ("replace", True, 0), ("drop", False, None), ("drop_if_exists", False, None)]
 
 
-def test_drop_deletes_only_what_this_run_wrote(spark, scratch):
+def test_drop_deletes_only_what_this_process_wrote(spark, scratch, monkeypatch):
     first = Lakehouse(spark, scratch)
     first.replace("t", spark.range(3))
     earlier = first.segments("t")
+    monkeypatch.setattr(lakehouse, "_made", set())  # as if that was an earlier process
     second = Lakehouse(spark, scratch)
     second.replace("t", spark.range(5))
     own = second.segments("t")

@@ -112,12 +112,14 @@ def test_update_users_fills_emails_and_reruns_unchanged(spark):
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
 
 
-def test_update_users_fails_on_two_source_rows(spark):
-    day = datetime(2026, 6, 1, tzinfo=timezone.utc)
-    known = spark.createDataFrame([("u1", 1, None)], "user_id string, user_first_touch_timestamp bigint, email string")
-    updates = _updates(spark, [("u1", 1, "a@x", day), ("u1", 9, "b@x", day)])
-    with pytest.raises(MergeError):
-        update_users(users_with_load_time(known), updates)
+def test_update_users_takes_the_earliest_of_several_first_touches(spark):
+    # Made-up users and updates for the test.
+    early, late = datetime(2026, 6, 1, tzinfo=timezone.utc), datetime(2026, 6, 2, tzinfo=timezone.utc)
+    known = spark.createDataFrame([("u1", 5, None)], "user_id string, user_first_touch_timestamp bigint, email string")
+    updates = _updates(spark, [("u1", 1, "a@x", late), ("u1", 9, "b@x", early), ("u2", 9, None, late), ("u2", 3, "c@x", early)])
+    merged = update_users(users_with_load_time(known), updates).collect()
+    rows = {r.user_id: (r.user_first_touch_timestamp, r.email, r[ACTION]) for r in merged}
+    assert len(merged) == 2 and rows == {"u1": (5, "b@x", "update"), "u2": (3, "c@x", "insert")}
 
 
 def test_updating_merge_refuses_duplicate_source_keys(spark):

@@ -13,7 +13,16 @@ NOTHING = (None,) * 5
 @pytest.mark.parametrize(("payload", "expected"), [
     (GOOD, PARSED),
     (f" {GOOD}\n", PARSED),
+    (f"\n\t{GOOD}\r\n", PARSED),
     (GOOD + " trailing", NOTHING),
+    (GOOD + "]", NOTHING),
+    (GOOD + "] trailing", NOTHING),
+    (GOOD + "}", NOTHING),
+    (GOOD + "} trailing", NOTHING),
+    (GOOD + "]}", NOTHING),
+    (GOOD + ",", NOTHING),
+    (f'{GOOD},"w":{GOOD}', NOTHING),
+    (f"{GOOD}\n5", NOTHING),
     (GOOD + GOOD, NOTHING),
     (f"{GOOD},{GOOD}", NOTHING),
     (f"[{GOOD}]", NOTHING),

@@ -34,9 +34,15 @@ def _text_only(value: Column, kind: T.DataType) -> Column:
 
 
 def _is_one_object(text: Column) -> Column:
-    """Whether the text is one complete JSON object with nothing behind it."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.ltrim(text).startswith("{") & alone, F.lit(False))
+    """Whether the text is one complete JSON object with nothing but white space around it.
+
+    Spark's parsers stop behind the first value. Put into an array and into an object, the text must leave
+    both with one entry: what closes the one too early is an error in the other.
+    """
+    begins = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(begins & element & field, F.lit(False))
 
 
 def with_parsed_columns(df: DataFrame, value: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,8 +53,8 @@ def with_parsed_columns(df: DataFrame, value: str, schema: T.StructType, keep: S
     is absent, JSON null or of the wrong type (an event time given as text, a user id given as a
     number) is NULL while the others keep their values.
 
-    Each value is parsed once, in a projection below a generator (``inline``),
-    so later filters on parsed fields cannot be pushed below it and repeat the parse.
+    All this happens in a projection below a generator (``inline``), so later
+    filters on parsed fields cannot be pushed below it and repeat the parse.
     """
     text = F.col(value).cast("string")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

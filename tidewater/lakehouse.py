@@ -9,6 +9,8 @@ Plain Parquet has no transaction log, so a table here is a list of folders
   readable as snapshots;
 * an append, and each micro-batch of a streaming load, writes a new segment
   folder; a segment belongs to the table once its audit row exists;
+* a rewrite of some partitions writes a folder that holds those partitions anew;
+  readers leave them out of all earlier folders;
 * every write appends one row to the audit log ``<root>/_audit_log``
   (seq, table_name, operation, rows_written, path, written_at), which is also
   where the current segments of each table are read from, so a restarted job
@@ -20,6 +22,7 @@ format.
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import delete_folder, path_exists
+from tidewater.session import delete_folder, path_exists, subfolders
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -44,7 +47,13 @@ AUDIT_SCHEMA = T.StructType(
 # Segment kinds recorded in the audit log.
 VERSION = "version"  # a full copy of the table; starts a new list of segments
 SEGMENT = "segment"  # an extra folder that belongs to the table from now on
+PARTITIONS = "partitions"  # a folder whose partitions take the place of the same ones in earlier folders
 DROPPED = "dropped"  # the table has no contents until it is created anew
+EXPIRED = "expired"  # only the latest versions (as many as rows_written says) can still be read
+
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows whose partition column is NULL
+
+_made: set[str] = set()  # folders that this process wrote, the only ones that are ever deleted
 
 
 class Lakehouse:
@@ -54,7 +63,6 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[dict] = []
-        self._made: set[str] = set()  # folders that this object wrote, the only ones it ever deletes
         if path_exists(spark, self.audit_path):
             self._log = [r.asDict() for r in spark.read.parquet(self.audit_path).orderBy("seq").collect()]
 
@@ -90,10 +98,14 @@ class Lakehouse:
                 found = [r["path"]]
             elif r["kind"] == DROPPED:
                 found = []
-            elif r["kind"] == SEGMENT and r["path"] not in found:
+            elif r["kind"] in (SEGMENT, PARTITIONS) and r["path"] not in found:
                 found.append(r["path"])
         return found
 
+    def tables(self) -> list[str]:
+        """Names of all tables that have contents."""
+        return [t for t in sorted({r["table_name"] for r in self._log}) if self.exists(t)]
+
     def exists(self, table: str) -> bool:
         return bool(self.segments(table))
 
@@ -113,13 +125,26 @@ class Lakehouse:
         """Number of the table's latest audit row of this operation, 0 without one."""
         return max((r["seq"] for r in self._log if (r["table_name"], r["operation"]) == (table, operation)), default=0)
 
+    def _replaced(self, parts: list[str]) -> list[str | None]:
+        """Per folder, a condition that leaves out the partitions that later folders hold anew."""
+        partial = {r["path"] for r in self._log if r["kind"] == PARTITIONS}
+        conditions, gone = [], {}
+        for path in reversed(parts):
+            tests = [f"coalesce(cast(`{column}` as string), '{_NO_VALUE}') not in ({', '.join(map(repr, sorted(values)))})" for column, values in gone.items()]
+            conditions.append(" and ".join(tests) or None)
+            if path in partial:
+                for column, value in (name.split("=", 1) for name in subfolders(self.spark, path) if "=" in name):
+                    gone.setdefault(column, set()).add(value)
+        return conditions[::-1]
+
     def _union(self, parts: list[str]) -> DataFrame:
-        first = self.spark.read.parquet(parts[0])
-        columns = first.columns
-        out = first
-        for p in parts[1:]:
-            # Later segments may be empty stream sinks: read them with the table's schema.
-            out = out.unionByName(self.spark.read.schema(first.schema).parquet(p).select(*columns))
+        """The rows of all folders but replaced partitions."""
+        schema, out = self.spark.read.parquet(parts[0]).schema, None
+        for path, condition in zip(parts, self._replaced(parts), strict=True):
+            # Later folders may be empty stream sinks: read them with the table's schema.
+            rows = self.spark.read.schema(schema).parquet(path).select(*schema.names)
+            rows = rows if condition is None else rows.where(condition)
+            out = rows if out is None else out.union(rows)
         return out
 
     def publish_views(self, database: str) -> list[str]:
@@ -139,11 +164,11 @@ class Lakehouse:
             schema = self.spark.read.parquet(parts[0]).schema
             columns = ", ".join(f"`{c}`" for c in schema.names)
             selects = []
-            for i, path in enumerate(parts):
+            for i, (path, condition) in enumerate(zip(parts, self._replaced(parts), strict=True)):
                 segment = f"{database}.`_{table}_segment_{i}`"
                 self.spark.sql(f"DROP TABLE IF EXISTS {segment}")
                 self.spark.catalog.createTable(segment.replace("`", ""), path=path, source="parquet", schema=schema)
-                selects.append(f"SELECT {columns} FROM {segment}")
+                selects.append(f"SELECT {columns} FROM {segment}" + (f" WHERE {condition}" if condition else ""))
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table}` AS " + " UNION ALL ".join(selects))
             published.append(f"{database}.{table}")
         return published
@@ -154,10 +179,30 @@ class Lakehouse:
         if len(marks) <= versions_back:
             raise KeyError(f"table {table!r} keeps no version {versions_back} back")
         parts = self.segments(table, self._log[: marks[-versions_back]])
+        if not [v for v in self.history(table) if v["seq"] <= self._log[marks[-versions_back] - 1]["seq"]][-1]["readable"]:
+            raise KeyError(f"table {table!r}: the version {versions_back} back has expired")
         if not all(path_exists(self.spark, p) for p in parts):
             raise KeyError(f"table {table!r}: the version {versions_back} back was deleted")
         return self._union(parts)
 
+    def history(self, table: str) -> list[dict]:
+        """Every write to ``table``, each of which made a version of it (from 1), and whether that is still readable."""
+        found: list[dict] = []
+        for r in self._log:
+            if r["table_name"] == table and r["kind"] == EXPIRED:
+                for version in found[: -r["rows_written"]]:
+                    version["readable"] = False
+            elif r["table_name"] == table:
+                found.append({"version": len(found) + 1, "seq": r["seq"], "operation": r["operation"], "readable": r["kind"] != DROPPED})
+        return found
+
+    def read_version(self, table: str, version: int) -> DataFrame:
+        """The table as the write of that number (see :meth:`history`) left it."""
+        wanted = self.history(table)[version - 1]
+        if not wanted["readable"]:
+            raise KeyError(f"table {table!r}: version {version} has expired")
+        return self._union(self.segments(table, self._log[: wanted["seq"]]))
+
     def writes(self) -> int:
         """Number of writes recorded in the audit log."""
         return len(self._log)
@@ -189,7 +234,7 @@ class Lakehouse:
         if partition_by:
             # Let adaptive execution split hot partition values and merge small ones before writing.
             observed = observed.hint("rebalance", *partition_by)
-        self._made.add(path)
+        _made.add(path)
         writer = observed.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -228,15 +273,36 @@ class Lakehouse:
     def delete_unused(self, table: str) -> list[str]:
         """Delete all data of ``table`` but its current contents. Earlier versions cannot be read any more.
 
-        Only folders that this object wrote are deleted. Returns those of earlier runs that still
+        Only folders that this process wrote are deleted. Returns those of earlier runs that still
         exist, for whoever looks after the storage to remove.
         """
         current = self.segments(table)
         recorded = {r["path"] for r in self._log if r["table_name"] == table and r["kind"] != DROPPED}
         unused = [p for p in sorted(recorded) if p not in current and path_exists(self.spark, p)]
-        for path in self._made.intersection(unused):
+        for path in _made.intersection(unused):
+            delete_folder(self.spark, path)
+        return [p for p in unused if p not in _made]
+
+    def expire_versions(self, table: str, keep: int = 1) -> list[str]:
+        """Make all but the latest ``keep`` versions of ``table`` unreadable, and delete what only they need.
+
+        Versions expire whoever wrote them. Of the folders, only those that this process wrote are
+        deleted; the others are returned, for whoever looks after the storage to remove.
+        """
+        if keep < 1:
+            raise ValueError("the current version cannot expire")
+        if any(v["readable"] for v in self.history(table)[:-keep]):
+            self._record(table, "expire", keep, self.segment_path(table, ""), EXPIRED)
+        needed = {p for v in self.history(table) if v["readable"] for p in self.segments(table, self._log[: v["seq"]])}
+        stored = {self.segment_path(table, name) for name in self._stored(table)}
+        unused = sorted(stored - needed)
+        for path in _made.intersection(unused):
             delete_folder(self.spark, path)
-        return [p for p in unused if p not in self._made]
+        return [p for p in unused if p not in _made]
+
+    def _stored(self, table: str) -> list[str]:
+        """Names of all data folders of ``table``, also those that stopped writes left behind."""
+        return [name for name in subfolders(self.spark, self.segment_path(table, "")) if re.match(r"(v|a|p)\d+-", name)]
 
     def append_batch(self, table: str, df: DataFrame, stream: str, batch: int, operation: str = "append") -> int:
         """Append a stream's micro-batch exactly once. Returns rows added.
@@ -274,6 +340,17 @@ class Lakehouse:
             self._record(table, operation, rows, path, SEGMENT)
         return rows
 
+    def replace_partitions(self, table: str, df: DataFrame, partition_by: list[str], operation: str = "merge", changed: int | None = None) -> int:
+        """Put the partitions that ``df`` holds in the place of those in ``table``; all others keep their files.
+
+        ``df`` must hold all rows of its partitions. Returns rows written; the audit row says ``changed`` instead if given.
+        """
+        path = self.segment_path(table, f"p{len(self._log) + 1:05d}-{uuid.uuid4().hex[:8]}")
+        rows, _ = self._write(df, path, "errorifexists", partition_by)
+        if rows:
+            self._record(table, operation, rows if changed is None else changed, path, PARTITIONS)
+        return rows
+
     def rewrite_merged(self, table: str, merged: DataFrame, action_column: str, counts, skip_unchanged: bool = False) -> int:
         """Write a merge result as a new version; the audit row counts inserted plus updated rows.
 

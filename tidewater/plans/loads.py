@@ -17,7 +17,7 @@ from tidewater.functions.time import micros_to_date, millis_to_date
 from tidewater.lakehouse import Lakehouse
 from tidewater.operators.dedupe import greatest_record_per_key, max_per_key
 from tidewater.operators.joins import anti_join_large
-from tidewater.operators.merge import ACTION, assert_unique_keys, merge_counts, merge_rows, s, t
+from tidewater.operators.merge import ACTION, merge_counts, merge_rows, s, t
 from tidewater.schemas import EVENT, EVENT_COLUMNS, EVENT_KEY, RAW_RECORD
 from tidewater.session import ShopTables, new_workspace
 
@@ -116,20 +116,22 @@ def dedupe_user_emails(updates: DataFrame) -> DataFrame:
     return max_per_key(updates, ["user_id"], ["email"])
 
 
-def update_users(users: DataFrame, updates: DataFrame) -> DataFrame:
-    """Fill missing emails of known users and add new users (result carries ``_merge_action``).
+def one_update_per_user(updates: DataFrame) -> DataFrame:
+    """Each user's greatest email, latest update and earliest first touch, taken separately."""
+    return updates.groupBy("user_id").agg(
+        F.min("user_first_touch_timestamp").alias("user_first_touch_timestamp"), F.max("email").alias("email"), F.max("updated").alias("updated")
+    )
 
-    Fails, before anything is written, when one user_id has several source rows.
-    """
-    source = dedupe_user_updates(updates)
-    keys = assert_unique_keys(source, ["user_id"], "deduplicated user updates")
+
+def update_users(users: DataFrame, updates: DataFrame) -> DataFrame:
+    """Fill missing emails of known users and add new users (result carries ``_merge_action``)."""
+    source = one_update_per_user(updates)
     return merge_rows(
         users,
         source,
         ["user_id"],
         update={"email": s("email"), "updated": s("updated")},
         update_when=t("email").isNull() & s("email").isNotNull(),
-        source_keys=keys,
     )
 
 
@@ -189,14 +191,6 @@ def ingest_raw(lh: Lakehouse, raw: DataFrame, after: date | None = None) -> int:
     return lh.append(EVENTS_RAW, rows)
 
 
-def ingest_unseen_raw(lh: Lakehouse, raw: DataFrame) -> int:
-    """Append the messages whose topic, partition and offset the raw events table lacks."""
-    message = ["topic", "partition", "offset"]
-    if lh.exists(EVENTS_RAW):
-        raw = raw.join(lh.read(EVENTS_RAW).select(*message), message, "left_anti").select(*raw.columns)
-    return lh.append(EVENTS_RAW, raw_events(raw), skip_empty=True)
-
-
 def promote(lh: Lakehouse, raw: DataFrame) -> int:
     """Insert unseen, deduplicated events from raw records into the clean events table.
 
@@ -441,8 +435,8 @@ INGEST_NEW_ORDERS_SQL = "SELECT * FROM order_history UNION ALL SELECT * FROM rec
 # The users table after the history load (load time 2026-06-01 UTC) and the merge of updates.
 USERS_AFTER_UPDATE_CTE = """
 src AS (
-  SELECT user_id, user_first_touch_timestamp, max(email) AS email, max(updated) AS updated
-  FROM user_updates GROUP BY user_id, user_first_touch_timestamp
+  SELECT user_id, min(user_first_touch_timestamp) AS user_first_touch_timestamp, max(email) AS email, max(updated) AS updated
+  FROM user_updates GROUP BY user_id
 ),
 tgt AS (
   SELECT TIMESTAMPTZ '2026-06-01 00:00:00+00' AS updated, user_id, user_first_touch_timestamp, email FROM shop_users

@@ -24,13 +24,13 @@ from tidewater.plans.loads import (
     EVENTS_RAW,
     ORDERS,
     USERS,
-    ingest_unseen_raw,
     load_event_history,
     load_order_history,
     load_user_history,
     merge_updates,
     promote,
 )
+from tidewater.plans.offsets import load_unseen
 from tidewater.plans.reshaping import clickpaths, transactions
 from tidewater.session import ShopTables, new_workspace
 from tidewater.sources.catalog import create_database
@@ -68,7 +68,7 @@ def load_histories(lh: Lakehouse, tables: ShopTables, loaded_at: datetime = DEFA
 
 def load_delivery(lh: Lakehouse, messages: DataFrame, updates: DataFrame, orders_folder: str, orders_pattern: str | None = None) -> None:
     """Load messages, user updates and order files, leaving out all that was loaded before."""
-    ingest_unseen_raw(lh, messages)
+    load_unseen(lh, messages)
     merge_updates(lh, updates, skip_unchanged=True)
     landed = lh.read_appended(EVENTS_RAW, after=lh.last_write(EVENTS_CLEAN, "merge"))
     if landed is not None:
