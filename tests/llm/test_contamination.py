@@ -70,3 +70,13 @@ def test_empty_tables(spark):
     row = find_benchmark_passages(docs, none).first()
     assert (row.n_words, row.hit_spans, row.hit_items) == (2, [], [])
     assert find_benchmark_passages(docs.where("false"), none).collect() == []
+
+
+def test_items_without_an_id_mark_their_passages(spark):
+    """Made-up texts."""
+    docs = spark.createDataFrame([(1, "x a b c y")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "a b c"), ("7", "b c y")], "item_id string, text string")
+    [found] = find_benchmark_passages(docs, items.where("item_id is null")).collect()
+    assert (found.hit_spans, found.hit_items) == ([1, 4], [])
+    [found] = find_benchmark_passages(docs, items).collect()
+    assert (found.hit_spans, found.hit_items) == ([1, 5], ["7"])

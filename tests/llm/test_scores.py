@@ -46,7 +46,7 @@ def test_lexicon_edits_in_beginnings_and_ordinary_words():
         _, _, data, offsets = next(text_slices(pa.array([text])))
         return Words(data, offsets, ALPHANUMERIC_LOWER)
 
-    matcher.leave_out(words("spindle oafis"), np.array([True, False]))
+    matcher.ordinary = matcher.misspelled(words("spindle oafis"), np.array([True, False]))
     found = matcher.match(words("swindler swimdled swndler swindeler windling spindles oafis oak"))
     assert list(zip(*(f.tolist() for f in found), strict=True)) == [(0, 0, 0), (1, 0, 1), (2, 0, 1), (3, 0, 1), (4, 0, 1), (6, 1, 1)]
 
@@ -74,17 +74,32 @@ def test_quoted_terms_count_apart(spark):
     assert min(scores[i] for i in range(60)) >= 0.5 > max(scores[i] for i in range(100, 160))
 
 
-def test_terms_that_some_clean_texts_have():
+def _learned(spark, toxic, clean):
+    rows = [(i, int(i < len(toxic)), text) for i, text in enumerate(toxic + clean)]
+    return {t.text for t in learn_lexicon(spark.createDataFrame(rows, "number bigint, toxic bigint, text string"))}
+
+
+def test_terms_that_some_clean_texts_have(spark):
     """Made-up texts: an insult in 30 % of the toxic and 2 % of the clean ones."""
     toxic = [f"town{i} {'villain' if i % 10 < 3 else 'weather'} today" for i in range(500)]
     clean = [f"road{i} {'villain' if i % 50 == 0 else 'weather'} today" for i in range(500)]
-    assert "villain" in {t.text for t in learn_lexicon(toxic, clean)}
+    assert "villain" in _learned(spark, toxic, clean)
 
 
-def test_all_telling_terms_are_learned():
+def test_all_telling_terms_are_learned(spark):
     """Made-up texts: 300 insults, a fifth of them in each toxic text."""
     toxic = [" ".join(f"{j}insult" for j in range(100, 400) if (i + j) % 5 == 0) for i in range(200)]
-    assert len(learn_lexicon(toxic, [f"fine weather{i}" for i in range(200)])) == 300
+    assert len(_learned(spark, toxic, [f"fine weather{i}" for i in range(200)])) == 300
+
+
+def test_long_texts_are_learned_whole(spark):
+    """Made-up texts of 30,000 bytes and more, with the abuse at their end."""
+    padding = " ".join(f"word{i}" for i in range(4000))
+    rows = [(i, f"{i} {padding[i * 7:]} what a villain", 1) for i in range(60)] + [(100 + i, f"{i}x {padding[i * 5:]} what a day", 0) for i in range(60)]
+    rows = [(i, text.replace("word", f"w{i}ord"), label) for i, text, label in rows]
+    df = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    scored = score_toxicity(df, fit_toxicity(df, df.select("doc_id", "toxic"))).collect()
+    assert all((r.toxicity >= 0.5) == (r.toxic == 1) for r in scored)
 
 
 def test_without_examples(spark):

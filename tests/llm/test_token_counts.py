@@ -12,6 +12,7 @@ pytestmark = pytest.mark.skipif(not os.path.exists(FILE), reason="TOKENIZER_DIR
 
 #: Made up to hold what tokenizers treat differently.
 ODD = [
+    "\ua7cb \ua7dc",
     None, "", " \n\t", "Hello, World's 1234 don't!!!", "aaaaaaa aaaa aaaaaaaaaaaa", "<|endoftext|>", "a<|startoftext|>b <|endoftext|><|endoftext|>!", "<|ENDOFTEXT|>",
     "ΟΔΥΣΣΕΥΣ ΣΣ Σ", "İstanbul ǅ ŉ", "été å", "日本語のテキスト、です。", "🙂🙃👩‍👩‍👧", "x y z\u0085w\u001cq​", "½ ² Ⅻ ١٢٣", "it's we'LL 'tis '''s", "﻿abc", "a" * 3000, "!?" * 500, "한글 ไทย हिन्दी",
 ]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidewater.llm.batches import map_batches
+from tidewater.llm.columns import keeping_columns
 from tidewater.llm.fm_index import FmIndex
 from tidewater.llm.repeats import ListColumn, cut_bytes, string_column
 from tidewater.llm.words import ALPHANUMERIC_LOWER, Words, text_slices
@@ -112,7 +113,7 @@ def _hit_rows(phrases: Phrases, text_at: int, names: list[str]):
                 found = [set() for _ in range(end - row)]
                 pairs = np.unique(np.stack([np.searchsorted(words.first, start, side="right") - 1, phrase]), axis=1)
                 for doc, p in pairs.T.tolist():
-                    found[doc].update(phrases.items[phrases.item_ends[p] : phrases.item_ends[p + 1]])
+                    found[doc].update(i for i in phrases.items[phrases.item_ends[p] : phrases.item_ends[p + 1]] if i is not None)
                 items += found
             before = batch.column(width + 2).to_pylist()
             items = [sorted({*new, *(old or ())}) for new, old in zip(items, before, strict=True)]
@@ -130,8 +131,8 @@ def _hit_rows(phrases: Phrases, text_at: int, names: list[str]):
 
 
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str, block_bytes: int) -> Iterator[tuple[list[tuple[str, str]], bool]]:
-    """The items with an id and a text, collected block by block, and whether a block is the last."""
-    items = benchmark.select(F.col(id_column).cast("string").alias("item"), F.col(text_column).alias("text")).dropna().distinct()
+    """The items with a text, collected block by block, and whether a block is the last."""
+    items = benchmark.select(F.col(id_column).cast("string").alias("item"), F.col(text_column).alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // block_bytes + 1
     for block in range(count):
@@ -174,7 +175,7 @@ def find_benchmark_passages(
     touch are one. `hit_items` are the ids, as sorted strings, of items with a window in the document.
 
     Both tables call their text `text_column`. Null and empty texts have no words and no hits. Items
-    without an id or without words are left out; several texts may share an item id.
+    without words are left out, those without an id are found but not listed; several texts may share an id.
 
     With `cut`, the texts lose the passages and what separates them from the next word.
     """
@@ -200,4 +201,4 @@ def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: s
 
     Texts without a hit stay as they are. Options and odd rows as in `find_benchmark_passages`.
     """
-    return find_benchmark_passages(docs, benchmark, text_column=text_column, cut=True, **options).select(*docs.columns)
+    return keeping_columns(docs, (text_column,), lambda rows: find_benchmark_passages(rows, benchmark, text_column=text_column, cut=True, **options))

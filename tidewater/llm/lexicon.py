@@ -45,6 +45,7 @@ class LexiconMatcher:
         self.fuzzy = [t.fuzzy for t in terms]
         #: Bytes of a word that tell whether it is a misspelling: all, or little more than the beginning.
         self.reach = np.array([len(t.text.encode()) + 1 if t.open else 2**31 for t in terms] or [0])
+        #: Sorted hashes of words that are no misspellings but words of their own.
         self.ordinary = np.zeros(0, dtype=np.uint64)
         root = _Node()
         for i, term in enumerate(terms):
@@ -112,11 +113,11 @@ class LexiconMatcher:
         starts = words.starts[hit]
         return words.span_hashes(starts, np.minimum(words.ends[hit], starts + self.reach[term]))
 
-    def leave_out(self, words: Words, wanted: np.ndarray) -> None:
-        """From now on the `wanted` of these words (a flag for each) are ordinary ones, not misspelled terms."""
+    def misspelled(self, words: Words, wanted: np.ndarray) -> np.ndarray:
+        """Hashes of those of the `wanted` words (a flag for each) that pass for misspelled terms; added to `ordinary`, they no longer do."""
         hit, term, edits = self.match(words)
         near = (edits > 0) & wanted[hit]
-        self.ordinary = np.union1d(self.ordinary, self._spelling(words, hit[near], term[near]))
+        return self._spelling(words, hit[near], term[near])
 
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the words that match: their index, the term, and the number of edits (0 or 1)."""

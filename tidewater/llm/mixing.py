@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidewater.llm.columns import keeping_columns
+
 MOST_REPEATS = 3
 GROUP_DOCUMENTS = 1_000
 #: More sources than this are not broadcast.
@@ -80,8 +82,11 @@ def plan_mix(docs: DataFrame, weights: Column | None = None, id_column: str = "d
     )
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text", **options) -> DataFrame:
     """The mix itself: each document as often as `plan_mix` takes it; columns unchanged."""
-    planned = plan_mix(docs, **options)
-    repeated = planned.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
-    return repeated.select(*docs.columns)
+
+    def taken(rows: DataFrame) -> DataFrame:
+        planned = plan_mix(rows, id_column=id_column, source_column=source_column, text_column=text_column, **options)
+        return planned.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+
+    return keeping_columns(docs, (id_column, source_column, text_column), taken)

@@ -24,6 +24,8 @@ from tidewater.llm.words import text_slices
 
 #: Distinct pre-tokens whose counts a task remembers; beyond that it starts anew.
 REMEMBERED = 400_000
+#: Lower-case letters where the vocabulary's differ from Python's: sigma has one form, and two letters are newer than Python's tables.
+_LOWER = {0x03A3: 0x03C3, 0xA7CB: 0x0264, 0xA7DC: 0x019B}
 _NO_RANK = np.iinfo(np.int64).max
 #: Text between ASCII white space: no token spans it, as the vocabulary drops white space.
 _CHUNKS = re.compile("[^ \t\n\r\v\f]+")
@@ -101,8 +103,8 @@ class TokenCounter:
         for i, chunk in enumerate(chunks):
             counts[i] = len(self.special.findall(chunk)) if "<" in chunk else 0
             for part in self.special.split(chunk) if counts[i] else (chunk,):
-                if not part.isascii():  # sigma has one lower-case form here, also at a word's end
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                if not part.isascii():
+                    part = unicodedata.normalize("NFC", part).translate(_LOWER)
                 found = self.pieces.findall(part.lower())
                 words += [w.encode() for w in found]
                 owner += [i] * len(found)

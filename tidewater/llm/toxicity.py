@@ -11,7 +11,7 @@ unless clean texts show that it is a word of its own.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,8 @@ from tidewater.llm.near_duplicates import shingles, signatures
 from tidewater.llm.samples import document_sample
 from tidewater.llm.words import ALPHANUMERIC_LOWER, Words, text_slices
 
-#: Labelled documents of each class to learn from at most, and the longest text used for it.
-SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 3_000, 20_000
+#: Labelled documents of each class to learn from at most, whatever their length.
+SAMPLE_DOCUMENTS = 3_000
 #: Letters of the beginnings of words that can be terms.
 BEGINNINGS = range(4, 9)
 #: Chance that any term at all is learned from texts that do not differ, as a logarithm.
@@ -46,26 +46,50 @@ class ToxicityModel:
     bias: float
 
 
-def _unlike(texts: list[str]) -> list[bool]:
-    """Drops edited copies of earlier texts, whose every rare word would look telling."""
+def _unlike(found: np.ndarray) -> np.ndarray:
+    """Leaves out edited copies of earlier texts, whose every rare word would look telling; takes a signature for each text."""
     kept, seen = [], set()
-    for _, _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
-        for signature in signatures(*shingles(data, offsets)):
-            keys = {(i, signature[i : i + 2].tobytes()) for i in range(0, 32, 2)}
-            kept.append(not keys & seen)
-            seen |= keys
-    return kept
+    for signature in found:
+        keys = {(i, signature[i : i + 2].tobytes()) for i in range(0, 32, 2)}
+        kept.append(not keys & seen)
+        seen |= keys
+    return np.array(kept, dtype=bool)
 
 
-def _terms_in(text: str) -> set[tuple[str, bool]]:
+def _terms_in(raw: bytes) -> set[tuple[str, bool]]:
     """Distinct words outside quotations, and the first letters of longer ones."""
-    raw = text.encode()
     words = Words(np.frombuffer(raw, dtype=np.uint8), np.array([0, len(raw)]), ALPHANUMERIC_LOWER)
     plain = np.flatnonzero(~_quoted(words, np.arange(len(words.starts))))
     own = {raw[a:b].decode(errors="ignore").lower() for a, b in zip(words.starts[plain].tolist(), words.ends[plain].tolist(), strict=True)}
     return {(w, False) for w in own} | {(w[:n], True) for w in own for n in BEGINNINGS if len(w) > n}
 
 
+def _each_slice(sample: DataFrame, work: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list], schema: str) -> DataFrame:
+    """Columns that `work(numbers, labels, bytes, offsets)` returns for slices of the sample (`number`, `toxic`, `text`)."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, toxic = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for row, end, data, offsets in text_slices(batch.column(2)):
+                yield pa.record_batch([pa.array(column) for column in work(numbers[row:end], toxic[row:end], data, offsets)], names=names)
+
+    return sample.select("number", "toxic", "text").transform(map_batches, rows, schema)
+
+
+def _signature_columns(numbers: np.ndarray, toxic: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> list:
+    return [numbers, toxic, [signature.tobytes() for signature in signatures(*shingles(data, offsets))]]
+
+
+def _term_columns(numbers: np.ndarray, toxic: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> list:
+    """How many toxic and clean texts have each term."""
+    counts = (Counter(), Counter())
+    for label, start, end in zip(toxic.tolist(), offsets.tolist(), offsets[1:].tolist(), strict=False):
+        counts[label].update(_terms_in(data[start:end].tobytes()))
+    terms = list(counts[0].keys() | counts[1].keys())
+    return [[t for t, _ in terms], [o for _, o in terms], [counts[1][t] for t in terms], [counts[0][t] for t in terms]]
+
+
 def _surprise(bad: np.ndarray, good: np.ndarray, toxic: int, clean: int) -> np.ndarray:
     """Log-likelihood ratio of terms that `bad` of the toxic and `good` of the clean texts have, against equal shares."""
 
@@ -75,33 +99,38 @@ def _surprise(bad: np.ndarray, good: np.ndarray, toxic: int, clean: int) -> np.n
     return fit(bad, toxic) + fit(good, clean) - fit(bad + good, toxic + clean)
 
 
-def learn_lexicon(toxic: list[str], clean: list[str]) -> list[Term]:
-    """Terms that more toxic than clean texts have, by more than chance gives one of so many terms.
+def learn_lexicon(sample: DataFrame) -> list[Term]:
+    """Terms that more toxic than clean texts of the sample have, by more than chance gives one of so many terms.
 
-    Their weights are the logarithms of how much likelier they are in toxic texts.
+    Their weights are the logarithms of how much likelier they are in toxic texts. Terms are counted and judged
+    where the texts are; only telling ones come back.
     """
-    counts = Counter()
-    for text in toxic:
-        counts.update(_terms_in(text))
-    bad = {t: n for t, n in counts.items() if n >= 3}
-    good = Counter()
-    for text in clean:
-        good.update(t for t in _terms_in(text) if t in bad)
-    terms = list(bad)
-    n, others = np.array([bad[t] for t in terms], dtype=float), np.array([good[t] for t in terms], dtype=float)
-    weight = np.log((n + 0.5) / (len(toxic) + 1)) - np.log((others + 0.5) / (len(clean) + 1))
-    surprise = _surprise(n, others, len(toxic), len(clean))
-    telling = np.flatnonzero((weight > 0) & (surprise > np.log(max(1, len(terms))) - LOG_CHANCE)).tolist()
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not toxic or not clean:
+        return []
+    counts = _each_slice(sample, _term_columns, "term string, open boolean, bad bigint, good bigint").groupBy("term", "open").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    counts = counts.where("bad >= 3").checkpoint()
+    least = np.log(max(1, counts.count())) - LOG_CHANCE
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bad, good = batch.column(2).to_numpy().astype(float), batch.column(3).to_numpy().astype(float)
+            weight = np.log((bad + 0.5) / (toxic + 1)) - np.log((good + 0.5) / (clean + 1))
+            surprise = _surprise(bad, good, toxic, clean)
+            telling = pa.array((weight > 0) & (surprise > least))
+            yield pa.record_batch([c.filter(telling) for c in (batch.column(0), batch.column(1), pa.array(weight), pa.array(surprise))], names=["term", "open", "weight", "surprise"])
+
+    terms = counts.transform(map_batches, judged, "term string, open boolean, weight double, surprise double").collect()
     found, stems, begun = [], set(), set()  # of terms that begin alike, the most telling one
-    for i in sorted(telling, key=lambda i: (-surprise[i], -len(terms[i][0]), terms[i])):
-        text, is_open = terms[i]
+    for text, is_open, weight, _ in sorted(terms, key=lambda r: (-r.surprise, -len(r.term), r.term, r.open)):
         beginnings = {text[:k] for k in BEGINNINGS if k <= len(text)}
         if beginnings & stems or (is_open and text in begun):
             continue
         begun |= beginnings
         if is_open:
             stems.add(text)
-        found.append(Term(text, float(weight[i]), is_open))
+        found.append(Term(text, weight, is_open))
     return found
 
 
@@ -147,40 +176,46 @@ def _logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target:
     return weights, bias
 
 
-def _fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """Weigh the terms by their plain hits first, then the kinds of hits."""
-    matcher = LexiconMatcher(learn_lexicon(toxic, clean) if toxic and clean else [])
-    for _, _, data, offsets in text_slices(pa.array(clean, pa.large_string())):
+def _fit(sample: DataFrame, numbers: np.ndarray, target: np.ndarray) -> ToxicityModel:
+    """Weigh the terms by their plain hits first, then the kinds of hits. `numbers` are those of the sample's texts, ascending."""
+    matcher = LexiconMatcher(learn_lexicon(sample))
+
+    def spellings(_, toxic: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> list:
         words = Words(data, offsets, ALPHANUMERIC_LOWER)
-        matcher.leave_out(words, ~_quoted(words, np.arange(len(words.starts))))
-    target, parts = np.repeat([1.0, 0.0], [len(toxic), len(clean)]), [np.zeros((4, 0))]
-    for start, _, data, offsets in text_slices(pa.array(toxic + clean, pa.large_string())):
+        clean = np.repeat(toxic == 0, words.counts)
+        return [np.unique(matcher.misspelled(words, clean & ~_quoted(words, np.arange(len(words.starts))))).view(np.int64)]
+
+    def hits(numbers: np.ndarray, _, data: np.ndarray, offsets: np.ndarray) -> list:
         text, *others = _hits(matcher, data, offsets)
-        parts.append(np.stack([text + start, *others]))
-    *places, values = np.concatenate(parts, axis=1)
-    text, term, kind = (p.astype(np.int64) for p in places)
-    plain = kind == 0
+        return [numbers[text], *others]
+
+    ordinary = _each_slice(sample, spellings, "spelling bigint").distinct().toArrow()["spelling"].to_numpy()
+    matcher.ordinary = np.unique(ordinary.view(np.uint64))
+    found = _each_slice(sample, hits, "number bigint, term bigint, kind bigint, value double").toArrow()
+    number, term, kind, values = (found[name].to_numpy() for name in found.column_names)
+    text, plain = np.searchsorted(numbers, number), kind == 0
     matcher.weights, _ = _logistic(text[plain], term[plain], values[plain], target, matcher.weights / 2)
     return ToxicityModel(matcher, *_logistic(text, kind, values * matcher.weights[term], target, KIND_PRIOR))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Learn from `labels` (id, 1 for toxic or 0), by up to `sample` documents of each class.
+    """Learn from `labels` (id, 1 for toxic or 0), by the whole texts of up to `sample` documents of each class.
 
-    Null labels are left out. Without examples of both classes the lexicon is empty and every text
-    gets the same low score.
+    Null labels and null texts are left out. Without examples of both classes the lexicon is empty and
+    every text gets the same low score. Texts stay on the executors, so their length does not matter.
     """
     ident, mark = labels.columns
-    short = docs.where(F.octet_length(text_column) <= SAMPLE_TEXT_BYTES)
-    texts = []
-    for value in (1, 0):
-        found = document_sample(labels.where(F.col(mark) == value).select(ident), short, sample, id_column)
-        texts.append(sorted(r[0] for r in found.select(text_column).distinct().collect()))
-    kept = _unlike(texts[0] + texts[1])
-    toxic, clean = (
-        [t for t, k in zip(part, flags, strict=True) if k] for part, flags in ((texts[0], kept[: len(texts[0])]), (texts[1], kept[len(texts[0]) :]))
-    )
-    return _fit(toxic, clean)
+    chosen = [
+        document_sample(labels.where(F.col(mark) == value).select(ident), docs, sample, id_column).select(F.lit(value).cast("bigint").alias("toxic"), F.col(text_column).alias("text"))
+        for value in (1, 0)
+    ]
+    texts = chosen[0].union(chosen[1]).where("text is not null").distinct()
+    texts = texts.orderBy(F.desc("toxic"), "text").select(F.monotonically_increasing_id().alias("number"), "*").checkpoint()
+    found = sorted(_each_slice(texts, _signature_columns, "number bigint, toxic bigint, signature binary").collect())
+    kept = _unlike(np.array([np.frombuffer(r.signature, dtype=np.uint16) for r in found]))
+    numbers, target = (np.array([r[i] for r in found], dtype=np.int64)[kept] for i in (0, 1))
+    unlike = texts.sparkSession.createDataFrame([(n,) for n in numbers.tolist()], "number bigint")
+    return _fit(texts.join(F.broadcast(unlike), "number").select("number", "toxic", "text"), numbers, target.astype(float))
 
 
 def _sums(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
