@@ -54,6 +54,40 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     )
 
 
+EXIT = "(exit)"
+
+
+def page_flow(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """How often each event leads to which next one within a visit, or to its end, and with what share.
+
+    Rows that share user and time are one step, with the lowest of their names. Steps are followed within
+    each user's day, and from a day's last step to the first one of the next day with any.
+    """
+    steps = events.groupBy("user_id", "event_timestamp").agg(F.min("event_name").alias("name"))
+    step = F.struct(F.col("event_timestamp").alias("at"), "name")
+    in_order = Window.partitionBy("user_id", "day").orderBy("event_timestamp")
+    days = steps.select("user_id", "event_timestamp", micros_to_date(F.col("event_timestamp")).alias("day"), step.alias("step"))
+    within = days.withColumn("next", F.lead("step").over(in_order)).where("next is not null").select("step", "next")
+    ends = days.groupBy("user_id", "day").agg(F.min_by("step", "event_timestamp").alias("first"), F.max_by("step", "event_timestamp").alias("step"))
+    across = ends.select("step", F.lead("first").over(Window.partitionBy("user_id").orderBy("day")).alias("next"))
+    stays = F.col("next.at") - F.col("step.at") <= gap_minutes * 60_000_000
+    moves = within.union(across).select(F.col("step.name").alias("from_event"), F.when(stays, F.col("next.name")).otherwise(EXIT).alias("to_event"))
+    counts = moves.groupBy("from_event", "to_event").agg(F.count("*").alias("transitions"))
+    return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_event")))
+
+
+def monthly_retention(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Per month in which users were first seen and month in which any of them was active: their numbers and the share."""
+    month = F.trunc(micros_to_date(F.col("user_first_touch_timestamp")), "month")
+    cohorts = users.select("user_id", month.alias("cohort_month"))
+    active = events.select("user_id", F.trunc(micros_to_date(F.col("event_timestamp")), "month").alias("active_month")).distinct()
+    counts = active.join(cohorts, "user_id").groupBy("cohort_month", "active_month").agg(F.count("*").alias("active_users"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "active_month", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
+
+
 def orders_once(history: DataFrame, recent: DataFrame) -> DataFrame:
     """All historical orders, and each order that only the recent ones hold, once."""
     return history.unionByName(recent.join(history.select("order_id"), "order_id", "left_anti").dropDuplicates(["order_id"]))
@@ -106,8 +140,34 @@ def run_order_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_attribution(orders, users_after_update(tables), events_after_promotion(tables))
 
 
+def run_page_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return page_flow(events_after_promotion(ShopTables(spark, source_dir)))
+
+
+def run_monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = ShopTables(spark, source_dir)
+    return monthly_retention(users_after_update(tables), events_after_promotion(tables))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
 
+PAGE_FLOW_SQL = "WITH " + PARSED_PAYLOADS_CTE + """,
+steps AS (SELECT user_id, event_timestamp AS t, min(event_name) AS name FROM promoted GROUP BY ALL),
+followed AS (SELECT name, lead(t) OVER w - t AS gap, lead(name) OVER w AS following FROM steps WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+counts AS (SELECT name AS from_event, CASE WHEN gap <= 1800000000 THEN following ELSE '(exit)' END AS to_event, count(*) AS transitions FROM followed GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_event) AS share FROM counts
+"""
+
+MONTHLY_RETENTION_SQL = "WITH " + PARSED_PAYLOADS_CTE + "," + USERS_AFTER_UPDATE_CTE + """,
+cohorts AS (SELECT user_id, CAST(date_trunc('month', make_timestamp(user_first_touch_timestamp)) AS DATE) AS cohort_month FROM users),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY ALL),
+active AS (
+  SELECT cohort_month, CAST(date_trunc('month', make_timestamp(event_timestamp)) AS DATE) AS active_month, count(DISTINCT user_id) AS active_users
+  FROM promoted JOIN cohorts USING (user_id) GROUP BY ALL
+)
+SELECT cohort_month, active_month, cohort_users, active_users, active_users / cohort_users AS retention FROM active JOIN sizes USING (cohort_month)
+"""
+
 USER_SESSIONS_SQL = "WITH " + PARSED_PAYLOADS_CTE + """,
 once AS (
   SELECT user_id, event_timestamp, min(traffic_source) AS source, max(ecommerce.purchase_revenue_in_usd) AS revenue
