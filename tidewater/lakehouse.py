@@ -11,6 +11,8 @@ Plain Parquet has no transaction log, so a table here is a list of folders
   folder; a segment belongs to the table once its audit row exists;
 * a rewrite of some partitions writes a folder that holds those partitions anew;
   readers leave them out of all earlier folders;
+* a small merge writes only the rows it touched, beside their keys; readers leave
+  rows with these keys out of all earlier folders, until the table is next rewritten;
 * every write appends one row to the audit log ``<root>/_audit_log``
   (seq, table_name, operation, rows_written, path, written_at), which is also
   where the current segments of each table are read from, so a restarted job
@@ -48,9 +50,12 @@ AUDIT_SCHEMA = T.StructType(
 VERSION = "version"  # a full copy of the table; starts a new list of segments
 SEGMENT = "segment"  # an extra folder that belongs to the table from now on
 PARTITIONS = "partitions"  # a folder whose partitions take the place of the same ones in earlier folders
+CHANGES = "changes"  # a folder of merged rows, and of the keys whose rows in earlier folders they replace
 DROPPED = "dropped"  # the table has no contents until it is created anew
 EXPIRED = "expired"  # only the latest versions (as many as rows_written says) can still be read
 
+ROWS, KEYS = "rows", "keys"  # the two parts of a CHANGES folder
+
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows whose partition column is NULL
 
 _made: set[str] = set()  # folders that this process wrote, the only ones that are ever deleted
@@ -98,7 +103,7 @@ class Lakehouse:
                 found = [r["path"]]
             elif r["kind"] == DROPPED:
                 found = []
-            elif r["kind"] in (SEGMENT, PARTITIONS) and r["path"] not in found:
+            elif r["kind"] in (SEGMENT, PARTITIONS, CHANGES) and r["path"] not in found:
                 found.append(r["path"])
         return found
 
@@ -137,13 +142,22 @@ class Lakehouse:
                     gone.setdefault(column, set()).add(value)
         return conditions[::-1]
 
+    def _merged(self) -> set[str]:
+        """Folders that hold merged rows beside their keys."""
+        return {r["path"] for r in self._log if r["kind"] == CHANGES}
+
     def _union(self, parts: list[str]) -> DataFrame:
-        """The rows of all folders but replaced partitions."""
-        schema, out = self.spark.read.parquet(parts[0]).schema, None
-        for path, condition in zip(parts, self._replaced(parts), strict=True):
+        """The rows of all folders but replaced partitions and rows."""
+        merged, out = self._merged(), None
+        folders = [f"{path}/{ROWS}" if path in merged else path for path in parts]
+        schema = self.spark.read.parquet(folders[0]).schema
+        for path, folder, condition in zip(parts, folders, self._replaced(parts), strict=True):
             # Later folders may be empty stream sinks: read them with the table's schema.
-            rows = self.spark.read.schema(schema).parquet(path).select(*schema.names)
+            rows = self.spark.read.schema(schema).parquet(folder).select(*schema.names)
             rows = rows if condition is None else rows.where(condition)
+            if out is not None and path in merged:
+                keys = self.spark.read.parquet(f"{path}/{KEYS}")
+                out = out.join(keys, keys.columns, "left_anti").select(*schema.names)
             out = rows if out is None else out.union(rows)
         return out
 
@@ -152,10 +166,10 @@ class Lakehouse:
 
         Each segment folder is registered as a catalog table with the table's
         schema (an empty stream sink then reads as no rows), and the view is the
-        UNION ALL of those, so SQL sees exactly what :meth:`read` returns.
+        UNION ALL of those without replaced rows, so SQL sees exactly what :meth:`read` returns.
         Re-publishing after later writes points the views at the new segments.
         """
-        published = []
+        published, merged = [], self._merged()
         tables = sorted({r["table_name"] for r in self._log})
         for table in tables:
             parts = self.segments(table)
@@ -163,16 +177,27 @@ class Lakehouse:
                 continue
             schema = self.spark.read.parquet(parts[0]).schema
             columns = ", ".join(f"`{c}`" for c in schema.names)
-            selects = []
+            query = ""
             for i, (path, condition) in enumerate(zip(parts, self._replaced(parts), strict=True)):
                 segment = f"{database}.`_{table}_segment_{i}`"
-                self.spark.sql(f"DROP TABLE IF EXISTS {segment}")
-                self.spark.catalog.createTable(segment.replace("`", ""), path=path, source="parquet", schema=schema)
-                selects.append(f"SELECT {columns} FROM {segment}" + (f" WHERE {condition}" if condition else ""))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table}` AS " + " UNION ALL ".join(selects))
+                if path in merged:
+                    keys = f"{database}.`_{table}_keys_{i}`"
+                    names = self._register(keys, f"{path}/{KEYS}").names
+                    same = " AND ".join(f"k.`{name}` = t.`{name}`" for name in names)
+                    query = f"SELECT {columns} FROM ({query}) t WHERE NOT EXISTS (SELECT 1 FROM {keys} k WHERE {same})"
+                self._register(segment, f"{path}/{ROWS}" if path in merged else path, schema)
+                query += (" UNION ALL " if query else "") + f"SELECT {columns} FROM {segment}" + (f" WHERE {condition}" if condition else "")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table}` AS {query}")
             published.append(f"{database}.{table}")
         return published
 
+    def _register(self, name: str, path: str, schema: T.StructType | None = None) -> T.StructType:
+        """Make the catalog's table ``name`` read ``path``; returns its schema, by default that of the files."""
+        schema = schema or self.spark.read.parquet(path).schema
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name.replace("`", ""), path=path, source="parquet", schema=schema)
+        return schema
+
     def snapshot(self, table: str, versions_back: int = 1) -> DataFrame:
         """The table as it was before its latest rewrites (1 = just before the current version)."""
         marks = [i for i, r in enumerate(self._log) if r["table_name"] == table and r["kind"] == VERSION]
@@ -302,7 +327,7 @@ class Lakehouse:
 
     def _stored(self, table: str) -> list[str]:
         """Names of all data folders of ``table``, also those that stopped writes left behind."""
-        return [name for name in subfolders(self.spark, self.segment_path(table, "")) if re.match(r"(v|a|p)\d+-", name)]
+        return [name for name in subfolders(self.spark, self.segment_path(table, "")) if re.match(r"(v|a|p|c)\d+-", name)]
 
     def append_batch(self, table: str, df: DataFrame, stream: str, batch: int, operation: str = "append") -> int:
         """Append a stream's micro-batch exactly once. Returns rows added.
@@ -362,3 +387,21 @@ class Lakehouse:
         if changed or not skip_unchanged:
             self._record(table, "merge", changed, path, VERSION)
         return changed
+
+    def pending_merges(self, table: str) -> int:
+        """Number of merges that readers of ``table`` still apply."""
+        return len(self._merged().intersection(self.segments(table)))
+
+    def merge_touched(self, table: str, touched: DataFrame, keys: DataFrame, action_column: str, counts, skip_unchanged: bool = False) -> int:
+        """Put ``touched`` in the place of all rows that have one of ``keys``; no file of the table is rewritten.
+
+        The audit row counts inserted plus updated rows, as for :meth:`rewrite_merged`.
+        """
+        path = self.segment_path(table, f"c{len(self._log) + 1:05d}-{uuid.uuid4().hex[:8]}")
+        _made.add(path)
+        _, got = self._write(touched, f"{path}/{ROWS}", "errorifexists", None, counts, [action_column])
+        changed = int(got.get("inserted") or 0) + int(got.get("updated") or 0)
+        if changed or not skip_unchanged:
+            keys.write.parquet(f"{path}/{KEYS}")
+            self._record(table, "merge", changed, path, CHANGES)
+        return changed

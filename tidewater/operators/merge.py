@@ -6,6 +6,9 @@ and untouched rows by a semi/anti join against the source's distinct keys,
 broadcast when that key set is measured to be small. The full outer join
 that decides each row's fate then runs on the touched rows only, and the
 untouched (usually almost all) rows pass through without a shuffle.
+
+``merge_into`` merges into a stored table. A small merge writes only the touched
+rows and their keys; the others stay in their files.
 """
 
 from __future__ import annotations
@@ -15,9 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.lakehouse import Lakehouse
 from tidewater.operators.joins import anti_join_large, broadcast_row_limit, non_null_keys
 
 ACTION = "_merge_action"
+#: Merges that readers of a table apply themselves; the next one rewrites it.
+MAX_PENDING_MERGES = 8
 KEEP, UPDATE, INSERT, DELETE, SKIP = "keep", "update", "insert", "delete", "skip"
 
 
@@ -74,6 +80,7 @@ def merge_rows(
     insert_when: Column | None = None,
     max_broadcast_rows: int | None = None,
     source_keys: int | None = None,
+    touched_only: bool = False,
 ) -> DataFrame:
     """New target contents after a merge, with the action of each row in ``_merge_action``.
 
@@ -85,12 +92,15 @@ def merge_rows(
     condition counts as false. When it can update or delete, the source must
     hold at most one row per key, or :class:`MergeError` is raised before
     anything is computed; a caller that has already checked passes the key
-    count from ``assert_unique_keys`` as ``source_keys``.
+    count from ``assert_unique_keys`` as ``source_keys``. With ``touched_only``,
+    target rows whose key the source lacks are left out.
     """
     spark = source.sparkSession
     keys = list(keys)
     columns = target.columns
     if not update and delete_when is None:
+        if touched_only:
+            raise ValueError("a merge that only inserts touches no row: append its new rows")
         return _insert_only(target, source, keys, insert, insert_when, max_broadcast_rows)
     limit = broadcast_row_limit(spark) if max_broadcast_rows is None else max_broadcast_rows
     src_keys = non_null_keys(source, keys).distinct()
@@ -140,7 +150,7 @@ def merge_rows(
         )
         out.append(value.cast(target.schema[c].dataType).alias(c))
     changed = staged.select(*out, ACTION).where(F.col(ACTION).isin(KEEP, UPDATE, INSERT))
-    return untouched.unionByName(changed)
+    return changed if touched_only else untouched.unionByName(changed)
 
 
 def _insert_only(target, source, keys, insert, insert_when, max_broadcast_rows) -> DataFrame:
@@ -166,3 +176,18 @@ def merge_counts(merged: DataFrame) -> list[Column]:
         F.sum(F.when(F.col(ACTION) == INSERT, 1).otherwise(0)).alias("inserted"),
         F.sum(F.when(F.col(ACTION) == UPDATE, 1).otherwise(0)).alias("updated"),
     ]
+
+
+def merge_into(lh: Lakehouse, table: str, source: DataFrame, keys: Sequence[str], skip_unchanged: bool = False, **clauses) -> int:
+    """Merge ``source`` into a stored table by the clauses of :func:`merge_rows`. Returns rows inserted plus updated.
+
+    While the source has few enough keys to be broadcast, only touched rows and these keys are written,
+    and readers put them in place. Larger merges, and the one after ``MAX_PENDING_MERGES`` small ones,
+    rewrite the table, so that reading never shuffles it and never applies more than these.
+    """
+    known = assert_unique_keys(source, keys)
+    small = known <= broadcast_row_limit(source.sparkSession) and lh.pending_merges(table) < MAX_PENDING_MERGES
+    merged = merge_rows(lh.read(table), source, keys, source_keys=known, touched_only=small, **clauses)
+    if small:
+        return lh.merge_touched(table, merged, non_null_keys(source, keys).distinct(), ACTION, merge_counts(merged), skip_unchanged)
+    return lh.rewrite_merged(table, merged, ACTION, merge_counts(merged), skip_unchanged)

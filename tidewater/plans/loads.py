@@ -17,7 +17,7 @@ from tidewater.functions.time import micros_to_date, millis_to_date
 from tidewater.lakehouse import Lakehouse
 from tidewater.operators.dedupe import greatest_record_per_key, max_per_key
 from tidewater.operators.joins import anti_join_large
-from tidewater.operators.merge import ACTION, merge_counts, merge_rows, s, t
+from tidewater.operators.merge import ACTION, merge_into, merge_rows, s, t
 from tidewater.schemas import EVENT, EVENT_COLUMNS, EVENT_KEY, RAW_RECORD
 from tidewater.session import ShopTables, new_workspace
 
@@ -123,16 +123,18 @@ def one_update_per_user(updates: DataFrame) -> DataFrame:
     )
 
 
+def _fill_emails() -> dict:
+    """How user updates merge into users: they fill missing emails of known users and add new users."""
+    return {
+        "keys": ["user_id"],
+        "update": {"email": s("email"), "updated": s("updated")},
+        "update_when": t("email").isNull() & s("email").isNotNull(),
+    }
+
+
 def update_users(users: DataFrame, updates: DataFrame) -> DataFrame:
     """Fill missing emails of known users and add new users (result carries ``_merge_action``)."""
-    source = one_update_per_user(updates)
-    return merge_rows(
-        users,
-        source,
-        ["user_id"],
-        update={"email": s("email"), "updated": s("updated")},
-        update_when=t("email").isNull() & s("email").isNotNull(),
-    )
+    return merge_rows(users, one_update_per_user(updates), **_fill_emails())
 
 
 def latest_update_per_user(updates: DataFrame) -> DataFrame:
@@ -143,24 +145,18 @@ def latest_update_per_user(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_emails(users: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_user_emails(lh: Lakehouse, table: str, updates: DataFrame) -> int:
     """Upsert: matched users take the latest email, even NULL; new users are inserted."""
-    return merge_rows(users, latest_update_per_user(updates), ["user_id"], update={"email": s("email")})
+    return merge_into(lh, table, latest_update_per_user(updates), ["user_id"], update={"email": s("email")})
 
 
-def merge_user_emails_with_deletes(users: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_user_emails_with_deletes(lh: Lakehouse, table: str, updates: DataFrame) -> int:
     """Upsert that deletes users whose latest update withdraws the email (NULL email).
 
     Matched users with a NULL latest email are deleted, other matched users take
     the new email, and unmatched users are inserted.
     """
-    return merge_rows(
-        users,
-        latest_update_per_user(updates),
-        ["user_id"],
-        update={"email": s("email")},
-        delete_when=s("email").isNull(),
-    )
+    return merge_into(lh, table, latest_update_per_user(updates), ["user_id"], update={"email": s("email")}, delete_when=s("email").isNull())
 
 
 # ---------------------------------------------------------------- jobs
@@ -205,8 +201,7 @@ def promote(lh: Lakehouse, raw: DataFrame) -> int:
 
 
 def merge_updates(lh: Lakehouse, updates: DataFrame, skip_unchanged: bool = False) -> int:
-    merged = update_users(lh.read(USERS), updates)
-    return lh.rewrite_merged(USERS, merged, ACTION, merge_counts(merged), skip_unchanged)
+    return merge_into(lh, USERS, one_update_per_user(updates), skip_unchanged=skip_unchanged, **_fill_emails())
 
 
 def run_load_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,8 +287,7 @@ def run_merge_user_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = ShopTables(spark, source_dir)
     lh = _lakehouse(spark, "merge-emails")
     lh.replace("user_emails", tables.shop_users)
-    merged = merge_user_emails(lh.read("user_emails"), tables.user_updates)
-    lh.rewrite_merged("user_emails", merged, ACTION, merge_counts(merged))
+    merge_user_emails(lh, "user_emails", tables.user_updates)
     return lh.read("user_emails")
 
 
@@ -301,8 +295,7 @@ def run_merge_delete_matched(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = ShopTables(spark, source_dir)
     lh = _lakehouse(spark, "merge-delete")
     lh.replace("user_emails", tables.shop_users)
-    merged = merge_user_emails_with_deletes(lh.read("user_emails"), tables.user_updates)
-    lh.rewrite_merged("user_emails", merged, ACTION, merge_counts(merged))
+    merge_user_emails_with_deletes(lh, "user_emails", tables.user_updates)
     return lh.read("user_emails")
 
 
