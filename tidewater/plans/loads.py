@@ -472,6 +472,16 @@ SELECT s.user_id, s.user_first_touch_timestamp, s.email FROM latest s
 WHERE s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)
 """
 
+# Whole event records, the greatest first.
+GREATEST_FIRST = """
+      device DESC NULLS LAST,
+      ecommerce IS NULL, ecommerce.purchase_revenue_in_usd DESC NULLS LAST,
+      ecommerce.total_item_quantity DESC NULLS LAST, ecommerce.unique_items DESC NULLS LAST,
+      event_name DESC NULLS LAST, event_previous_timestamp DESC NULLS LAST, event_timestamp DESC NULLS LAST,
+      geo IS NULL, geo.city DESC NULLS LAST, geo.state DESC NULLS LAST,
+      items DESC NULLS LAST, traffic_source DESC NULLS LAST, user_first_touch_timestamp DESC NULLS LAST,
+      user_id DESC NULLS LAST"""
+
 # Raw payloads parsed as JSON: absent, null, ill-typed or unparsable values are NULL.
 PARSED_PAYLOADS_CTE = """
 payload_text AS (
@@ -501,13 +511,7 @@ parsed AS (
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY user_id, event_timestamp ORDER BY
-      device DESC NULLS LAST,
-      ecommerce IS NULL, ecommerce.purchase_revenue_in_usd DESC NULLS LAST,
-      ecommerce.total_item_quantity DESC NULLS LAST, ecommerce.unique_items DESC NULLS LAST,
-      event_name DESC NULLS LAST, event_previous_timestamp DESC NULLS LAST, event_timestamp DESC NULLS LAST,
-      geo IS NULL, geo.city DESC NULLS LAST, geo.state DESC NULLS LAST,
-      items DESC NULLS LAST, traffic_source DESC NULLS LAST, user_first_touch_timestamp DESC NULLS LAST,
-      user_id DESC NULLS LAST) AS rn
+""" + GREATEST_FIRST + """) AS rn
   FROM parsed
 ),
 greatest AS (

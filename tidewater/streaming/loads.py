@@ -27,7 +27,7 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.load(f"{folder}/{pattern}" if pattern else folder)
 
 
-def _run_batches(stream: DataFrame, checkpoint: str, load: Callable[[DataFrame, int], int]) -> int:
+def run_batches(stream: DataFrame, checkpoint: str, load: Callable[[DataFrame, int], int]) -> int:
     """Hand the available input to ``load`` in micro-batches; returns the sum of what it returns."""
     loaded = []
     query = (
@@ -46,7 +46,7 @@ def ingest_new_files(lh: Lakehouse, table: str, stream: DataFrame, name: str = "
     Files are tracked by the stream's checkpoint, not rows, so repeated rows in
     new files are kept. Each micro-batch is a segment of its own, recorded once.
     """
-    rows = _run_batches(
+    rows = run_batches(
         stream, lh.segment_path(table, f"_checkpoint-{name}"), lambda batch, number: lh.append_batch(table, batch, name, number)
     )
     if not lh.exists(table):
@@ -79,7 +79,7 @@ def stream_promote_events(lh: Lakehouse, records: DataFrame, name: str = "promot
         fresh = new_events(lh.read(EVENTS_CLEAN), greatest_record_per_key(keyed(payloads), EVENT_KEY))
         return lh.append_batch(EVENTS_CLEAN, fresh, name, number, "merge")
 
-    return _run_batches(records, lh.segment_path(EVENTS_CLEAN, f"_checkpoint-{name}"), promote_batch)
+    return run_batches(records, lh.segment_path(EVENTS_CLEAN, f"_checkpoint-{name}"), promote_batch)
 
 
 def raw_record_stream(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
