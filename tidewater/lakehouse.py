@@ -27,7 +27,9 @@ from __future__ import annotations
 import re
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,17 +48,21 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+_ARROW = {T.IntegerType(): pa.int32(), T.LongType(): pa.int64(), T.StringType(): pa.string(), T.TimestampType(): pa.timestamp("us", "UTC")}
+AUDIT_ARROW = pa.schema([(f.name, _ARROW[f.dataType]) for f in AUDIT_SCHEMA])
+
 # Segment kinds recorded in the audit log.
 VERSION = "version"  # a full copy of the table; starts a new list of segments
 SEGMENT = "segment"  # an extra folder that belongs to the table from now on
 PARTITIONS = "partitions"  # a folder whose partitions take the place of the same ones in earlier folders
 CHANGES = "changes"  # a folder of merged rows, and of the keys whose rows in earlier folders they replace
+RETIRED = "retired"  # a folder that no longer belongs to the table, as others hold all its partitions
 DROPPED = "dropped"  # the table has no contents until it is created anew
 EXPIRED = "expired"  # only the latest versions (as many as rows_written says) can still be read
 
 ROWS, KEYS = "rows", "keys"  # the two parts of a CHANGES folder
 
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows whose partition column is NULL
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows whose partition column is NULL
 
 _made: set[str] = set()  # folders that this process wrote, the only ones that are ever deleted
 
@@ -103,6 +109,8 @@ class Lakehouse:
                 found = [r["path"]]
             elif r["kind"] == DROPPED:
                 found = []
+            elif r["kind"] == RETIRED:
+                found.remove(r["path"])
             elif r["kind"] in (SEGMENT, PARTITIONS, CHANGES) and r["path"] not in found:
                 found.append(r["path"])
         return found
@@ -135,11 +143,11 @@ class Lakehouse:
         partial = {r["path"] for r in self._log if r["kind"] == PARTITIONS}
         conditions, gone = [], {}
         for path in reversed(parts):
-            tests = [f"coalesce(cast(`{column}` as string), '{_NO_VALUE}') not in ({', '.join(map(repr, sorted(values)))})" for column, values in gone.items()]
+            tests = [f"coalesce(cast(`{column}` as string), '{NO_VALUE}') not in ({', '.join(map(repr, sorted(values)))})" for column, values in gone.items()]
             conditions.append(" and ".join(tests) or None)
             if path in partial:
                 for column, value in (name.split("=", 1) for name in subfolders(self.spark, path) if "=" in name):
-                    gone.setdefault(column, set()).add(value)
+                    gone.setdefault(column, set()).add(unquote(value))
         return conditions[::-1]
 
     def _merged(self) -> set[str]:
@@ -217,7 +225,7 @@ class Lakehouse:
             if r["table_name"] == table and r["kind"] == EXPIRED:
                 for version in found[: -r["rows_written"]]:
                     version["readable"] = False
-            elif r["table_name"] == table:
+            elif r["table_name"] == table and r["kind"] != RETIRED:
                 found.append({"version": len(found) + 1, "seq": r["seq"], "operation": r["operation"], "readable": r["kind"] != DROPPED})
         return found
 
@@ -238,25 +246,29 @@ class Lakehouse:
     # ------------------------------------------------------------ writes
 
     def _record(self, table: str, operation: str, rows: int, path: str, kind: str) -> None:
-        row = {
-            "seq": len(self._log) + 1,
-            "table_name": table,
-            "operation": operation,
-            "rows_written": int(rows),
-            "path": path,
-            "kind": kind,
-            "written_at": datetime.now(timezone.utc),
-        }
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).write.mode("append").parquet(self.audit_path)
-        self._log.append(row)
-
-    def _write(self, df: DataFrame, path: str, mode: str, partition_by, measures=(), drop=()) -> tuple[int, dict]:
-        """Write ``df`` and return (rows written, observed measures) without a second pass over it."""
+        self._record_all(table, operation, [(rows, path, kind)])
+
+    def _record_all(self, table: str, operation: str, entries: list[tuple[int, str, str]]) -> None:
+        """Add audit rows (rows written, path, kind) that take effect together."""
+        common = {"table_name": table, "operation": operation, "written_at": datetime.now(timezone.utc)}
+        rows = [
+            {"seq": seq, "rows_written": int(rows), "path": path, "kind": kind, **common}
+            for seq, (rows, path, kind) in enumerate(entries, len(self._log) + 1)
+        ]
+        table = pa.Table.from_pylist(rows, schema=AUDIT_ARROW)  # needs no Python workers
+        self.spark.createDataFrame(table, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        self._log += rows
+
+    def _write(self, df: DataFrame, path: str, mode: str, partition_by, measures=(), drop=(), arranged=False) -> tuple[int, dict]:
+        """Write ``df`` and return (rows written, observed measures) without a second pass over it.
+
+        Rows for partitions are dealt to tasks here, unless ``df`` has them ``arranged`` already.
+        """
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *measures)
         if drop:
             observed = observed.drop(*drop)
-        if partition_by:
+        if partition_by and not arranged:
             # Let adaptive execution split hot partition values and merge small ones before writing.
             observed = observed.hint("rebalance", *partition_by)
         _made.add(path)
@@ -345,10 +357,11 @@ class Lakehouse:
             self._record(table, operation, rows, path, SEGMENT if self.exists(table) else VERSION)
         return rows
 
-    def append(self, table: str, df: DataFrame, operation: str = "append", partition_by=None, skip_empty: bool = False) -> int:
+    def append(self, table: str, df: DataFrame, operation: str = "append", partition_by=None, skip_empty: bool = False, arranged: bool = False) -> int:
         """Append ``df`` to ``table`` (creating the table if absent). Returns rows written.
 
-        With ``skip_empty``, appending no rows to an existing table leaves no trace.
+        With ``skip_empty``, appending no rows to an existing table leaves no trace. Each task
+        writes its rows as they are, without a shuffle, if ``df`` is ``arranged`` by partition.
 
         The rows go to a new segment folder that becomes part of the table only
         when its audit row is recorded, so an append that fails at any point,
@@ -356,11 +369,11 @@ class Lakehouse:
         """
         if not self.exists(table):
             path = self.version_path(table, self._next_version(table))
-            rows, _ = self._write(df, path, "errorifexists", partition_by)
+            rows, _ = self._write(df, path, "errorifexists", partition_by, arranged=arranged)
             self._record(table, operation, rows, path, VERSION)
             return rows
         path = self.segment_path(table, f"a{len(self._log) + 1:05d}-{uuid.uuid4().hex[:8]}")
-        rows, _ = self._write(df, path, "errorifexists", partition_by)
+        rows, _ = self._write(df, path, "errorifexists", partition_by, arranged=arranged)
         if rows or not skip_empty:
             self._record(table, operation, rows, path, SEGMENT)
         return rows
@@ -405,3 +418,24 @@ class Lakehouse:
             keys.write.parquet(f"{path}/{KEYS}")
             self._record(table, "merge", changed, path, CHANGES)
         return changed
+
+    def compact_partitions(self, table: str, df: DataFrame, column: str, retired: list[str]) -> int:
+        """Put ``df``, arranged into few files, in the place of its partitions; ``retired`` folders hold no others. Returns rows written."""
+        path = self.segment_path(table, f"p{len(self._log) + 1:05d}-{uuid.uuid4().hex[:8]}")
+        rows, _ = self._write(df, path, "errorifexists", [column], arranged=True)
+        self._record_all(table, "compact", [*((0, folder, RETIRED) for folder in retired), (rows, path, PARTITIONS)])
+        return rows
+
+    def compacted(self, table: str) -> list[str]:
+        """Folders of the table that compactions wrote."""
+        current = self.segments(table)
+        return [r["path"] for r in self._log if r["operation"] == "compact" and r["kind"] == PARTITIONS and r["path"] in current]
+
+    def delete_partitions(self, folder: str, names: list[str]) -> list[str]:
+        """Delete partitions (``column=value``) of ``folder`` that later folders replaced; returns those of earlier runs, which stay."""
+        paths = [f"{folder}/{name}" for name in names]
+        if folder not in _made:
+            return paths
+        for path in paths:
+            delete_folder(self.spark, path)
+        return []
