@@ -4,7 +4,7 @@
 from tidewater.operators.dedupe import greatest_record_per_key
 from tidewater.plans.events import cart_history, product_size_options
 from tidewater.plans.orders import email_domain_counts, king_size_revenue, order_item_flags
-from tidewater.plans.reshaping import event_counts, quantity_rollup
+from tidewater.plans.reshaping import event_counts, quantity_rollup, transactions
 from tidewater.schemas import EVENT, ORDER
 
 
@@ -79,6 +79,23 @@ def test_greatest_record_per_key_prefers_non_null(spark):
     assert got == {"k": ("a", [1]), "j": (None, None)}
 
 
+def test_transactions_add_up_in_one_aggregation(spark):
+    # Made-up orders and users for the test: a repeated order, a shared address, missing items and addresses.
+    orders = [
+        _order(1, [_item("P_FOAM_K", qty=2), _item("P_FOAM_K"), _item("M_STAN_Q", qty=None), _item("other"), None]),
+        _order(2, [_item("P_DOWN_S")], "x@b.c"), _order(2, [_item("P_DOWN_S")], "x@b.c"),
+        _order(3, []), _order(4, None), _order(5, [None]), _order(6, [_item("P_DOWN_S")], None), _order(7, [_item("P_DOWN_S")], "gone@b.c"),
+    ]
+    users = [("u1", "a@b.c"), ("u2", "x@b.c"), ("u3", "x@b.c"), ("u3", "x@b.c"), (None, "a@b.c"), ("u4", None)]
+    found = transactions(spark.createDataFrame(orders, ORDER), spark.createDataFrame(users, "user_id string, email string"))
+    got = {(r.user_id, r.order_id, r.P_FOAM_K, r.M_STAN_Q, r.P_DOWN_S) for r in found.collect()}
+    assert found.count() == 6 and got == {
+        ("u1", 1, 3, None, None), (None, 1, 3, None, None), ("u1", 5, None, None, None), (None, 5, None, None, None),
+        ("u2", 2, None, None, 2), ("u3", 2, None, None, 4),
+    }
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_event_counts_null_when_zero(spark):
     rows = [_event("u1", 1, [], name="login"), _event("u1", 2, [], name="login"), _event("u2", 3, [], name="Login")]
     got = {r.user_id: (r.login, r.cart) for r in event_counts(spark.createDataFrame(rows, EVENT)).collect()}

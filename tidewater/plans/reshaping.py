@@ -47,23 +47,20 @@ def quantity_cube(purchases: DataFrame) -> DataFrame:
 def transactions(orders: DataFrame, users: DataFrame) -> DataFrame:
     """One row per user and order with item quantities pivoted across the known items.
 
-    Items are pivoted per order first (identical order rows share a group), so
-    the join to users carries one row per order rather than one per item.
+    Orders meet their users while each is still one row, and are split into
+    items only then, so that one aggregation adds up the quantities.
     Orders with a NULL email can never match and are dropped before the join.
     """
-    per_order = pivot(
-        orders.where(F.col("email").isNotNull())
-        .select("email", *ORDER_COLUMNS, F.explode("items").alias("item"))
-        .select("email", *ORDER_COLUMNS, F.col("item.item_id").alias("item_id"), F.col("item.quantity").alias("quantity")),
-        ["email", *ORDER_COLUMNS],
+    items = F.transform("items", lambda item: F.struct(item.item_id.alias("item_id"), item.quantity.alias("quantity")))
+    carts = orders.where(F.col("email").isNotNull()).select("email", *ORDER_COLUMNS, items.alias("items"))
+    paired = users.where(F.col("email").isNotNull()).select("user_id", "email").join(carts, "email", "inner")
+    return pivot(
+        paired.select("user_id", *ORDER_COLUMNS, F.explode("items").alias("item")).select("user_id", *ORDER_COLUMNS, "item.*"),
+        ["user_id", *ORDER_COLUMNS],
         "item_id",
         TRANSACTION_ITEM_IDS,
         lambda match: F.sum(F.when(match, F.col("quantity"))),
     )
-    paired = users.where(F.col("email").isNotNull()).select("user_id", "email").join(per_order, "email", "inner")
-    return paired.groupBy("user_id", *ORDER_COLUMNS).agg(
-        *[F.sum(F.col(f"`{i}`")).alias(i) for i in TRANSACTION_ITEM_IDS]
-    )
 
 
 def event_counts(events: DataFrame) -> DataFrame:
