@@ -4,7 +4,7 @@ import pytest
 
 from tidewater import lakehouse
 from tidewater.lakehouse import Lakehouse
-from tidewater.plans.corrections import EVENTS_BY_DATE, correct_events
+from tidewater.plans.corrections import EVENTS_BY_DATE, corrected_days, correct_events, corrections
 from tidewater.plans.lifecycle import LeftoverData, expire_and_list_versions
 from tidewater.plans.loads import EVENTS_RAW, event_date
 from tidewater.plans.offsets import load_and_report_ranges, load_unseen, loaded_ranges, offset_ranges
@@ -44,6 +44,30 @@ def test_only_changed_days_are_written(spark, scratch):
     assert Lakehouse(spark, scratch).read(EVENTS_BY_DATE).count() == 13
 
 
+def _event(user, time, device="iOS", items=None):
+    return (device, None, "cart", None, time, None, items, None, None, user)
+
+
+def test_few_corrections_leave_the_stored_rows_unshuffled(spark):
+    cart = [(None, "M_PREM_K", None, None, 9.5, 1), None]
+    target = event_date(spark.createDataFrame([_event("u", 1), _event("u", 1, "Linux"), _event("u", 2), _event("u", 2), _event(None, 1), _event("v", None), _event("w", 3, items=cart)], EVENT))
+    source = event_date(spark.createDataFrame([_event("u", 1), _event("u", 2, None), _event("v", 1), _event("w", 3, items=cart)], EVENT))
+    changed = corrections(target, source).checkpoint()
+    assert sorted((r.user_id, r.event_timestamp, r._change) for r in changed.collect()) == [("u", 1, "updated"), ("u", 2, "updated"), ("u", 2, "updated"), ("v", 1, "inserted")]
+    days = corrected_days(target, changed)
+    found = sorted(((r.user_id, r.event_timestamp, r.device, len(r["items"] or [])) for r in days.collect()), key=repr)
+    wanted = [("u", 1, "iOS", 0), ("u", 1, "iOS", 0), ("u", 2, None, 0), ("u", 2, None, 0), (None, 1, "iOS", 0), ("v", None, "iOS", 0), ("v", 1, "iOS", 0), ("w", 3, "iOS", 2)]
+    assert found == sorted(wanted, key=repr)
+    assert "SortMergeJoin" not in days._jdf.queryExecution().sparkPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for corrections too many to broadcast
+    try:
+        again = corrected_days(target, corrections(target, source).checkpoint())
+        assert "SortMergeJoin" in again._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(map(repr, again.collect())) == sorted(map(repr, days.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_messages_load_once_by_their_offsets(spark, scratch):
     lh = Lakehouse(spark, scratch)
     first = _messages(spark, [_message(n) for n in (1, 2, 2, 5)] + [_message(2_000_000, partition=1)])

Find the corrections of stored days once, then apply them

Symptom: correct_events_by_date shuffled whole stored events three times after storing them: to count what changes on each day, to merge the changed days again, and to write them.
Evidence: With the small tables (100,833 stored events) it wrote 39 MB of shuffle data and read 566,445 rows. By the event log of a local run over ten times the rows it was 423 MB, with up to 119 MB of memory in a task.
Fix: Only feed events whose user and event time are stored are compared with stored events. What differs or is new is kept and put into the changed days without a second merge. It is broadcast only when counted to fit under Spark's broadcast threshold, otherwise joined with a shuffle.
Effect: at 1 GB of input CPU 847 -> 741 s, shuffle 4.90 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.23 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 789 -> 252 MB; at 6 GB of input CPU 2964 -> 2284 s, shuffle 29.49 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 7.29 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 755 -> 646 MB; with hot keys, at 1 GB of input CPU 843 -> 750 s, shuffle 4.83 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.22 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 789 -> 252 MB.

@@ -6,28 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.lakehouse import Lakehouse
+from tidewater.operators.joins import lookup_join
 from tidewater.plans.loads import PARSED_PAYLOADS_CTE, event_date, promotable_events
 from tidewater.schemas import EVENT_COLUMNS, EVENT_KEY
 from tidewater.session import ShopTables, new_workspace
 
 EVENTS_BY_DATE = "events_by_date"
-UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
+UPDATED, INSERTED = "updated", "inserted"
+EVENT_BYTES = 1024  # what an event with a cart is assumed to take in a broadcast
 
 
-def corrected_days(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The target's rows with those of ``source`` merged in, and what happened to each in ``_change``.
+def corrections(target: DataFrame, source: DataFrame) -> DataFrame:
+    """What merging ``source`` into ``target`` changes: the new content of every changed or added row, and which it is in ``_change``.
 
-    Every target row takes all fields of the source row that shares its user and event time; source rows
-    without a target row are added. ``source`` has one row for each such key, both have ``event_date``.
+    A target row changes if the source row that shares its user and event time differs in any field.
+    Source rows without a target row are added. ``source`` has one row for each such key, both have ``event_date``.
+    Only source rows whose key the target holds are compared with it.
     """
-    ours, theirs = F.struct(*EVENT_COLUMNS), F.struct(*[F.col(f"_new.{c}") for c in EVENT_COLUMNS])
-    new = source.select(*EVENT_KEY, F.struct(*EVENT_COLUMNS).alias("_new"))
-    matched = target.join(new, EVENT_KEY, "left")
-    differs = F.col("_new").isNotNull() & ~ours.eqNullSafe(theirs)
-    kept = matched.select("event_date", F.when(differs, theirs).otherwise(ours).alias("event"), F.when(differs, UPDATED).otherwise(KEPT).alias("_change"))
-    added = source.join(target.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
-    rows = kept.union(added.select("event_date", ours, F.lit(INSERTED)))
-    return rows.select("event.*", "event_date", "_change")
+    held = target.select(*EVENT_KEY).distinct().withColumn("_held", F.lit(True))
+    source = source.join(held, EVENT_KEY, "left").checkpoint()
+    matched = _by_key(target, source.where("_held"), "inner")
+    updated = matched.where(~F.struct(*EVENT_COLUMNS).eqNullSafe(F.col("_new"))).select("_new.*", "event_date", F.lit(UPDATED).alias("_change"))
+    return updated.union(source.where("_held IS NULL").select(*EVENT_COLUMNS, "event_date", F.lit(INSERTED)))
+
+
+def corrected_days(target: DataFrame, changed: DataFrame) -> DataFrame:
+    """The target's rows after the changes that :func:`corrections` found in it."""
+    matched = _by_key(target, changed.where(F.col("_change") == UPDATED).dropDuplicates(EVENT_KEY), "left")
+    kept = matched.select(F.coalesce("_new", F.struct(*EVENT_COLUMNS)).alias("event"), "event_date").select("event.*", "event_date")
+    return kept.union(changed.where(F.col("_change") == INSERTED).select(*EVENT_COLUMNS, "event_date"))
+
+
+def _by_key(target: DataFrame, events: DataFrame, how: str) -> DataFrame:
+    """The target's rows beside the event that shares their key, in ``_new``; the target is not shuffled for a few events."""
+    new = events.select(*EVENT_KEY, F.struct(*EVENT_COLUMNS).alias("_new"))
+    return lookup_join(target, new, EVENT_KEY, how, row_bytes=EVENT_BYTES)
 
 
 def correct_events(lh: Lakehouse, raw: DataFrame) -> DataFrame:
@@ -40,12 +53,12 @@ def correct_events(lh: Lakehouse, raw: DataFrame) -> DataFrame:
     days = [r[0] for r in source.select("event_date").distinct().collect()]
     target = lh.read(EVENTS_BY_DATE)
     before = target.groupBy("event_date").agg(F.count("*").alias("rows_before")).checkpoint()
-    merged = corrected_days(target.where(F.col("event_date").isin(days)), source)
+    changed = corrections(target.where(F.col("event_date").isin(days)), source).checkpoint()
     tally = [F.count(F.when(F.col("_change") == kind, 1)).alias(f"rows_{kind}") for kind in (UPDATED, INSERTED)]
-    changes = merged.groupBy("event_date").agg(*tally).where("rows_updated + rows_inserted > 0").checkpoint()
+    changes = changed.groupBy("event_date").agg(*tally).checkpoint()
     found = changes.collect()  # a row for each day
     if found:
-        rows = merged.where(F.col("event_date").isin([r.event_date for r in found])).drop("_change")
+        rows = corrected_days(target.where(F.col("event_date").isin([r.event_date for r in found])), changed)
         lh.replace_partitions(EVENTS_BY_DATE, rows, ["event_date"], changed=sum(r.rows_updated + r.rows_inserted for r in found))
     days_after = before.join(changes, "event_date", "full")
     count = {name: F.coalesce(name, F.lit(0)) for name in ("rows_before", "rows_updated", "rows_inserted")}
