@@ -3,6 +3,7 @@
 import pytest
 
 from tidewater.lakehouse import Lakehouse
+from tidewater.plans import compaction
 from tidewater.plans.compaction import compact, compact_and_report, partition_files
 from tidewater.sources.catalog import create_database
 
@@ -42,6 +43,18 @@ def test_rows_stay_and_files_merge(spark, scratch):
     assert _rows(lh) == sorted([*before, (9, "a")], key=repr) and partition_files(lh, "t").count() == 4
 
 
+def test_files_are_listed_once_before_and_once_after(spark, scratch, monkeypatch):
+    lh, listed = _appended(spark, f"{scratch}/tables", APPENDS), []
+
+    def listing(*args):
+        listed.append(len(lh.segments("t")))
+        return partition_files(*args)
+
+    monkeypatch.setattr(compaction, "partition_files", listing)
+    assert compact_and_report(lh, "t", "day").count() == 4
+    assert listed == [5, 2]
+
+
 def test_large_partitions_keep_several_files(spark, scratch):
     lh = Lakehouse(spark, f"{scratch}/tables")
     for start in range(0, 60_000, 10_000):

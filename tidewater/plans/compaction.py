@@ -23,18 +23,19 @@ def partition_files(lh: Lakehouse, table: str) -> DataFrame:
     return files.groupBy(place[0].alias("folder"), place[1].alias("partition")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(lh: Lakehouse, table: str, column: str, file_bytes: int = FILE_BYTES) -> list[str]:
+def compact(lh: Lakehouse, table: str, column: str, file_bytes: int = FILE_BYTES, stored: DataFrame | None = None) -> list[str]:
     """Rewrite the partitions of ``table`` by ``column`` that have more files than their size needs; rows stay as they are.
 
     The new files take the place of the old ones all at once, when everything is written, so a stopped run
     leaves the table as it was. Replaced files are deleted and earlier versions expire. Only files that
     this process wrote can be deleted: folders with others are returned. A partition that was compacted
-    is left alone until something is appended to it.
+    is left alone until something is appended to it. A caller that has the :func:`partition_files` of the
+    table already passes them as ``stored``.
     """
     folders = {path.rsplit("/", 1)[1]: path for path in lh.segments(table)}
     done = {path.rsplit("/", 1)[1] for path in lh.compacted(table)}
     held: dict[str, list] = {}  # one entry for each partition of each write, as the audit log has
-    for row in partition_files(lh, table).collect():
+    for row in (partition_files(lh, table) if stored is None else stored).collect():
         held.setdefault(row.partition, []).append(row)
     crowded = {}
     for name, parts in held.items():
@@ -64,8 +65,9 @@ def compact_and_report(lh: Lakehouse, table: str, column: str, file_bytes: int =
     """Compact ``table``; returns the writes before, and the rows and files after, of each value of its partition column."""
     name = F.replace(F.substring_index("partition", "=", -1), F.lit("+"), F.lit("%2B"))  # url_decode takes a plus for a space
     value = F.url_decode(name).alias("_value")
-    writes = partition_files(lh, table).groupBy(value).agg(F.count("*").alias("appends")).checkpoint()
-    compact(lh, table, column, file_bytes)
+    stored = partition_files(lh, table).checkpoint()
+    writes = stored.groupBy(value).agg(F.count("*").alias("appends")).checkpoint()
+    compact(lh, table, column, file_bytes, stored)
     files = partition_files(lh, table).groupBy(value).agg(F.sum("files").alias("num_files"))
     rows = lh.read(table).groupBy(column).agg(F.count("*").alias("num_rows")).withColumn("_value", _value(column))
     return rows.join(writes, "_value").join(files, "_value").select(column, "appends", "num_rows", "num_files")
